@@ -7,6 +7,8 @@ is collected: the caller writes, shows or counts the result.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,12 @@ from loomstar import functions as fx
 from loomstar.operators import aggregates as agg
 from loomstar.operators import checks
 from loomstar.operators.detail import DETAIL_COLUMNS, order_detail
-from loomstar.plans import reports
+from loomstar.operators.keys import assign_ids, max_id
+from loomstar.plans import reports, warehouse
 from loomstar.schemas import CUSTOMER_REPORT, SOURCE_SCHEMAS
-from loomstar.sources.readers import read_star, table_path
+from loomstar.session import new_folder
+from loomstar.sources import consolidate
+from loomstar.sources.readers import read_sources, read_star, table_path
 
 CUSTOMER_MONTH = ["customer_id", "report_period"]
 
@@ -232,3 +237,151 @@ def check_source_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each source table has every expected column with the expected type."""
     actual = {name: spark.read.parquet(table_path(folder, name)).schema for name in SOURCE_SCHEMAS}
     return checks.schema_report(spark, actual, SOURCE_SCHEMAS)
+
+
+# --- sources and their consolidation -------------------------------------------------------
+
+
+def source_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Source 1's wide table as order records."""
+    return consolidate.source_wide(read_sources(spark, folder)["craft_market_wide"])
+
+
+def source_two_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Source 2's craftsman-product and order-customer tables combined into order records."""
+    s = read_sources(spark, folder)
+    return consolidate.source_two_table(s["craft_market_masters_products"], s["craft_market_orders_customers"])
+
+
+def source_three_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Source 3's orders, craftsmen and customers combined into order records."""
+    s = read_sources(spark, folder)
+    return consolidate.source_three_table(s["craft_market_orders"], s["craft_market_craftsmans"], s["craft_market_customers"])
+
+
+def source_external(spark: SparkSession, folder: str) -> DataFrame:
+    """The external source's orders and customers combined into order records."""
+    s = read_sources(spark, folder)
+    return consolidate.source_external(s["craft_products_orders"], s["external_customers"])
+
+
+def union_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct order records of all four sources."""
+    return consolidate.union_sources(read_sources(spark, folder))
+
+
+def source_orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Source orders dropped by the consolidation because a linked row is missing."""
+    return consolidate.source_orphan_orders(read_sources(spark, folder))
+
+
+def quarantine_null_business_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Consolidated records that cannot be loaded because a business key is NULL."""
+    return consolidate.quarantine_null_business_keys(union_sources(spark, folder))
+
+
+def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct customer members of the consolidated batch (NULL names and emails included)."""
+    return consolidate.distinct_customers(union_sources(spark, folder))
+
+
+def dimension_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Business keys carrying conflicting attribute values within the consolidated batch."""
+    return warehouse.dimension_key_conflicts(consolidate.loadable_records(union_sources(spark, folder)))
+
+
+def fact_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact keys shared by several consolidated records, of which the fact keeps one."""
+    return warehouse.fact_key_conflicts(consolidate.loadable_records(union_sources(spark, folder)))
+
+
+def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse ids for the batch's customers that the customer dimension lacks.
+
+    Numbered above the dimension's greatest id in ascending (name, email) order.
+    """
+    records = union_sources(spark, folder)
+    d_customer = read_star(spark, folder).d_customer
+    keys = ["customer_name", "customer_email"]
+    fresh = (
+        records.where(F.col("customer_name").isNotNull() & F.col("customer_email").isNotNull())
+        .select(*keys)
+        .distinct()
+        .join(d_customer.select(*keys), keys, "left_anti")
+    )
+    return assign_ids(fresh, keys, "customer_id", max_id(d_customer, "customer_id"))
+
+
+def lookup_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The consolidated records with their business keys swapped for the given dimensions' ids."""
+    star = read_star(spark, folder)
+    return warehouse.lookup_surrogate_keys(union_sources(spark, folder), star.d_customer, star.d_craftsman, star.d_product)
+
+
+# --- loads into the star --------------------------------------------------------------------
+
+
+def _run_ts(run_ts: datetime | None) -> datetime:
+    return run_ts if run_ts is not None else datetime.now(timezone.utc)
+
+
+def _merged_dimension(spark: SparkSession, folder: str, name: str, run_ts: datetime | None) -> DataFrame:
+    table, spec = warehouse.DIMENSIONS[name]
+    batch = consolidate.loadable_records(warehouse.stage_records(spark, read_sources(spark, folder), new_folder(spark, "staged")))
+    merged = warehouse.merge_dimension(getattr(read_star(spark, folder), table), batch, spec, _run_ts(run_ts))
+    return merged.select(*warehouse.star_columns(table))
+
+
+def merge_customer(spark: SparkSession, folder: str, run_ts: datetime | None = None) -> DataFrame:
+    """The customer dimension after upserting the consolidated batch."""
+    return _merged_dimension(spark, folder, "customer", run_ts)
+
+
+def merge_craftsman(spark: SparkSession, folder: str, run_ts: datetime | None = None) -> DataFrame:
+    """The craftsman dimension after upserting the consolidated batch."""
+    return _merged_dimension(spark, folder, "craftsman", run_ts)
+
+
+def merge_product(spark: SparkSession, folder: str, run_ts: datetime | None = None) -> DataFrame:
+    """The product dimension after upserting the consolidated batch."""
+    return _merged_dimension(spark, folder, "product", run_ts)
+
+
+FACT_BUSINESS_COLUMNS = [
+    "customer_name",
+    "customer_email",
+    "craftsman_name",
+    "craftsman_email",
+    "product_name",
+    "product_description",
+    "product_price",
+    "order_created_date",
+    "order_completion_date",
+    "order_status",
+    "load_dttm",
+]
+
+
+def load_warehouse(spark: SparkSession, folder: str, run_ts: datetime | None = None) -> DataFrame:
+    """Load all eight sources into the star; the loaded facts in business terms with their load time."""
+    result = warehouse.load_warehouse(spark, read_sources(spark, folder), read_star(spark, folder), _run_ts(run_ts))
+    return warehouse.business_view(result.star)
+
+
+def merge_order_fact(spark: SparkSession, folder: str, run_ts: datetime | None = None) -> DataFrame:
+    """The order fact after a full load, in business terms (facts lacking a dimension row omitted)."""
+    result = warehouse.load_warehouse(spark, read_sources(spark, folder), read_star(spark, folder), _run_ts(run_ts))
+    return warehouse.business_view(result.star).select(*FACT_BUSINESS_COLUMNS)
+
+
+def add_external_source(
+    spark: SparkSession, folder: str, first_run_ts: datetime | None = None, second_run_ts: datetime | None = None
+) -> DataFrame:
+    """Load the three older sources, then all four: the final facts in business terms, ids kept."""
+    sources = read_sources(spark, folder)
+    first_ts = _run_ts(first_run_ts)
+    second_ts = second_run_ts if second_run_ts is not None else first_ts + timedelta(seconds=1)
+    older = sources.without("craft_products_orders", "external_customers")
+    first = warehouse.load_warehouse(spark, older, read_star(spark, folder), first_ts)
+    second = warehouse.load_warehouse(spark, sources, first.star, second_ts)
+    return warehouse.business_view(second.star, with_load_time=False)
