@@ -17,7 +17,7 @@ from loomstar.operators import aggregates as agg
 from loomstar.operators import checks
 from loomstar.operators.detail import DETAIL_COLUMNS, order_detail
 from loomstar.operators.keys import assign_ids, max_id
-from loomstar.plans import reports, warehouse
+from loomstar.plans import incremental, reports, warehouse
 from loomstar.schemas import CUSTOMER_REPORT, SOURCE_SCHEMAS
 from loomstar.session import new_folder
 from loomstar.sources import consolidate
@@ -385,3 +385,48 @@ def add_external_source(
     first = warehouse.load_warehouse(spark, older, read_star(spark, folder), first_ts)
     second = warehouse.load_warehouse(spark, sources, first.star, second_ts)
     return warehouse.business_view(second.star, with_load_time=False)
+
+
+# --- change detection and incremental refresh ---------------------------------------------
+
+
+def _mark_or_floor(mark: datetime | None) -> datetime:
+    return mark if mark is not None else incremental.FLOOR
+
+
+def filter_changed_since(spark: SparkSession, folder: str, mark: datetime | None = None) -> DataFrame:
+    """Orders whose fact or any dimension row it uses changed after ``mark``."""
+    detail = incremental.changed_detail(read_star(spark, folder), _mark_or_floor(mark))
+    return detail.select("order_id", "customer_id", "report_period")
+
+
+def detect_changed_groups(spark: SparkSession, folder: str, mark: datetime | None = None) -> DataFrame:
+    """Customer-months the next refresh must recompute, and whether each is new to the report."""
+    return incremental.detect_changed_groups(read_star(spark, folder), _mark_or_floor(mark))
+
+
+def join_semi_affected(spark: SparkSession, folder: str, mark: datetime | None = None) -> DataFrame:
+    """The full order history of every customer-month touched by a change since ``mark``."""
+    star = read_star(spark, folder)
+    groups = incremental.changed_groups(star, _mark_or_floor(mark), CUSTOMER_MONTH)
+    return incremental.affected_detail(star, groups, CUSTOMER_MONTH).select("order_id", "customer_id", "report_period")
+
+
+def dimension_change_fanout(spark: SparkSession, folder: str, mark: datetime | None = None) -> DataFrame:
+    """Each changed customer-month with the causes that reopen it."""
+    return incremental.dimension_change_fanout(read_star(spark, folder), _mark_or_floor(mark))
+
+
+def append_load_mark(spark: SparkSession, folder: str, mark: datetime | None = None) -> DataFrame:
+    """The high-water mark a refresh from ``mark`` would append to the load log."""
+    return incremental.next_mark(read_star(spark, folder), _mark_or_floor(mark))
+
+
+def initial_report_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Reset the customer report and its log, then refresh from the floor: the first full report."""
+    return incremental.initial_report_load(spark, read_star(spark, folder)).report
+
+
+def initial_craftsman_report_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Reset the craftsman report and its log, then refresh from the floor."""
+    return incremental.initial_report_load(spark, read_star(spark, folder), reports.CRAFTSMAN).report
