@@ -1,10 +1,15 @@
 """Generating warehouse ids: dense, reproducible and computed without a single-task sort.
 
 ``row_number() OVER (ORDER BY key)`` would give the right numbers but runs in one
-task. Instead the rows are range-partitioned by the key and checkpointed, so
-every row's bucket is fixed; each bucket's size is counted (one small row per
-bucket), turned into a starting offset, and the rows are numbered within their
-bucket. The result equals ``start + row_number() OVER (ORDER BY key)``.
+task. Instead the rows are range-partitioned by the key and written with their
+bucket number, so every row's bucket is fixed; each bucket's size is counted
+(one small row per bucket), turned into a starting offset, and the rows are
+numbered within their bucket. The result equals
+``start + row_number() OVER (ORDER BY key)``.
+
+The input is written once to the shared folder first: range partitioning
+samples its input before shuffling it, and the written copy makes both passes
+cheap scans instead of two evaluations of the query that produced the rows.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomstar.session import shared_folder
+from loomstar.session import new_folder
 
 
 def max_id(df: DataFrame, id_col: str) -> int:
@@ -30,10 +35,14 @@ def assign_ids(df: DataFrame, order_by: Sequence[str | Column], id_col: str, sta
     the same input gives the same ids, which makes a re-run load idempotent.
     """
     spark = df.sparkSession
-    shared_folder(spark)  # makes sure a checkpoint folder is set
+    folder = new_folder(spark, "ids")
+    df.write.mode("errorifexists").parquet(f"{folder}/input")
+    staged = spark.read.schema(df.schema).parquet(f"{folder}/input")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    bucketed = df.repartitionByRange(parts, *order).withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = staged.repartitionByRange(parts, *order).withColumn("_bucket", F.spark_partition_id())
+    ranged.write.mode("errorifexists").parquet(f"{folder}/bucketed")
+    bucketed = spark.read.schema(ranged.schema).parquet(f"{folder}/bucketed")
     sizes = bucketed.groupBy("_bucket").count().collect()  # one row per non-empty bucket
     offsets, running = {}, start
     for row in sorted(sizes, key=lambda r: r["_bucket"]):

@@ -68,27 +68,25 @@ def upsert(
 ) -> DataFrame:
     """The new version of ``target`` after merging ``batch`` (already one row per key).
 
-    A full outer join on the keys marks each row as matched, target-only or
-    batch-only; values are chosen by those marks, never by ``coalesce``, so a
-    NULL from the batch can overwrite a value. New rows are numbered above the
-    greatest existing id in ascending ``new_id_order`` (the keys by default).
+    Target rows take a left join to the batch; the match flag, never
+    ``coalesce``, chooses the values, so a NULL from the batch can overwrite a
+    value. Batch keys missing from the target (a left anti join that reads only
+    the target's keys) become new rows, numbered above the greatest existing id
+    in ascending ``new_id_order`` (the keys by default).
     """
     keys, values = list(spec.keys), list(spec.values)
-    t = target.select(spec.id_col, *keys, *values, "load_dttm").withColumn("_in_target", F.lit(True))
     b = batch.select(*keys, *[F.col(v).alias(f"_new_{v}") for v in values]).withColumn("_in_batch", F.lit(True))
-    joined = t.join(b, keys, "full_outer")
-    in_target = F.col("_in_target").isNotNull()
     in_batch = F.col("_in_batch").isNotNull()
     changed = _differs([F.col(v) for v in values], [F.col(f"_new_{v}") for v in values])
     ts = F.lit(run_ts).cast("timestamp")
 
-    existing = joined.where(in_target).select(
+    existing = target.select(spec.id_col, *keys, *values, "load_dttm").join(b, keys, "left").select(
         spec.id_col,
         *keys,
         *[F.when(in_batch, F.col(f"_new_{v}")).otherwise(F.col(v)).alias(v) for v in values],
         F.when(in_batch & changed, ts).otherwise(F.col("load_dttm")).alias("load_dttm"),
     )
-    fresh = joined.where(~in_target).select(*keys, *[F.col(f"_new_{v}").alias(v) for v in values], ts.alias("load_dttm"))
+    fresh = batch.select(*keys, *values).join(target.select(*keys), keys, "left_anti").withColumn("load_dttm", ts)
     numbered = assign_ids(fresh, list(new_id_order or keys), spec.id_col, max_id(target, spec.id_col))
     columns = [spec.id_col, *keys, *values, "load_dttm"]
     return existing.select(*columns).unionByName(numbered.select(*columns))

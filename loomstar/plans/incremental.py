@@ -286,7 +286,9 @@ def recompute_groups(star: Star, store: ReportStore, groups: DataFrame, mark: da
     groups_path = table_path(run, "changed_groups")
     groups.select(*keys).distinct().write.mode("errorifexists").parquet(groups_path)
     groups = spark.read.parquet(groups_path)
-    fresh = report_from_detail(affected_detail(star, groups, keys), star, spec)
+    fresh_path = table_path(run, "recomputed_groups")
+    report_from_detail(affected_detail(star, groups, keys), star, spec).write.mode("errorifexists").parquet(fresh_path)
+    fresh = spark.read.schema(spec.schema).parquet(fresh_path)
     counts = groups.join(state.report.select(*keys).withColumn("_old", F.lit(True)), keys, "left").agg(
         F.count_if(F.col("_old").isNull()).alias("inserted"), F.count_if(F.col("_old").isNotNull()).alias("updated")
     ).first()
@@ -319,4 +321,4 @@ def report_as_of(star: Star, mark: datetime, spec: ReportSpec = CUSTOMER) -> Dat
     """The report a full build at ``mark`` would have produced: facts loaded at or before it, ids 1..n by key."""
     facts = star.f_order.where(F.col("load_dttm") <= _mark(mark))
     report = report_from_detail(order_detail(star, facts), star, spec)
-    return assign_ids(report, spec.keys, "id", 0)
+    return assign_ids(report, spec.keys, "id", 0).select(*with_id(spec.schema).fieldNames())
