@@ -430,3 +430,8 @@ def initial_report_load(spark: SparkSession, folder: str) -> DataFrame:
 def initial_craftsman_report_load(spark: SparkSession, folder: str) -> DataFrame:
     """Reset the craftsman report and its log, then refresh from the floor."""
     return incremental.initial_report_load(spark, read_star(spark, folder), reports.CRAFTSMAN).report
+
+
+def customer_report_as_written(spark: SparkSession, folder: str) -> DataFrame:
+    """The original script's first-run result: one row per customer, deterministic tie-breaks."""
+    return reports.customer_report_as_written(read_star(spark, folder))

@@ -38,9 +38,10 @@ def assign_ids(df: DataFrame, order_by: Sequence[str | Column], id_col: str, sta
     folder = new_folder(spark, "ids")
     df.write.mode("errorifexists").parquet(f"{folder}/input")
     staged = spark.read.schema(df.schema).parquet(f"{folder}/input")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = staged.repartitionByRange(parts, *order).withColumn("_bucket", F.spark_partition_id())
+    # No explicit partition count: adaptive execution may merge neighbouring ranges
+    # of a small input, which keeps every bucket a contiguous key range.
+    ranged = staged.repartitionByRange(*order).withColumn("_bucket", F.spark_partition_id())
     ranged.write.mode("errorifexists").parquet(f"{folder}/bucketed")
     bucketed = spark.read.schema(ranged.schema).parquet(f"{folder}/bucketed")
     sizes = bucketed.groupBy("_bucket").count().collect()  # one row per non-empty bucket

@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loomstar.operators.aggregates import finish_measures, measures_and_winners
+from loomstar.operators.aggregates import finish_measures, measure_aggregates, measures_and_winners
 from loomstar.operators.detail import order_detail
 from loomstar.schemas import CRAFTSMAN_REPORT, CUSTOMER_REPORT, MARKETPLACE_REPORT
 from loomstar.sources.readers import Star
@@ -129,3 +129,54 @@ def report_reconciliation(star: Star) -> DataFrame:
         "customer_orders",
         balanced.alias("balanced"),
     )
+
+
+def customer_report_as_written(star: Star) -> DataFrame:
+    """What the original refresh script computes on a first run: at most one row per customer.
+
+    The script groups measures by customer, craftsman and month, pairs every
+    such row with every product type of the customer (ranked by order count
+    over all months) and ranks craftsmen by their orders from all customers;
+    it keeps the first pair by (craftsman popularity desc, craftsman id, month,
+    type count desc, type). That first pair is always the best measure row
+    together with the customer's top type, so the result is computed without
+    building the pairs: one window over the measure rows of each customer and
+    one most-frequent type per customer, joined one to one.
+    """
+    detail = order_detail(star)
+    group = [
+        "customer_id",
+        "customer_name",
+        "customer_address",
+        "customer_birthday",
+        "customer_email",
+        "craftsman_id",
+        "report_period",
+    ]
+    rows = detail.groupBy(*group).agg(*measure_aggregates())
+    popularity = detail.groupBy("craftsman_id").agg(F.count(F.lit(1)).alias("_popularity"))
+    ranked = rows.join(popularity, "craftsman_id").withColumn(
+        "_pos",
+        F.row_number().over(
+            Window.partitionBy("customer_id").orderBy(F.desc("_popularity"), "craftsman_id", "report_period")
+        ),
+    )
+    best = ranked.where(F.col("_pos") == 1)
+    # The script counts a NULL type like any other; on a tie it sorts after every value.
+    type_counts = detail.groupBy("customer_id", "product_type").agg(F.count(F.lit(1)).alias("_n"))
+    top_type = type_counts.groupBy("customer_id").agg(
+        F.min(F.struct((-F.col("_n")).alias("_neg"), F.col("product_type").isNull().alias("_null"), F.col("product_type").alias("_v")))
+        .getField("_v")
+        .alias("top_product_category")
+    )
+    out = best.join(top_type, "customer_id", "left").withColumnRenamed("craftsman_id", "top_craftsman_id")
+    keys = ["customer_id", "report_period"]
+    return out.select(
+        *[c for c in finish_measures(out, keys, "customer_money")],
+        "customer_name",
+        "customer_address",
+        "customer_birthday",
+        "customer_email",
+        "top_product_category",
+        "top_craftsman_id",
+    ).select(*[F.col(f.name).cast(f.dataType) for f in CUSTOMER_REPORT.fields])
