@@ -24,12 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from loomstar.functions import format_period
 from loomstar.operators.detail import order_detail
 from loomstar.plans import incremental
 from loomstar.schemas import F_ORDER
 from loomstar.sources.readers import Star, table_path
-from loomstar.streaming.warehouse_stream import EPOCH, _exists
+from loomstar.streaming.warehouse_stream import _exists
 
 LANDED_FACTS = T.StructType(list(F_ORDER.fields) + [T.StructField("batch", T.LongType())])
 
@@ -93,5 +92,3 @@ class StreamingReportRefresh:
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
-
-__all__ = ["EPOCH", "StreamingReportRefresh", "format_period"]
