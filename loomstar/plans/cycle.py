@@ -13,7 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from loomstar.plans import incremental, warehouse
+from loomstar.plans import incremental, reports, warehouse
 from loomstar.sources.readers import Sources, Star
 
 
@@ -21,10 +21,26 @@ from loomstar.sources.readers import Sources, Star
 class CycleResult:
     load: warehouse.LoadResult
     refresh: incremental.RefreshResult
-
-
-def run_cycle(spark: SparkSession, sources: Sources, star: Star, store: incremental.ReportStore, run_ts: datetime) -> CycleResult:
-    """Load ``sources`` into ``star`` (written to a new folder), then refresh ``store`` from the new star."""
+    craftsman_refresh: incremental.RefreshResult | None = None
+    marketplace_path: str | None = None
+
+
+def run_cycle(
+    spark: SparkSession,
+    sources: Sources,
+    star: Star,
+    store: incremental.ReportStore,
+    run_ts: datetime,
+    craftsman_store: incremental.ReportStore | None = None,
+    marketplace_folder: str | None = None,
+) -> CycleResult:
+    """Load ``sources`` into ``star`` (written to a new folder), then refresh the reports from the new star.
+
+    The customer report is always refreshed; the craftsman report and the
+    marketplace view are refreshed when their store or folder is given.
+    """
     load = warehouse.load_warehouse(spark, sources, star, run_ts)
     refresh = incremental.refresh_report(load.star, store)
-    return CycleResult(load, refresh)
+    craftsman = incremental.refresh_report(load.star, craftsman_store) if craftsman_store else None
+    market = reports.write_marketplace_view(load.star, marketplace_folder) if marketplace_folder else None
+    return CycleResult(load, refresh, craftsman, market)

@@ -265,12 +265,24 @@ def upsert_groups(prior: DataFrame, fresh: DataFrame, keys: list[str], columns:
 
 
 def prepare_refresh(star: Star, store: ReportStore) -> PendingRefresh:
-    """Steps 1-5 of a refresh short of the log append: write and check the new report version."""
+    """Steps 1-5 of a refresh short of the log append: write and check the new report version.
+
+    The changed detail rows are found in one pass over the fact and written
+    (only their group keys and load times, a small table); the new mark and the
+    changed groups are both read from that copy, so the fact is scanned once to
+    find changes and once more for the affected groups' history.
+    """
+    spark, keys = store.spark, store.spec.keys
     state = store.state()
-    latest = _utc(next_mark(star, state.mark).select(F.unix_micros("load_dttm")).first()[0])
-    if latest <= state.mark:
+    changes_path = table_path(new_folder(spark, "changes"), "changed_rows")
+    changed_detail(star, state.mark).select(*keys, F.greatest(*[F.col(c) for c in LOAD_TIMES]).alias("_latest")).write.mode(
+        "errorifexists"
+    ).parquet(changes_path)
+    changes = spark.read.parquet(changes_path)
+    latest = changes.agg(F.unix_micros(F.max("_latest"))).first()[0]
+    if latest is None:
         return PendingRefresh(store, state.mark, state.path, 0, 0)
-    return recompute_groups(star, store, changed_groups(star, state.mark, store.spec.keys), latest, state)
+    return recompute_groups(star, store, changes.select(*keys), _utc(latest), state)
 
 
 def recompute_groups(star: Star, store: ReportStore, groups: DataFrame, mark: datetime, state: ReportState | None = None) -> PendingRefresh:

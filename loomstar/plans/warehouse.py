@@ -73,12 +73,14 @@ BUSINESS_COLUMNS = [
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What one load produced: the new star, where it is, and the records it set aside."""
+    """What one load produced: the new star, where it is, the records it set aside and the key conflicts."""
 
     star: Star
     folder: str
     staged: DataFrame
     quarantine: DataFrame
+    dimension_conflicts: DataFrame
+    fact_conflicts: DataFrame
 
 
 def merge_dimension(target: DataFrame, batch: DataFrame, spec: MergeSpec, run_ts: datetime) -> DataFrame:
@@ -146,13 +148,27 @@ def star_columns(table: str) -> list[str]:
 
 
 def load_warehouse(spark: SparkSession, sources: Sources, star: Star, run_ts: datetime, folder: str | None = None) -> LoadResult:
-    """Load all sources into the star; returns the new star, written under a new folder."""
+    """Load all sources into the star; returns the new star, written under a new folder.
+
+    Besides the four star tables the folder receives the staged records, the
+    quarantined ones and two conflict tables: business keys whose records carry
+    different attribute values, and fact keys held by several records (the
+    merges keep one value per key; these tables say where that happened).
+    """
     folder = folder or new_folder(spark, "star")
     staged = stage_records(spark, sources, folder)
-    quarantine = quarantine_null_business_keys(staged)
-    quarantine.write.mode("errorifexists").parquet(table_path(folder, "quarantine"))
+    outputs = {
+        "quarantine": quarantine_null_business_keys(staged),
+        "dimension_key_conflicts": dimension_key_conflicts(loadable_records(staged)),
+        "fact_key_conflicts": fact_key_conflicts(loadable_records(staged)),
+    }
+    for name, df in outputs.items():
+        df.write.mode("errorifexists").parquet(table_path(folder, name))
+    written = {name: spark.read.schema(df.schema).parquet(table_path(folder, name)) for name, df in outputs.items()}
     new_star = load_records(spark, loadable_records(staged), star, run_ts, folder)
-    return LoadResult(new_star, folder, staged, spark.read.schema(ORDER_RECORD).parquet(table_path(folder, "quarantine")))
+    return LoadResult(
+        new_star, folder, staged, written["quarantine"], written["dimension_key_conflicts"], written["fact_key_conflicts"]
+    )
 
 
 def business_view(star: Star, with_load_time: bool = True) -> DataFrame:
