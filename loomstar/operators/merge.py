@@ -65,6 +65,7 @@ def upsert(
     spec: MergeSpec,
     run_ts: datetime,
     new_id_order: Sequence[str] | None = None,
+    id_start: int | None = None,
 ) -> DataFrame:
     """The new version of ``target`` after merging ``batch`` (already one row per key).
 
@@ -72,7 +73,8 @@ def upsert(
     ``coalesce``, chooses the values, so a NULL from the batch can overwrite a
     value. Batch keys missing from the target (a left anti join that reads only
     the target's keys) become new rows, numbered above the greatest existing id
-    in ascending ``new_id_order`` (the keys by default).
+    in ascending ``new_id_order`` (the keys by default); pass ``id_start`` when
+    ``target`` is only part of the table, so new ids still go above all of it.
     """
     keys, values = list(spec.keys), list(spec.values)
     b = batch.select(*keys, *[F.col(v).alias(f"_new_{v}") for v in values]).withColumn("_in_batch", F.lit(True))
@@ -87,7 +89,8 @@ def upsert(
         F.when(in_batch & changed, ts).otherwise(F.col("load_dttm")).alias("load_dttm"),
     )
     fresh = batch.select(*keys, *values).join(target.select(*keys), keys, "left_anti").withColumn("load_dttm", ts)
-    numbered = assign_ids(fresh, list(new_id_order or keys), spec.id_col, max_id(target, spec.id_col))
+    start = id_start if id_start is not None else max_id(target, spec.id_col)
+    numbered = assign_ids(fresh, list(new_id_order or keys), spec.id_col, start)
     columns = [spec.id_col, *keys, *values, "load_dttm"]
     return existing.select(*columns).unionByName(numbered.select(*columns))
 

@@ -26,8 +26,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomstar.functions import format_period
+from loomstar.operators.keys import max_id
 from loomstar.operators.merge import MergeSpec, conflicting_keys, one_row_per_key, upsert
-from loomstar.schemas import ORDER_RECORD, SOURCE_SCHEMAS, STAR_SCHEMAS
+from loomstar.schemas import F_ORDER_BY_MONTH, ORDER_RECORD, SOURCE_SCHEMAS, STAR_SCHEMAS
 from loomstar.session import new_folder
 from loomstar.sources.consolidate import (
     CRAFTSMAN_KEY,
@@ -37,7 +39,7 @@ from loomstar.sources.consolidate import (
     quarantine_null_business_keys,
     union_sources,
 )
-from loomstar.sources.readers import Sources, Star, read_star, table_path
+from loomstar.sources.readers import Sources, Star, read_star, table_exists, table_path
 
 CUSTOMER_MERGE = MergeSpec("customer_id", tuple(CUSTOMER_KEY), ("customer_address", "customer_birthday"))
 CRAFTSMAN_MERGE = MergeSpec("craftsman_id", tuple(CRAFTSMAN_KEY), ("craftsman_address", "craftsman_birthday"))
@@ -124,30 +126,112 @@ def stage_records(spark: SparkSession, sources: Sources, folder: str) -> DataFra
     return spark.read.schema(ORDER_RECORD).parquet(path)
 
 
-def load_records(spark: SparkSession, records: DataFrame, star: Star, run_ts: datetime, folder: str) -> Star:
+FACT_MONTH = "order_month"
+
+
+def write_fact(fact: DataFrame, path: str) -> None:
+    """Write a complete fact table, partitioned by the month of order creation."""
+    (
+        fact.select(*star_columns("f_order"))
+        .withColumn(FACT_MONTH, format_period("order_created_date"))
+        .write.mode("errorifexists")
+        .partitionBy(FACT_MONTH)
+        .parquet(path)
+    )
+
+
+def read_fact(spark: SparkSession, path: str) -> DataFrame:
+    """A fact table written by ``write_fact``, with its ``order_month`` partition column."""
+    return spark.read.schema(F_ORDER_BY_MONTH).parquet(path)
+
+
+def touched_months(target: DataFrame, batch: DataFrame) -> list[str]:
+    """Months holding a batch fact that is new to ``target`` or differs from it (NULL-safe).
+
+    One join of the batch with the target's keys and values; the result is one
+    short string per month, bounded by the calendar, so it is collected.
+    """
+    keys, values = list(FACT_KEY), list(FACT_MERGE.values)
+    old = target.select(*keys, *[F.col(v).alias(f"_old_{v}") for v in values]).withColumn("_known", F.lit(True))
+    joined = batch.join(old, keys, "left")
+    differs = F.col("_known").isNull()
+    for v in values:
+        differs = differs | ~F.col(v).eqNullSafe(F.col(f"_old_{v}"))
+    months = joined.where(differs).select(format_period("order_created_date").alias("m")).distinct().collect()
+    return sorted(r["m"] for r in months)
+
+
+def apply_fact_in_place(spark: SparkSession, live_path: str, staged_fact: DataFrame, run_ts: datetime, folder: str) -> list[str]:
+    """Merge staged facts into the live fact folder, rewriting only the months that change.
+
+    The months to rewrite are found first; the merge then reads only those
+    months of the target (partition pruning), writes their complete new
+    contents to a staging folder, and swaps them in with a dynamic partition
+    overwrite, which replaces exactly the staged months. Every other month's
+    files stay untouched. The merge is idempotent, so a run that stops midway
+    is finished by running it again: already replaced months no longer differ.
+    """
+    target = read_fact(spark, live_path)
+    batch_path = table_path(folder, "fact_batch")
+    one_row_per_key(staged_fact, FACT_KEY, FACT_MERGE.values).write.mode("errorifexists").parquet(batch_path)
+    batch = spark.read.parquet(batch_path)
+    months = touched_months(target, batch)
+    if not months:
+        return []
+    start = max_id(target, "order_id")
+    in_months = F.col(FACT_MONTH).isin(months)
+    merged = upsert(
+        target.where(in_months).drop(FACT_MONTH),
+        batch.where(format_period("order_created_date").isin(months)),
+        FACT_MERGE,
+        run_ts,
+        id_start=start,
+    )
+    stage = table_path(folder, "f_order_months")
+    write_fact(merged, stage)
+    (
+        read_fact(spark, stage)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(FACT_MONTH)
+        .parquet(live_path)
+    )
+    return months
+
+
+def load_records(
+    spark: SparkSession, records: DataFrame, star: Star, run_ts: datetime, folder: str, live_fact: str | None = None
+) -> Star:
     """Merge staged order records into ``star`` and write the new star under ``folder``.
 
     Records with a NULL business key must already be removed. Dimensions are
     written before the key lookup, so the fact is built from the ids actually
-    stored.
+    stored. The fact goes to ``live_fact`` when given: updated month by month
+    in place once it exists, written whole the first time. Otherwise a complete
+    new fact is written under ``folder``.
     """
     dims = {}
     for name, (table, spec) in DIMENSIONS.items():
         merged = merge_dimension(getattr(star, table), records, spec, run_ts)
         path = table_path(folder, table)
         merged.select(*star_columns(table)).write.mode("errorifexists").parquet(path)
-        dims[table] = spark.read.schema(getattr(star, table).schema).parquet(path)
+        dims[table] = spark.read.schema(STAR_SCHEMAS[table]).parquet(path)
     staged_fact = lookup_surrogate_keys(records, dims["d_customer"], dims["d_craftsman"], dims["d_product"])
-    fact = merge_order_fact(star.f_order, staged_fact, run_ts)
-    fact.select(*star_columns("f_order")).write.mode("errorifexists").parquet(table_path(folder, "f_order"))
-    return read_star(spark, folder)
+    fact_path = live_fact or table_path(folder, "f_order")
+    if live_fact and table_exists(spark, live_fact):
+        apply_fact_in_place(spark, live_fact, staged_fact, run_ts, folder)
+    else:
+        write_fact(merge_order_fact(star.f_order, staged_fact, run_ts), fact_path)
+    return read_star(spark, folder, fact_path)
 
 
 def star_columns(table: str) -> list[str]:
     return STAR_SCHEMAS[table].fieldNames()
 
 
-def load_warehouse(spark: SparkSession, sources: Sources, star: Star, run_ts: datetime, folder: str | None = None) -> LoadResult:
+def load_warehouse(
+    spark: SparkSession, sources: Sources, star: Star, run_ts: datetime, folder: str | None = None, live_fact: str | None = None
+) -> LoadResult:
     """Load all sources into the star; returns the new star, written under a new folder.
 
     Besides the four star tables the folder receives the staged records, the
@@ -165,7 +249,7 @@ def load_warehouse(spark: SparkSession, sources: Sources, star: Star, run_ts: da
     for name, df in outputs.items():
         df.write.mode("errorifexists").parquet(table_path(folder, name))
     written = {name: spark.read.schema(df.schema).parquet(table_path(folder, name)) for name, df in outputs.items()}
-    new_star = load_records(spark, loadable_records(staged), star, run_ts, folder)
+    new_star = load_records(spark, loadable_records(staged), star, run_ts, folder, live_fact)
     return LoadResult(
         new_star, folder, staged, written["quarantine"], written["dimension_key_conflicts"], written["fact_key_conflicts"]
     )

@@ -92,6 +92,8 @@ F_ORDER = T.StructType(
         LOAD_DTTM,
     ]
 )
+# The fact as stored by the loads: partitioned by the month of order creation (yyyy-MM).
+F_ORDER_BY_MONTH = T.StructType(list(F_ORDER.fields) + [T.StructField("order_month", T.StringType())])
 STAR_SCHEMAS: dict[str, T.StructType] = {
     "d_craftsman": D_CRAFTSMAN,
     "d_customer": D_CUSTOMER,

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from loomstar.schemas import SOURCE_SCHEMAS, STAR_SCHEMAS
+from loomstar.schemas import F_ORDER_BY_MONTH, SOURCE_SCHEMAS, STAR_SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
@@ -66,14 +67,34 @@ class Star:
         }
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table exists at ``path``, even an empty one.
+
+    A declared schema avoids reading any footer; only a missing path raises
+    (PATH_NOT_FOUND).
+    """
+    try:
+        spark.read.schema("probe int").parquet(path)
+        return True
+    except AnalysisException:
+        return False
+
+
 def read_sources(spark: SparkSession, folder: str) -> Sources:
     """The eight source tables under ``folder``, each read with its declared schema."""
     return Sources({name: read_table(spark, folder, name, schema) for name, schema in SOURCE_SCHEMAS.items()})
 
 
-def read_star(spark: SparkSession, folder: str) -> Star:
-    """The four star tables under ``folder``, each read with its declared schema."""
-    return Star(**{name: read_table(spark, folder, name, schema) for name, schema in STAR_SCHEMAS.items()})
+def read_star(spark: SparkSession, folder: str, fact_path: str | None = None) -> Star:
+    """The four star tables under ``folder``, each read with its declared schema.
+
+    ``fact_path`` names a fact table kept elsewhere (a live fact folder updated
+    month by month). A fact written partitioned by creation month also carries
+    the ``order_month`` partition column, which lets readers prune months.
+    """
+    tables = {name: read_table(spark, folder, name, schema) for name, schema in STAR_SCHEMAS.items() if name != "f_order"}
+    fact = spark.read.schema(F_ORDER_BY_MONTH).parquet(fact_path) if fact_path else read_table(spark, folder, "f_order", STAR_SCHEMAS["f_order"])
+    return Star(f_order=fact, **tables)
 
 
 def write_star(star: Star, folder: str) -> None:

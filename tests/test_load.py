@@ -114,3 +114,26 @@ def test_orphan_orders_are_listed_with_what_they_miss(spark):
     )
     got = sorted(tuple(r) for r in consolidate.source_orphan_orders(s).collect())
     assert got == [("external", 8, "customer"), ("three_table", 9, "craftsman"), ("three_table", 9, "customer")]
+
+
+def test_a_live_fact_rewrites_only_the_months_that_change(spark):
+    import glob
+    import tempfile
+
+    live = tempfile.mkdtemp(prefix="live-fact-") + "/f_order"
+    first = warehouse.load_warehouse(spark, base_sources(spark), empty_star(spark), RUN1, live_fact=live)
+    assert sorted(r.order_month for r in first.star.f_order.select("order_month").distinct().collect()) == ["2024-05", "2024-06"]
+    june_files = sorted(glob.glob(f"{live}/order_month=2024-06/*.parquet"))
+    may_files = sorted(glob.glob(f"{live}/order_month=2024-05/*.parquet"))
+
+    changed = sources(spark, craft_market_wide=[wide_row(2, "2024-05-02", "done", MAKER, BOWL, ANNA_MOVED, "2024-05-09")])
+    second = warehouse.load_warehouse(spark, changed, first.star, RUN2, live_fact=live)
+    assert sorted(glob.glob(f"{live}/order_month=2024-06/*.parquet")) == june_files, "June was not rewritten"
+    assert sorted(glob.glob(f"{live}/order_month=2024-05/*.parquet")) != may_files, "May was rewritten"
+    rows = {r.order_created_date: (r.order_status, r.load_dttm.replace(tzinfo=None)) for r in second.star.f_order.collect()}
+    assert rows[d("2024-05-02")] == ("done", RUN2.replace(tzinfo=None))
+    assert rows[d("2024-05-01")][1] == RUN1.replace(tzinfo=None)
+    assert second.star.f_order.count() == 3
+
+    again = warehouse.load_warehouse(spark, changed, second.star, ts(2024, 7, 1, 5), live_fact=live)
+    assert sorted(map(tuple, again.star.f_order.collect())) == sorted(map(tuple, second.star.f_order.collect()))
