@@ -33,13 +33,16 @@ def run_cycle(
     run_ts: datetime,
     craftsman_store: incremental.ReportStore | None = None,
     marketplace_folder: str | None = None,
+    live_fact: str | None = None,
 ) -> CycleResult:
     """Load ``sources`` into ``star`` (written to a new folder), then refresh the reports from the new star.
 
     The customer report is always refreshed; the craftsman report and the
-    marketplace view are refreshed when their store or folder is given.
+    marketplace view are refreshed when their store or folder is given. With
+    ``live_fact`` the fact is kept in that folder and only changed months are
+    rewritten.
     """
-    load = warehouse.load_warehouse(spark, sources, star, run_ts)
+    load = warehouse.load_warehouse(spark, sources, star, run_ts, live_fact=live_fact)
     refresh = incremental.refresh_report(load.star, store)
     craftsman = incremental.refresh_report(load.star, craftsman_store) if craftsman_store else None
     market = reports.write_marketplace_view(load.star, marketplace_folder) if marketplace_folder else None

@@ -102,15 +102,16 @@ def affected_detail(star: Star, groups: DataFrame, keys: list[str]) -> DataFrame
     """The full detail (changed or not) of the given groups, each order once.
 
     A semi join never multiplies a fact, however many changes its group has.
-    When the fact is partitioned by creation month, the join is on that
-    partition column, so dynamic partition pruning skips every month without a
-    changed group.
+    When the fact is partitioned by creation month, the affected months (a list
+    bounded by the calendar) become a partition filter, so the scan reads only
+    those months' files.
     """
     f = star.f_order
     if "order_month" in f.columns:
+        months = [r[0] for r in groups.select("report_period").distinct().collect()]
         month_keys = ["order_month" if k == "report_period" else k for k in keys]
         wanted = groups.select(*[F.col(k).alias(m) for k, m in zip(keys, month_keys)])
-        f = f.join(wanted, month_keys, "left_semi")
+        f = f.where(F.col("order_month").isin(months)).join(wanted, month_keys, "left_semi")
     else:
         f = f.withColumn("report_period", format_period("order_created_date"))
         f = f.join(groups.select(*keys), keys, "left_semi").drop("report_period")
