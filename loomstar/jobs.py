@@ -433,5 +433,5 @@ def initial_craftsman_report_load(spark: SparkSession, folder: str) -> DataFrame
 
 
 def customer_report_as_written(spark: SparkSession, folder: str) -> DataFrame:
-    """The original script's first-run result: one row per customer, deterministic tie-breaks."""
+    """One summary row per customer: its best (craftsman, month) row and its top category."""
     return reports.customer_report_as_written(read_star(spark, folder))

@@ -145,16 +145,18 @@ def report_reconciliation(star: Star) -> DataFrame:
 
 
 def customer_report_as_written(star: Star) -> DataFrame:
-    """What the original refresh script computes on a first run: at most one row per customer.
-
-    The script groups measures by customer, craftsman and month, pairs every
-    such row with every product type of the customer (ranked by order count
-    over all months) and ranks craftsmen by their orders from all customers;
-    it keeps the first pair by (craftsman popularity desc, craftsman id, month,
-    type count desc, type). That first pair is always the best measure row
-    together with the customer's top type, so the result is computed without
-    building the pairs: one window over the measure rows of each customer and
-    one most-frequent type per customer, joined one to one.
+    """A compact summary with at most one row per customer, for a first full load.
+
+    Measures are grouped by customer, craftsman and month; the row kept for a
+    customer is the one whose craftsman has the most orders from all customers
+    (then the lowest craftsman id, then the earliest month), and it carries the
+    customer's most ordered product type over all months (a NULL type counts
+    like any other and loses ties). Stated as pairs of measure rows and type
+    counts, this is the first pair by (craftsman popularity desc, craftsman
+    id, month, type count desc, type); the first pair always combines the best
+    measure row with the top type, so no pairs are built: one window over each
+    customer's measure rows and one most frequent type per customer, joined
+    one to one.
     """
     detail = order_detail(star)
     group = [
@@ -175,7 +177,7 @@ def customer_report_as_written(star: Star) -> DataFrame:
         ),
     )
     best = ranked.where(F.col("_pos") == 1)
-    # The script counts a NULL type like any other; on a tie it sorts after every value.
+    # A NULL type counts like any other; on a tie it sorts after every value.
     type_counts = detail.groupBy("customer_id", "product_type").agg(F.count(F.lit(1)).alias("_n"))
     top_type = type_counts.groupBy("customer_id").agg(
         F.min(F.struct((-F.col("_n")).alias("_neg"), F.col("product_type").isNull().alias("_null"), F.col("product_type").alias("_v")))
