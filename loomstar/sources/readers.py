@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from loomstar.operators.checks import CheckFailed
 from loomstar.schemas import F_ORDER_BY_MONTH, SOURCE_SCHEMAS, STAR_SCHEMAS
 
 
@@ -80,8 +81,30 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def read_sources(spark: SparkSession, folder: str) -> Sources:
-    """The eight source tables under ``folder``, each read with its declared schema."""
+def source_schema_problems(spark: SparkSession, folder: str) -> list[str]:
+    """Expected source columns that are missing or of another type, read from the file footers only."""
+    problems = []
+    for name, schema in SOURCE_SCHEMAS.items():
+        actual = {f.name: f.dataType for f in spark.read.parquet(table_path(folder, name)).schema.fields}
+        for field in schema.fields:
+            if field.name not in actual:
+                problems.append(f"{name}.{field.name} is missing")
+            elif actual[field.name] != field.dataType:
+                problems.append(f"{name}.{field.name} is {actual[field.name].simpleString()}, expected {field.dataType.simpleString()}")
+    return problems
+
+
+def read_sources(spark: SparkSession, folder: str, validate: bool = True) -> Sources:
+    """The eight source tables under ``folder``, each read with its declared schema.
+
+    A declared schema turns a missing column into NULLs without complaint, so
+    by default the footers are checked first and any missing or mistyped
+    column stops the read.
+    """
+    if validate:
+        problems = source_schema_problems(spark, folder)
+        if problems:
+            raise CheckFailed("source tables do not match their declared schemas: " + "; ".join(problems))
     return Sources({name: read_table(spark, folder, name, schema) for name, schema in SOURCE_SCHEMAS.items()})
 
 

@@ -47,3 +47,21 @@ def test_key_summary_counts_rows_distinct_and_repeated_keys_with_nulls_equal(spa
 def test_null_counts_include_zero_counts(spark):
     df = spark.createDataFrame([(1, None), (2, Decimal("1.00"))], "a bigint, b decimal(15,2)")
     assert {r.column_name: r.null_count for r in checks.null_counts(df, ["a", "b"]).collect()} == {"a": 0, "b": 1}
+
+
+def test_reading_sources_stops_on_a_missing_or_mistyped_column(spark):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from loomstar.sources.readers import read_sources, table_path
+
+    folder = tempfile.mkdtemp(prefix="sources-")
+    for name, schema in SOURCE_SCHEMAS.items():
+        df = spark.createDataFrame([], schema)
+        if name == "craft_market_orders":
+            df = df.drop("order_status").withColumn("product_price", F.col("product_price").cast("double"))
+        df.write.parquet(table_path(folder, name))
+    with pytest.raises(checks.CheckFailed, match="order_status is missing"):
+        read_sources(spark, folder)
+    assert read_sources(spark, folder, validate=False)["craft_market_orders"].count() == 0
