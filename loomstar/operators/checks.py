@@ -54,6 +54,31 @@ def require_unique(df: DataFrame, keys: Sequence[str]) -> None:
         raise CheckFailed(f"{repeated} repeated values of key {list(keys)}")
 
 
+def validate_report(df: DataFrame, keys: Sequence[str], required: Sequence[str], new_ids_above: int) -> int:
+    """Check a written report in one pass and return how many of its ids are above ``new_ids_above``.
+
+    Raises ``CheckFailed`` if a ``required`` column holds a NULL or a key value
+    is repeated. One aggregation per key (partial before the shuffle) and one
+    global fold of its results.
+    """
+    per_key = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("id") > new_ids_above).alias("_new"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in required],
+    )
+    row = per_key.agg(
+        F.count_if(F.col("_n") > 1).alias("_repeated"),
+        F.coalesce(F.sum("_new"), F.lit(0)).alias("_new"),
+        *[F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).alias(c) for c in required],
+    ).first()
+    nulls = {c: row[c] for c in required if row[c]}
+    if nulls:
+        raise CheckFailed(f"NULL values in required columns: {nulls}")
+    if row["_repeated"]:
+        raise CheckFailed(f"{row['_repeated']} repeated values of key {list(keys)}")
+    return int(row["_new"])
+
+
 def orphans(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str, label: str, id_col: str) -> DataFrame:
     """Fact rows whose ``fact_key`` finds no ``dim_key`` (a NULL key never finds one)."""
     return (

@@ -265,12 +265,16 @@ REQUIRED_MEASURES = [
 ]
 
 
-def upsert_groups(prior: DataFrame, fresh: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """Replace the prior rows of recomputed groups, keep their ids, number new groups above the greatest id."""
+def upsert_groups(prior: DataFrame, fresh: DataFrame, keys: list[str], columns: list[str], start: int | None = None) -> DataFrame:
+    """Replace the prior rows of recomputed groups, keep their ids, number new groups above ``start``.
+
+    ``start`` defaults to the greatest prior id.
+    """
     fresh_keys = fresh.select(*keys)
     kept = prior.join(fresh_keys, keys, "left_anti")
     updated = fresh.join(prior.select("id", *keys), keys, "inner")
-    inserted = assign_ids(fresh.join(prior.select(*keys), keys, "left_anti"), keys, "id", max_id(prior, "id"))
+    start = max_id(prior, "id") if start is None else start
+    inserted = assign_ids(fresh.join(prior.select(*keys), keys, "left_anti"), keys, "id", start)
     return kept.select(*columns).unionByName(updated.select(*columns)).unionByName(inserted.select(*columns))
 
 
@@ -311,16 +315,13 @@ def recompute_groups(star: Star, store: ReportStore, groups: DataFrame, mark: da
     fresh_path = table_path(run, "recomputed_groups")
     report_from_detail(affected_detail(star, groups, keys), star, spec).write.mode("errorifexists").parquet(fresh_path)
     fresh = spark.read.schema(spec.schema).parquet(fresh_path)
-    counts = groups.join(state.report.select(*keys).withColumn("_old", F.lit(True)), keys, "left").agg(
-        F.count_if(F.col("_old").isNull()).alias("inserted"), F.count_if(F.col("_old").isNotNull()).alias("updated")
-    ).first()
-    merged = upsert_groups(state.report, fresh, keys, store.schema.fieldNames())
+    start = max_id(state.report, "id")
+    merged = upsert_groups(state.report, fresh, keys, store.schema.fieldNames(), start)
     path = store._new_version_path()
     merged.write.mode("errorifexists").parquet(path)
     written = spark.read.schema(store.schema).parquet(path)
-    checks.require_no_nulls(written, ["id", *keys, spec.money_name, *REQUIRED_MEASURES])
-    checks.require_unique(written, keys)
-    return PendingRefresh(store, mark, path, counts["inserted"], counts["updated"])
+    inserted = checks.validate_report(written, keys, ["id", *keys, spec.money_name, *REQUIRED_MEASURES], new_ids_above=start)
+    return PendingRefresh(store, mark, path, inserted, fresh.count() - inserted)
 
 
 def commit_refresh(pending: PendingRefresh, batch_id: int | None = None) -> RefreshResult:
