@@ -1,7 +1,8 @@
 """Generating warehouse ids: dense, reproducible and computed without a single-task sort.
 
-``row_number() OVER (ORDER BY key)`` would give the right numbers but runs in one
-task. Instead the rows are range-partitioned by the key and written with their
+``row_number() OVER (ORDER BY key)`` gives the right numbers but runs in one
+task, so it is used only for inputs whose counted size is under a fixed bound
+(new keys of a typical load are few). Larger inputs are range-partitioned by the key and written with their
 bucket number, so every row's bucket is fixed; each bucket's size is counted
 (one small row per bucket), turned into a starting offset, and the rows are
 numbered within their bucket. The result equals
@@ -28,17 +29,28 @@ def max_id(df: DataFrame, id_col: str) -> int:
     return int(value) if value is not None else 0
 
 
-def assign_ids(df: DataFrame, order_by: Sequence[str | Column], id_col: str, start: int) -> DataFrame:
+# Up to this many rows, ids are numbered by one ordered window in a single task;
+# beyond it, by range buckets numbered in parallel.
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def assign_ids(
+    df: DataFrame, order_by: Sequence[str | Column], id_col: str, start: int, single_task_rows: int = SINGLE_TASK_ROWS
+) -> DataFrame:
     """Add ``id_col`` = ``start`` + the row's rank, 1 upward, in ascending ``order_by``.
 
     ``order_by`` must identify rows uniquely, so the numbering is reproducible:
     the same input gives the same ids, which makes a re-run load idempotent.
+    The input is counted after it is written; only a count at or under
+    ``single_task_rows`` is numbered in one task.
     """
     spark = df.sparkSession
     folder = new_folder(spark, "ids")
     df.write.mode("errorifexists").parquet(f"{folder}/input")
     staged = spark.read.schema(df.schema).parquet(f"{folder}/input")
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    if staged.count() <= single_task_rows:
+        return staged.withColumn(id_col, (F.lit(start) + F.row_number().over(Window.orderBy(*order))).cast("bigint"))
     # No explicit partition count: adaptive execution may merge neighbouring ranges
     # of a small input, which keeps every bucket a contiguous key range.
     ranged = staged.repartitionByRange(*order).withColumn("_bucket", F.spark_partition_id())

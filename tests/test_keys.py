@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -9,12 +11,13 @@ from loomstar.operators.keys import assign_ids, max_id
 from loomstar.operators.merge import one_row_per_key
 
 
-def test_assign_ids_equals_a_global_row_number(spark):
+@pytest.mark.parametrize("single_task_rows", [0, 10_000])
+def test_assign_ids_equals_a_global_row_number(spark, single_task_rows):
     # Keys with mixed scripts, case, trailing spaces and empty strings, made up for the test.
     names = ["b", "a", "A", "a ", "", "Ж", "я", "z", "ё", "Zed"] * 31
     rows = [(f"{n}{i % 7}", f"m{i}@example.test") for i, n in enumerate(names)]
     df = spark.createDataFrame(rows, "name string, email string").distinct()
-    got = assign_ids(df, ["name", "email"], "id", 41)
+    got = assign_ids(df, ["name", "email"], "id", 41, single_task_rows=single_task_rows)
     want = df.withColumn("id", 41 + F.row_number().over(Window.orderBy("name", "email")))
     assert sorted(map(tuple, got.select("name", "email", "id").collect())) == sorted(
         map(tuple, want.select("name", "email", "id").collect())
@@ -24,6 +27,7 @@ def test_assign_ids_equals_a_global_row_number(spark):
 def test_assign_ids_on_empty_input_and_max_id_of_empty_table(spark):
     empty = spark.createDataFrame([], "k string")
     assert assign_ids(empty, ["k"], "id", 5).count() == 0
+    assert assign_ids(empty, ["k"], "id", 5, single_task_rows=0).count() == 0
     assert max_id(spark.createDataFrame([], "id bigint"), "id") == 0
 
 
