@@ -23,16 +23,6 @@ def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.unpivot([], list(columns), "column_name", "null_count")
 
 
-def require_no_nulls(df: DataFrame, columns: Sequence[str]) -> None:
-    """Raise ``CheckFailed`` if any of ``columns`` holds a NULL."""
-    if not columns:
-        return
-    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
-    bad = {c: row[c] for c in columns if row[c]}
-    if bad:
-        raise CheckFailed(f"NULL values in required columns: {bad}")
-
-
 def key_summary(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: ``rows``, ``distinct_keys`` (NULL equal to NULL) and ``repeated_keys`` (held by 2+ rows).
 
@@ -47,13 +37,6 @@ def key_summary(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def require_unique(df: DataFrame, keys: Sequence[str]) -> None:
-    """Raise ``CheckFailed`` if a value of ``keys`` is held by more than one row."""
-    repeated = key_summary(df, keys).first()["repeated_keys"]
-    if repeated:
-        raise CheckFailed(f"{repeated} repeated values of key {list(keys)}")
-
-
 def validate_report(df: DataFrame, keys: Sequence[str], required: Sequence[str], new_ids_above: int) -> int:
     """Check a written report in one pass and return how many of its ids are above ``new_ids_above``.
 

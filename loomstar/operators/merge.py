@@ -93,13 +93,3 @@ def upsert(
     numbered = assign_ids(fresh, list(new_id_order or keys), spec.id_col, start)
     columns = [spec.id_col, *keys, *values, "load_dttm"]
     return existing.select(*columns).unionByName(numbered.select(*columns))
-
-
-def merge_counts(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How a batch relates to its target: keys matched and keys new (one small aggregate)."""
-    t = target.select(*keys).distinct().withColumn("_t", F.lit(True))
-    b = batch.select(*keys).distinct()
-    return b.join(t, list(keys), "left").agg(
-        F.count_if(F.col("_t").isNotNull()).alias("matched"),
-        F.count_if(F.col("_t").isNull()).alias("inserted"),
-    )

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from loomstar.functions import format_period
 from loomstar.operators.keys import max_id
 from loomstar.operators.merge import MergeSpec, conflicting_keys, one_row_per_key, upsert
-from loomstar.schemas import F_ORDER_BY_MONTH, ORDER_RECORD, SOURCE_SCHEMAS, STAR_SCHEMAS
+from loomstar.schemas import F_ORDER_BY_MONTH, ORDER_RECORD, STAR_SCHEMAS
 from loomstar.session import new_folder
 from loomstar.sources.consolidate import (
     CRAFTSMAN_KEY,
@@ -299,10 +299,6 @@ def fact_key_conflicts(records: DataFrame) -> DataFrame:
     return grouped.where(F.col("records") > 1)
 
 
-def empty_sources(spark: SparkSession) -> Sources:
-    return Sources({name: spark.createDataFrame([], schema) for name, schema in SOURCE_SCHEMAS.items()})
-
-
 __all__ = [
     "LoadResult",
     "business_view",

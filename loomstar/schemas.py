@@ -69,14 +69,6 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "external_customers": T.StructType(CUSTOMER_FIELDS),
 }
 
-# The three older sources and the external one, by the tables each reads.
-SOURCE_GROUPS: dict[str, tuple[str, ...]] = {
-    "wide": ("craft_market_wide",),
-    "two_table": ("craft_market_masters_products", "craft_market_orders_customers"),
-    "three_table": ("craft_market_orders", "craft_market_craftsmans", "craft_market_customers"),
-    "external": ("craft_products_orders", "external_customers"),
-}
-
 D_CRAFTSMAN = T.StructType(CRAFTSMAN_FIELDS + [LOAD_DTTM])
 D_CUSTOMER = T.StructType(CUSTOMER_FIELDS + [LOAD_DTTM])
 D_PRODUCT = T.StructType(PRODUCT_FIELDS + [LOAD_DTTM])

@@ -118,9 +118,3 @@ def read_star(spark: SparkSession, folder: str, fact_path: str | None = None) ->
     tables = {name: read_table(spark, folder, name, schema) for name, schema in STAR_SCHEMAS.items() if name != "f_order"}
     fact = spark.read.schema(F_ORDER_BY_MONTH).parquet(fact_path) if fact_path else read_table(spark, folder, "f_order", STAR_SCHEMAS["f_order"])
     return Star(f_order=fact, **tables)
-
-
-def write_star(star: Star, folder: str) -> None:
-    """Write the four star tables under ``folder`` (a new folder: never the one being read)."""
-    for name, df in star.tables().items():
-        df.select(*STAR_SCHEMAS[name].fieldNames()).write.mode("errorifexists").parquet(table_path(folder, name))
