@@ -5,8 +5,9 @@ The fact stream is the change feed: every micro-batch names the groups
 watermark, so a late order is never dropped; it reopens its month. Each
 micro-batch:
 
-1. lands its facts in a fact table partitioned by batch id (dynamic partition
-   overwrite, so a replay rewrites only its own partition);
+1. lands its facts in a fact table partitioned by creation month and batch id
+   (dynamic partition overwrite, so a replay rewrites only its own partitions,
+   and recomputing a month reads only that month's files);
 2. recomputes the affected groups from every fact landed so far and the
    dimensions, and upserts them into the report (ids kept, new ids above the
    greatest) as a new version;
@@ -24,13 +25,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from loomstar.functions import format_period
 from loomstar.operators.detail import order_detail
 from loomstar.plans import incremental
 from loomstar.schemas import F_ORDER
 from loomstar.sources.readers import Star, table_path
 from loomstar.streaming.warehouse_stream import _exists
 
-LANDED_FACTS = T.StructType(list(F_ORDER.fields) + [T.StructField("batch", T.LongType())])
+LANDED_FACTS = T.StructType(
+    list(F_ORDER.fields) + [T.StructField("order_month", T.StringType()), T.StructField("batch", T.LongType())]
+)
 
 
 @dataclass
@@ -48,11 +52,11 @@ class StreamingReportRefresh:
 
     def ensure_tables(self) -> None:
         if not _exists(self.spark, self.facts_path):
-            self.spark.createDataFrame([], LANDED_FACTS).write.partitionBy("batch").parquet(self.facts_path)
+            self.spark.createDataFrame([], LANDED_FACTS).write.partitionBy("order_month", "batch").parquet(self.facts_path)
 
     def star_so_far(self, batch_id: int) -> Star:
         facts = self.spark.read.schema(LANDED_FACTS).parquet(self.facts_path).where(F.col("batch") <= batch_id)
-        return self.dimensions.replace(f_order=facts.select(*F_ORDER.fieldNames()))
+        return self.dimensions.replace(f_order=facts.select(*F_ORDER.fieldNames(), "order_month"))
 
     def is_committed(self, batch_id: int) -> bool:
         return self.store.log().where(F.col("batch_id") == batch_id).limit(1).count() > 0
@@ -63,10 +67,11 @@ class StreamingReportRefresh:
             return
         (
             batch.select(*F_ORDER.fieldNames())
+            .withColumn("order_month", format_period("order_created_date"))
             .withColumn("batch", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
+            .partitionBy("order_month", "batch")
             .parquet(self.facts_path)
         )
         star = self.star_so_far(batch_id)
