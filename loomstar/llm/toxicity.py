@@ -24,7 +24,7 @@ FEWEST = 10  # documents an n-gram must occur in to have a vector
 WIDTH = 8  # dimensions of an n-gram's vector
 PASSAGE = 12  # words
 DECAY = 1e-5  # pulls unused vectors to zero
-MOST_TOXIC, MOST_CLEAN = 1000, 2000  # documents learnt from
+MOST_TOXIC, MOST_CLEAN = 1000, 1200  # documents learnt from
 ROUNDS, STEPS = 6, 30  # choices of each text's worst passage, and gradient steps after each
 
 
