@@ -74,9 +74,10 @@ def anchors(weighted: list[dict[str, float]], least: float) -> set[str]:
     return chosen
 
 
-def best_licence(units: Iterable[str]) -> tuple[str | None, float | None]:
+def best_licence(
+    units: Iterable[str], rarity: dict[str, float], weighted: list[dict[str, float]]
+) -> tuple[str | None, float | None]:
     """The licence whose template is most similar to any of the lines or paragraphs, and the cosine."""
-    rarity, weighted = template_weights()
     unknown, best = math.log(1 + len(TEMPLATES)), (LEAST_SIMILARITY, "")
     for unit in units:
         own = {t: n * rarity.get(t, unknown) for t, n in Counter(_terms(unit)).items()}
@@ -89,14 +90,17 @@ def best_licence(units: Iterable[str]) -> tuple[str | None, float | None]:
 
 def own_licences(files: DataFrame) -> DataFrame:
     """Add ``own_licence`` and ``similarity`` of the best notice in every whole ``text``, or NULLs."""
-    some = "|".join(sorted(re.escape(t) for t in anchors(template_weights()[1], LEAST_SIMILARITY)))
+    rarity, weighted = template_weights()
+    some = "|".join(sorted(re.escape(t) for t in anchors(weighted, LEAST_SIMILARITY)))
     pattern = rf"(?i)(?<![a-z0-9])(?:{some})(?![a-z0-9])"
     text = F.col("text").cast("string")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(pattern))
     paragraphs = F.filter(F.split(text, r"\n[ \t]*\n"), lambda x: x.contains("\n") & x.rlike(pattern))
 
     def judge(batch: pd.Series) -> pd.DataFrame:
-        found = [best_licence(units) if units is not None and len(units) else (None, None) for units in batch]
+        found = [
+            best_licence(units, rarity, weighted) if units is not None and len(units) else (None, None) for units in batch
+        ]
         return pd.DataFrame(found, columns=["own_licence", "similarity"]).astype({"similarity": "float64"})
 
     judged = F.pandas_udf(judge, "own_licence string, similarity double")(F.concat(lines, paragraphs))
