@@ -24,7 +24,7 @@ from pyspark.sql import SparkSession
 
 from loomstar.plans import cycle, incremental, reports, warehouse
 from loomstar.session import apply_settings
-from loomstar.sources.readers import read_sources, read_star, table_exists
+from loomstar.sources.readers import read_sources, read_star
 
 
 def _run_ts(value: str | None) -> datetime:
@@ -36,7 +36,7 @@ def _run_ts(value: str | None) -> datetime:
 
 def _star(spark: SparkSession, folder: str, fact: str | None):
     """The star under ``folder``; its fact from the live fact folder once that exists."""
-    return read_star(spark, folder, fact if fact and table_exists(spark, fact) else None)
+    return read_star(spark, folder, fact)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -1,17 +1,14 @@
 """Column expressions: day differences, reporting months, the platform fee and status tests."""
 
 from loomstar.functions.columns import (
-    FLOOR_MARK,
     PLATFORM_FEE_RATE,
     STATUS_CREATED,
     STATUS_DELIVERY,
     STATUS_DONE,
     STATUS_IN_PROGRESS,
-    case_when,
     date_diff_days,
     exact_mean,
     format_period,
-    greatest_time,
     platform_fee,
     platform_fee_exact,
     status_is,
@@ -19,17 +16,14 @@ from loomstar.functions.columns import (
 )
 
 __all__ = [
-    "FLOOR_MARK",
     "PLATFORM_FEE_RATE",
     "STATUS_CREATED",
     "STATUS_DELIVERY",
     "STATUS_DONE",
     "STATUS_IN_PROGRESS",
-    "case_when",
     "date_diff_days",
     "exact_mean",
     "format_period",
-    "greatest_time",
     "platform_fee",
     "platform_fee_exact",
     "status_is",

@@ -20,9 +20,6 @@ STATUS_DONE = "done"
 # The platform keeps 10% of every sale.
 PLATFORM_FEE_RATE = Decimal("0.1")
 
-# Load times before any real load: the mark of a report that was never refreshed.
-FLOOR_MARK = "1900-01-01 00:00:00"
-
 
 def date_diff_days(end: str | Column, start: str | Column) -> Column:
     """Days from ``start`` to ``end`` (negative when ``end`` is earlier); NULL if either is NULL."""
@@ -45,13 +42,13 @@ def platform_fee(money: str | Column) -> Column:
 
 
 def exact_mean(total: str | Column, count: str | Column, scale: int = 2) -> Column:
-    """``total / count`` rounded half up to ``scale`` decimals, without an intermediate rounding.
+    """``total / count`` rounded half up to ``scale`` decimals, without an intermediate rounding; NULL for no count.
 
     ``avg`` on a decimal keeps only six decimals before the final rounding, which
     can round twice on groups of more than ten thousand orders; dividing the exact
     decimal sum by the count keeps fifteen.
     """
-    return F.round(_col(total) / _col(count).cast("decimal(20,0)"), scale)
+    return F.round(_col(total) / F.nullif(_col(count).cast("decimal(20,0)"), F.lit(0)), scale)
 
 
 def status_is(status: str | Column, value: str) -> Column:
@@ -64,15 +61,5 @@ def status_not_done(status: str | Column) -> Column:
     return _col(status) != F.lit(STATUS_DONE)
 
 
-def case_when(condition: Column, then: object, otherwise: object) -> Column:
-    """``CASE WHEN``; a NULL condition takes the else branch."""
-    return F.when(condition, then).otherwise(otherwise)
-
-
-def greatest_time(*cols: str | Column) -> Column:
-    """The latest of several timestamps, skipping NULLs."""
-    return F.greatest(*[_col(c) for c in cols])
-
-
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -108,8 +108,8 @@ def agg_count_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def agg_avg_price(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's mean order price per month, rounded half up to cents."""
-    out = _customer_months(spark, folder, agg.spend().alias("_money"), agg.order_count().alias("_n"))
+    """Each customer's mean order price per month over the orders with a price, rounded half up to cents."""
+    out = _customer_months(spark, folder, agg.spend().alias("_money"), F.count("product_price").alias("_n"))
     return out.select(*CUSTOMER_MONTH, fx.exact_mean("_money", "_n").cast("decimal(10,2)").alias("avg_price_order"))
 
 
@@ -417,6 +417,11 @@ def dimension_change_fanout(spark: SparkSession, folder: str, mark: datetime | N
     return incremental.dimension_change_fanout(read_star(spark, folder), _mark_or_floor(mark))
 
 
+def craftsman_dimension_change_fanout(spark: SparkSession, folder: str, mark: datetime | None = None) -> DataFrame:
+    """Each changed craftsman-month with the causes that reopen it."""
+    return incremental.dimension_change_fanout(read_star(spark, folder), _mark_or_floor(mark), reports.CRAFTSMAN.keys)
+
+
 def append_load_mark(spark: SparkSession, folder: str, mark: datetime | None = None) -> DataFrame:
     """The high-water mark a refresh from ``mark`` would append to the load log."""
     return incremental.next_mark(read_star(spark, folder), _mark_or_floor(mark))

@@ -62,6 +62,7 @@ def measure_aggregates() -> list[Column]:
     return [
         spend().alias("_money"),
         order_count().alias("_orders"),
+        F.count("product_price").alias("_priced"),
         median_days().alias("_median"),
         *status_counts(),
     ]
@@ -70,6 +71,7 @@ def measure_aggregates() -> list[Column]:
 MEASURE_BUFFERS = [
     "_money",
     "_orders",
+    "_priced",
     "_median",
     "count_order_created",
     "count_order_in_progress",
@@ -92,7 +94,7 @@ def finish_measures(
         F.col("_money").cast(money_type).alias(money_name),
         platform_fee("_money").alias("platform_money"),
         F.col("_orders").cast(count_type).alias("count_order"),
-        exact_mean("_money", "_orders").cast("decimal(10,2)").alias("avg_price_order"),
+        exact_mean("_money", "_priced").cast("decimal(10,2)").alias("avg_price_order"),
         F.col("_median").cast("decimal(10,1)").alias("median_time_order_completed"),
         F.col("count_order_created"),
         F.col("count_order_in_progress"),
@@ -102,22 +104,6 @@ def finish_measures(
     ]
 
 
-def measures(
-    detail: DataFrame,
-    keys: Sequence[str],
-    money_name: str,
-    money_type: T.DataType = T.DecimalType(15, 2),
-    count_type: T.DataType = T.IntegerType(),
-) -> DataFrame:
-    """The additive and median measures of a report, one row per group of ``keys``.
-
-    One hash aggregation with a map-side partial step: spend, platform fee, order
-    count, mean price, median days to completion and the five status counts.
-    """
-    grouped = detail.groupBy(*keys).agg(*measure_aggregates())
-    return grouped.select(*finish_measures(grouped, keys, money_name, money_type, count_type))
-
-
 def measures_and_winners(
     detail: DataFrame,
     keys: Sequence[str],

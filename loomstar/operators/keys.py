@@ -1,12 +1,10 @@
 """Generating warehouse ids: dense, reproducible and computed without a single-task sort.
 
-``row_number() OVER (ORDER BY key)`` gives the right numbers but runs in one
-task, so it is used only for inputs whose counted size is under a fixed bound
-(new keys of a typical load are few). Larger inputs are range-partitioned by the key and written with their
-bucket number, so every row's bucket is fixed; each bucket's size is counted
-(one small row per bucket), turned into a starting offset, and the rows are
-numbered within their bucket. The result equals
-``start + row_number() OVER (ORDER BY key)``.
+``row_number() OVER (ORDER BY key)`` gives the right numbers but runs in one task.
+Here rows are range-partitioned by the key and written with their bucket number, so
+every row's bucket is fixed; the bucket sizes, one row each, are added up to starting
+offsets and joined back, and rows are numbered within their bucket. The result equals
+``start + row_number() OVER (ORDER BY key)``, at any size by the same steps.
 
 The input is written once to the shared folder first: range partitioning
 samples its input before shuffling it, and the written copy makes both passes
@@ -29,40 +27,25 @@ def max_id(df: DataFrame, id_col: str) -> int:
     return int(value) if value is not None else 0
 
 
-# Up to this many rows, ids are numbered by one ordered window in a single task;
-# beyond it, by range buckets numbered in parallel.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def assign_ids(
-    df: DataFrame, order_by: Sequence[str | Column], id_col: str, start: int, single_task_rows: int = SINGLE_TASK_ROWS
-) -> DataFrame:
+def assign_ids(df: DataFrame, order_by: Sequence[str | Column], id_col: str, start: int) -> DataFrame:
     """Add ``id_col`` = ``start`` + the row's rank, 1 upward, in ascending ``order_by``.
 
     ``order_by`` must identify rows uniquely, so the numbering is reproducible:
     the same input gives the same ids, which makes a re-run load idempotent.
-    The input is counted after it is written; only a count at or under
-    ``single_task_rows`` is numbered in one task.
     """
     spark = df.sparkSession
     folder = new_folder(spark, "ids")
     df.write.mode("errorifexists").parquet(f"{folder}/input")
     staged = spark.read.schema(df.schema).parquet(f"{folder}/input")
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    if staged.count() <= single_task_rows:
-        return staged.withColumn(id_col, (F.lit(start) + F.row_number().over(Window.orderBy(*order))).cast("bigint"))
     # No explicit partition count: adaptive execution may merge neighbouring ranges
     # of a small input, which keeps every bucket a contiguous key range.
     ranged = staged.repartitionByRange(*order).withColumn("_bucket", F.spark_partition_id())
     ranged.write.mode("errorifexists").parquet(f"{folder}/bucketed")
     bucketed = spark.read.schema(ranged.schema).parquet(f"{folder}/bucketed")
-    sizes = bucketed.groupBy("_bucket").count().collect()  # one row per non-empty bucket
-    offsets, running = {}, start
-    for row in sorted(sizes, key=lambda r: r["_bucket"]):
-        offsets[row["_bucket"]] = running
-        running += row["count"]
-    if not offsets:
-        return bucketed.drop("_bucket").withColumn(id_col, F.lit(None).cast("bigint"))
-    offset = F.create_map(*[x for b, o in offsets.items() for x in (F.lit(b), F.lit(o).cast("bigint"))])
-    w = Window.partitionBy("_bucket").orderBy(*order)
-    return bucketed.withColumn(id_col, (offset[F.col("_bucket")] + F.row_number().over(w)).cast("bigint")).drop("_bucket")
+    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)  # over one row per bucket
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    numbered = bucketed.join(offsets, "_bucket").withColumn(id_col, (F.lit(start) + F.col("_offset") + place).cast("bigint"))
+    return numbered.select(*df.columns, id_col)

@@ -13,7 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from loomstar.plans import incremental, reports, warehouse
+from loomstar.plans import incremental, warehouse
 from loomstar.sources.readers import Sources, Star
 
 
@@ -22,7 +22,6 @@ class CycleResult:
     load: warehouse.LoadResult
     refresh: incremental.RefreshResult
     craftsman_refresh: incremental.RefreshResult | None = None
-    marketplace_path: str | None = None
 
 
 def run_cycle(
@@ -45,5 +44,6 @@ def run_cycle(
     load = warehouse.load_warehouse(spark, sources, star, run_ts, live_fact=live_fact)
     refresh = incremental.refresh_report(load.star, store)
     craftsman = incremental.refresh_report(load.star, craftsman_store) if craftsman_store else None
-    market = reports.write_marketplace_view(load.star, marketplace_folder) if marketplace_folder else None
-    return CycleResult(load, refresh, craftsman, market)
+    if marketplace_folder:
+        incremental.refresh_marketplace_view(load.star, incremental.marketplace_view(spark, marketplace_folder))
+    return CycleResult(load, refresh, craftsman)

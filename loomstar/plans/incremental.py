@@ -37,13 +37,15 @@ from loomstar.functions import format_period
 from loomstar.operators import checks
 from loomstar.operators.detail import order_detail
 from loomstar.operators.keys import assign_ids, max_id
-from loomstar.plans.reports import CUSTOMER, ReportSpec, report_from_detail
-from loomstar.schemas import LOAD_LOG, with_id
+from loomstar.plans.reports import CUSTOMER, MARKETPLACE, ReportSpec, report_from_detail
+from loomstar.schemas import LOAD_LOG, MARKETPLACE_REPORT, with_id
 from loomstar.session import new_folder
-from loomstar.sources.readers import Star, table_path
+from loomstar.sources.monthly_table import MonthlyTable
+from loomstar.sources.readers import Star, table_exists, table_path
 
 FLOOR = datetime(1900, 1, 1, tzinfo=timezone.utc)
 REFRESH_LABEL = "increment datamart"
+RESET = "reset"  # marks the log row from which a report starts anew
 LOAD_TIMES = ["fact_load_dttm", "customer_load_dttm", "craftsman_load_dttm", "product_load_dttm"]
 
 
@@ -65,22 +67,19 @@ EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 def changed_facts(star: Star, mark: datetime) -> DataFrame:
     """Fact rows that changed since ``mark`` themselves or through a dimension row they use.
 
-    The changed dimension ids are small sets, so the three left joins broadcast
-    at run time and the fact is scanned once without a shuffle; only the id
-    columns and load time of the fact are read for this test.
+    New facts are found by their own load time, a filter that reaches the Parquet scan.
+    Older ones are joined to the ids of the changed dimension rows.
     """
     m = _mark(mark)
-    f = star.f_order
-    flags = []
+    old = star.f_order.where(F.col("load_dttm") <= m)
+    through = F.lit(False)
     for dim, key in ((star.d_customer, "customer_id"), (star.d_craftsman, "craftsman_id"), (star.d_product, "product_id")):
         flag = f"_chg_{key}"
         changed_ids = dim.where(F.col("load_dttm") > m).select(key).distinct().withColumn(flag, F.lit(True))
-        f = f.join(changed_ids, key, "left")
-        flags.append(F.col(flag).isNotNull())
-    cond = F.col("load_dttm") > m
-    for flag in flags:
-        cond = cond | flag
-    return f.where(cond).select(*star.f_order.columns)
+        old = old.join(changed_ids, key, "left")
+        through = through | F.col(flag).isNotNull()
+    new = star.f_order.where(F.col("load_dttm") > m)
+    return new.unionByName(old.where(through).select(*star.f_order.columns))
 
 
 def changed_detail(star: Star, mark: datetime) -> DataFrame:
@@ -126,8 +125,8 @@ def detect_changed_groups(star: Star, mark: datetime, keys: list[str] | None = N
     return detail.groupBy(*keys).agg((F.count_if(F.col("fact_load_dttm") <= _mark(mark)) == 0).alias("is_new"))
 
 
-def dimension_change_fanout(star: Star, mark: datetime) -> DataFrame:
-    """Each changed customer-month with the causes that reopen it: fact, customer, craftsman, product."""
+def dimension_change_fanout(star: Star, mark: datetime, keys: list[str] | None = None) -> DataFrame:
+    """Each changed group (a customer-month by default) with the causes that reopen it: fact, customer, craftsman, product."""
     m = _mark(mark)
     causes = F.array_compact(
         F.array(
@@ -138,7 +137,7 @@ def dimension_change_fanout(star: Star, mark: datetime) -> DataFrame:
         )
     )
     detail = changed_detail(star, mark)
-    return detail.select("customer_id", "report_period", F.explode(causes).alias("cause")).distinct()
+    return detail.select(*(keys or CUSTOMER.keys), F.explode(causes).alias("cause")).distinct()
 
 
 def next_mark(star: Star, mark: datetime) -> DataFrame:
@@ -174,9 +173,16 @@ class ReportStore:
 
     @classmethod
     def reset(cls, spark: SparkSession, spec: ReportSpec = CUSTOMER, folder: str | None = None) -> "ReportStore":
-        """A new, empty report and an empty log, created together (the mark starts at the floor)."""
+        """An empty report and an empty log, whether or not ``folder`` held some before.
+
+        One appended row resets both at once: what came before it no longer counts, and
+        the mark is the floor again.
+        """
         store = cls(spark, folder or new_folder(spark, f"{spec.name}_report"), spec)
-        spark.createDataFrame([], LOAD_LOG).write.mode("errorifexists").parquet(store.log_path)
+        if table_exists(spark, store.log_path):
+            store.append_log(FLOOR, None, RESET)
+        else:
+            spark.createDataFrame([], LOAD_LOG).write.mode("errorifexists").parquet(store.log_path)
         return store
 
     @classmethod
@@ -188,9 +194,14 @@ class ReportStore:
         store.append_log(mark, path)
         return store
 
-    def log(self) -> DataFrame:
+    def _all_rows(self) -> DataFrame:
         return self.spark.read.schema(LOAD_LOG).parquet(self.log_path)
 
+    def log(self) -> DataFrame:
+        """The log since the last reset."""
+        rows = self._all_rows()
+        return rows.where(F.col("id") > max_id(rows.where(F.col("batch") == RESET), "id"))
+
     def state(self) -> ReportState:
         """The current mark and report version: those of the log row with the greatest id."""
         last = (
@@ -214,14 +225,14 @@ class ReportStore:
     def _new_version_path(self) -> str:
         return f"{self.folder}/versions/{new_folder(self.spark, 'v').rsplit('/', 1)[-1]}"
 
-    def append_log(self, mark: datetime, report_path: str | None, batch_id: int | None = None) -> None:
+    def append_log(self, mark: datetime, report_path: str | None, batch: str | None = None) -> None:
         """Append one log row (id one above the last); the commit point of a refresh.
 
-        ``batch_id`` names the stream micro-batch the refresh belongs to, if any,
+        ``batch`` names the stream micro-batch the refresh belongs to, if any,
         so a replayed micro-batch can tell it was already applied.
         """
-        next_id = max_id(self.log(), "id") + 1
-        row = self.spark.createDataFrame([(next_id, mark, report_path, batch_id)], LOAD_LOG)
+        next_id = max_id(self._all_rows(), "id") + 1
+        row = self.spark.createDataFrame([(next_id, mark, report_path, batch)], LOAD_LOG)
         row.coalesce(1).write.mode("append").parquet(self.log_path)
 
 
@@ -324,9 +335,9 @@ def recompute_groups(star: Star, store: ReportStore, groups: DataFrame, mark: da
     return PendingRefresh(store, mark, path, inserted, fresh.count() - inserted)
 
 
-def commit_refresh(pending: PendingRefresh, batch_id: int | None = None) -> RefreshResult:
+def commit_refresh(pending: PendingRefresh, batch: str | None = None) -> RefreshResult:
     """Append the log row that makes the new version current."""
-    pending.store.append_log(pending.mark, pending.path, batch_id)
+    pending.store.append_log(pending.mark, pending.path, batch)
     return RefreshResult(pending.store.current(), pending.mark, pending.inserted, pending.updated)
 
 
@@ -345,3 +356,27 @@ def report_as_of(star: Star, mark: datetime, spec: ReportSpec = CUSTOMER) -> Dat
     facts = star.f_order.where(F.col("load_dttm") <= _mark(mark))
     report = report_from_detail(order_detail(star, facts), star, spec)
     return assign_ids(report, spec.keys, "id", 0).select(*with_id(spec.schema).fieldNames())
+
+
+# --- the marketplace view ---------------------------------------------------------------------
+
+
+def marketplace_view(spark: SparkSession, folder: str) -> MonthlyTable:
+    """The view of all sales under ``folder``, one row per month; readers call its ``read``."""
+    return MonthlyTable(spark, folder, MARKETPLACE_REPORT, "report_period")
+
+
+def refresh_marketplace_view(star: Star, view: MonthlyTable) -> list[str]:
+    """Recompute the months with an order changed since the view's mark; returns these months.
+
+    A new view gets every month. The other months' files stay as they are, and readers
+    see the old view until the new months and the new mark are committed together.
+    """
+    changed = changed_detail(star, view.mark() or FLOOR)
+    latest = F.unix_micros(F.max(F.greatest(*[F.col(c) for c in LOAD_TIMES]))).alias("us")
+    months = changed.groupBy("report_period").agg(latest).collect()  # one row per calendar month
+    if not months:
+        return []
+    touched = view.spark.createDataFrame([(row["report_period"],) for row in months], "report_period string")
+    rows = report_from_detail(affected_detail(star, touched, ["report_period"]), star, MARKETPLACE)
+    return view.replace(rows, _utc(max(row["us"] for row in months)))

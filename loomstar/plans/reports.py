@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 from loomstar.operators.aggregates import finish_measures, measure_aggregates, measures_and_winners
 from loomstar.operators.detail import order_detail
 from loomstar.schemas import CRAFTSMAN_REPORT, CUSTOMER_REPORT, MARKETPLACE_REPORT
-from loomstar.session import new_folder
 from loomstar.sources.readers import Star
 
 
@@ -87,18 +86,6 @@ def marketplace_report(star: Star) -> DataFrame:
     return compute_report(star, MARKETPLACE)
 
 
-def write_marketplace_view(star: Star, folder: str) -> str:
-    """Rewrite the marketplace view in full: a new version folder, named by the returned path.
-
-    The view has one row per month, so it is small; recomputing it whole on
-    each refresh is cheaper than tracking which months changed.
-    """
-    spark = star.f_order.sparkSession
-    path = f"{folder.rstrip('/')}/{new_folder(spark, 'v').rsplit('/', 1)[-1]}"
-    marketplace_report(star).write.mode("errorifexists").parquet(path)
-    return path
-
-
 def report_reconciliation(star: Star) -> DataFrame:
     """One row checking that the three reports add up to the detail they summarise.
 

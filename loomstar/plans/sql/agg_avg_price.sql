@@ -8,4 +8,4 @@ WITH detail AS (
     JOIN d_craftsman k ON f.craftsman_id = k.craftsman_id
     JOIN d_product p ON f.product_id = p.product_id
 )
-SELECT customer_id, report_period, CAST(CAST((2 * CAST(sum(product_price) * 100 AS HUGEINT) + count(*)) // (2 * count(*)) AS DECIMAL(18,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(10,2)) AS avg_price_order FROM detail GROUP BY customer_id, report_period
+SELECT customer_id, report_period, CAST(CAST((2 * CAST(sum(product_price) * 100 AS HUGEINT) + count(product_price)) // (2 * count(product_price)) AS DECIMAL(18,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(10,2)) AS avg_price_order FROM detail GROUP BY customer_id, report_period

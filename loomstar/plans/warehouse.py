@@ -39,7 +39,8 @@ from loomstar.sources.consolidate import (
     quarantine_null_business_keys,
     union_sources,
 )
-from loomstar.sources.readers import Sources, Star, read_star, table_exists, table_path
+from loomstar.sources.monthly_table import MonthlyTable
+from loomstar.sources.readers import FACT_MONTH, Sources, Star, read_star, table_path
 
 CUSTOMER_MERGE = MergeSpec("customer_id", tuple(CUSTOMER_KEY), ("customer_address", "customer_birthday"))
 CRAFTSMAN_MERGE = MergeSpec("craftsman_id", tuple(CRAFTSMAN_KEY), ("craftsman_address", "craftsman_birthday"))
@@ -110,6 +111,7 @@ def lookup_surrogate_keys(records: DataFrame, d_customer: DataFrame, d_craftsman
         "order_created_date",
         "order_completion_date",
         "order_status",
+        *[c for c in records.columns if c == "new_order"],
     )
 
 
@@ -126,34 +128,27 @@ def stage_records(spark: SparkSession, sources: Sources, folder: str) -> DataFra
     return spark.read.schema(ORDER_RECORD).parquet(path)
 
 
-FACT_MONTH = "order_month"
+def live_fact_table(spark: SparkSession, path: str) -> MonthlyTable:
+    """The order fact kept under ``path``, replaced by the month of order creation."""
+    return MonthlyTable(spark, path, F_ORDER_BY_MONTH, FACT_MONTH)
 
 
 def write_fact(fact: DataFrame, path: str) -> None:
     """Write a complete fact table, partitioned by the month of order creation."""
-    (
-        fact.select(*star_columns("f_order"))
-        .withColumn(FACT_MONTH, format_period("order_created_date"))
-        .write.mode("errorifexists")
-        .partitionBy(FACT_MONTH)
-        .parquet(path)
-    )
-
-
-def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """A fact table written by ``write_fact``, with its ``order_month`` partition column."""
-    return spark.read.schema(F_ORDER_BY_MONTH).parquet(path)
+    rows = fact.select(*star_columns("f_order")).withColumn(FACT_MONTH, format_period("order_created_date"))
+    rows.hint("rebalance", FACT_MONTH).write.mode("errorifexists").partitionBy(FACT_MONTH).parquet(path)
 
 
 def touched_months(target: DataFrame, batch: DataFrame) -> list[str]:
     """Months holding a batch fact that is new to ``target`` or differs from it (NULL-safe).
 
-    One join of the batch with the target's keys and values; the result is one
+    Only the batch's own months of the target are read. The result is one
     short string per month, bounded by the calendar, so it is collected.
     """
     keys, values = list(FACT_KEY), list(FACT_MERGE.values)
-    old = target.select(*keys, *[F.col(v).alias(f"_old_{v}") for v in values]).withColumn("_known", F.lit(True))
-    joined = batch.join(old, keys, "left")
+    in_batch = [r[0] for r in batch.select(format_period("order_created_date")).distinct().collect()]
+    old = target.where(F.col(FACT_MONTH).isin(in_batch)).select(*keys, *[F.col(v).alias(f"_old_{v}") for v in values])
+    joined = batch.join(old.withColumn("_known", F.lit(True)), keys, "left")
     differs = F.col("_known").isNull()
     for v in values:
         differs = differs | ~F.col(v).eqNullSafe(F.col(f"_old_{v}"))
@@ -161,42 +156,44 @@ def touched_months(target: DataFrame, batch: DataFrame) -> list[str]:
     return sorted(r["m"] for r in months)
 
 
-def apply_fact_in_place(spark: SparkSession, live_path: str, staged_fact: DataFrame, run_ts: datetime, folder: str) -> list[str]:
-    """Merge staged facts into the live fact folder, rewriting only the months that change.
+def apply_fact_in_place(table: MonthlyTable, prior: DataFrame, staged_fact: DataFrame, run_ts: datetime, folder: str) -> list[str]:
+    """Merge staged facts into a live fact, writing only the months that change.
 
-    The months to rewrite are found first; the merge then reads only those
-    months of the target (partition pruning), writes their complete new
-    contents to a staging folder, and swaps them in with a dynamic partition
-    overwrite, which replaces exactly the staged months. Every other month's
-    files stay untouched. The merge is idempotent, so a run that stops midway
-    is finished by running it again: already replaced months no longer differ.
+    ``prior`` is the fact that the table takes over on its first commit. Later loads
+    find the months to rewrite first and read only those. The new contents become
+    current all at once, so a load that stops midway changes nothing and is run again.
     """
-    target = read_fact(spark, live_path)
     batch_path = table_path(folder, "fact_batch")
     one_row_per_key(staged_fact, FACT_KEY, FACT_MERGE.values).write.mode("errorifexists").parquet(batch_path)
-    batch = spark.read.parquet(batch_path)
+    batch = table.spark.read.parquet(batch_path)
+    if not table.exists():
+        merged = upsert(prior.select(*star_columns("f_order")), batch, FACT_MERGE, run_ts)
+        return table.replace(merged.withColumn(FACT_MONTH, format_period("order_created_date")))
+    target = table.read()
     months = touched_months(target, batch)
     if not months:
         return []
-    start = max_id(target, "order_id")
-    in_months = F.col(FACT_MONTH).isin(months)
     merged = upsert(
-        target.where(in_months).drop(FACT_MONTH),
+        target.where(F.col(FACT_MONTH).isin(months)).drop(FACT_MONTH),
         batch.where(format_period("order_created_date").isin(months)),
         FACT_MERGE,
         run_ts,
-        id_start=start,
-    )
-    stage = table_path(folder, "f_order_months")
-    write_fact(merged, stage)
-    (
-        read_fact(spark, stage)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(FACT_MONTH)
-        .parquet(live_path)
+        id_start=max_id(target, "order_id"),
     )
-    return months
+    return table.replace(merged.withColumn(FACT_MONTH, format_period("order_created_date")))
+
+
+def with_earlier_arrivals(records: DataFrame, arrived: str, target: DataFrame, keys: list[str]) -> DataFrame:
+    """The records that may change ``target``: those whose ``arrived`` flag is set, and others for keys it lacks.
+
+    Records without the flag column all count. A record that joins an old source row to
+    a new one thus never brings back an old value.
+    """
+    if arrived not in records.columns:
+        return records
+    new = records.where(F.col(arrived))
+    known = target.select(*keys).union(new.select(*keys)).distinct()
+    return new.unionByName(records.where(~F.col(arrived)).join(known, keys, "left_anti").select(*new.columns))
 
 
 def load_records(
@@ -206,23 +203,31 @@ def load_records(
 
     Records with a NULL business key must already be removed. Dimensions are
     written before the key lookup, so the fact is built from the ids actually
-    stored. The fact goes to ``live_fact`` when given: updated month by month
-    in place once it exists, written whole the first time. Otherwise a complete
-    new fact is written under ``folder``.
+    stored. The fact goes to the table ``live_fact`` when given, which takes over
+    the star's facts first and then changes month by month. Otherwise a complete
+    new fact is written under ``folder``. Columns ``new_customer``,
+    ``new_craftsman``, ``new_product`` and ``new_order`` tell, if present, which
+    parts of a record are new; the others only fill gaps.
     """
     dims = {}
     for name, (table, spec) in DIMENSIONS.items():
-        merged = merge_dimension(getattr(star, table), records, spec, run_ts)
+        target = getattr(star, table)
+        batch = with_earlier_arrivals(records, f"new_{name}", target, list(spec.keys))
+        merged = merge_dimension(target, batch, spec, run_ts)
         path = table_path(folder, table)
         merged.select(*star_columns(table)).write.mode("errorifexists").parquet(path)
         dims[table] = spark.read.schema(STAR_SCHEMAS[table]).parquet(path)
     staged_fact = lookup_surrogate_keys(records, dims["d_customer"], dims["d_craftsman"], dims["d_product"])
-    fact_path = live_fact or table_path(folder, "f_order")
-    if live_fact and table_exists(spark, live_fact):
-        apply_fact_in_place(spark, live_fact, staged_fact, run_ts, folder)
-    else:
-        write_fact(merge_order_fact(star.f_order, staged_fact, run_ts), fact_path)
-    return read_star(spark, folder, fact_path)
+    if live_fact:
+        table = live_fact_table(spark, live_fact)
+        prior = table.read() if table.exists() else star.f_order
+        staged_fact = with_earlier_arrivals(staged_fact, "new_order", prior, list(FACT_KEY))
+        apply_fact_in_place(table, prior, staged_fact, run_ts, folder)
+        return read_star(spark, folder, live_fact)
+    staged_fact = with_earlier_arrivals(staged_fact, "new_order", star.f_order, list(FACT_KEY))
+    path = table_path(folder, "f_order")
+    write_fact(merge_order_fact(star.f_order, staged_fact, run_ts), path)
+    return Star(f_order=spark.read.schema(F_ORDER_BY_MONTH).parquet(path), **dims)
 
 
 def star_columns(table: str) -> list[str]:

@@ -165,7 +165,7 @@ LOAD_LOG = T.StructType(
         T.StructField("id", T.LongType(), False),
         T.StructField("load_dttm", T.TimestampType(), False),
         T.StructField("report_path", T.StringType(), True),
-        T.StructField("batch_id", T.LongType(), True),
+        T.StructField("batch", T.StringType(), True),
     ]
 )
 

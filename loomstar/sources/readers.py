@@ -10,6 +10,9 @@ from pyspark.sql import types as T
 
 from loomstar.operators.checks import CheckFailed
 from loomstar.schemas import F_ORDER_BY_MONTH, SOURCE_SCHEMAS, STAR_SCHEMAS
+from loomstar.sources.monthly_table import MonthlyTable
+
+FACT_MONTH = "order_month"  # the creation month by which a fact is stored
 
 
 def table_path(folder: str, name: str) -> str:
@@ -111,10 +114,11 @@ def read_sources(spark: SparkSession, folder: str, validate: bool = True) -> Sou
 def read_star(spark: SparkSession, folder: str, fact_path: str | None = None) -> Star:
     """The four star tables under ``folder``, each read with its declared schema.
 
-    ``fact_path`` names a fact table kept elsewhere (a live fact folder updated
-    month by month). A fact written partitioned by creation month also carries
-    the ``order_month`` partition column, which lets readers prune months.
+    ``fact_path`` names a live fact kept elsewhere, which loads replace month by
+    month; until its first load, the star's own fact is read. A live fact also
+    carries the ``order_month`` column, which lets readers prune months.
     """
     tables = {name: read_table(spark, folder, name, schema) for name, schema in STAR_SCHEMAS.items() if name != "f_order"}
-    fact = spark.read.schema(F_ORDER_BY_MONTH).parquet(fact_path) if fact_path else read_table(spark, folder, "f_order", STAR_SCHEMAS["f_order"])
+    live = MonthlyTable(spark, fact_path, F_ORDER_BY_MONTH, FACT_MONTH) if fact_path else None
+    fact = live.read() if live and live.exists() else read_table(spark, folder, "f_order", STAR_SCHEMAS["f_order"])
     return Star(f_order=fact, **tables)

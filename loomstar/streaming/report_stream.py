@@ -8,10 +8,10 @@ micro-batch:
 1. lands its facts in a fact table partitioned by creation month and batch id
    (dynamic partition overwrite, so a replay rewrites only its own partitions,
    and recomputing a month reads only that month's files);
-2. recomputes the affected groups from every fact landed so far and the
-   dimensions, and upserts them into the report (ids kept, new ids above the
+2. recomputes the affected groups from the latest version of every order landed
+   so far and the dimensions, and upserts them into the report (ids kept, new ids above the
    greatest) as a new version;
-3. appends a load log row carrying the batch id and the greatest load time of
+3. appends a load log row carrying the batch's name and the greatest load time of
    the batch's facts and their dimension rows. A batch already in the log is
    skipped on replay; a batch without changes appends nothing.
 """
@@ -29,11 +29,11 @@ from loomstar.functions import format_period
 from loomstar.operators.detail import order_detail
 from loomstar.plans import incremental
 from loomstar.schemas import F_ORDER
-from loomstar.sources.readers import Star, table_path
-from loomstar.streaming.warehouse_stream import _exists
+from loomstar.sources.readers import Star, table_exists, table_path
+from loomstar.streaming.warehouse_stream import stream_identity
 
 LANDED_FACTS = T.StructType(
-    list(F_ORDER.fields) + [T.StructField("order_month", T.StringType()), T.StructField("batch", T.LongType())]
+    list(F_ORDER.fields) + [T.StructField("order_month", T.StringType()), T.StructField("batch", T.StringType())]
 )
 
 
@@ -45,37 +45,47 @@ class StreamingReportRefresh:
     folder: str
     dimensions: Star
     store: incremental.ReportStore
+    stream_id: str = "stream"  # tells the batches of one checkpoint from those of another
 
     @property
     def facts_path(self) -> str:
         return table_path(self.folder, "landed_facts")
 
     def ensure_tables(self) -> None:
-        if not _exists(self.spark, self.facts_path):
+        if not table_exists(self.spark, self.facts_path):
             self.spark.createDataFrame([], LANDED_FACTS).write.partitionBy("order_month", "batch").parquet(self.facts_path)
 
-    def star_so_far(self, batch_id: int) -> Star:
-        facts = self.spark.read.schema(LANDED_FACTS).parquet(self.facts_path).where(F.col("batch") <= batch_id)
-        return self.dimensions.replace(f_order=facts.select(*F_ORDER.fieldNames(), "order_month"))
+    def landed(self) -> DataFrame:
+        return self.spark.read.schema(LANDED_FACTS).parquet(self.facts_path)
 
-    def is_committed(self, batch_id: int) -> bool:
-        return self.store.log().where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    def star_so_far(self) -> Star:
+        """The dimensions with the latest version of every order that arrived.
+
+        An order stays in its creation month, so a filter on months still reaches the files.
+        """
+        others = [c for c in F_ORDER.fieldNames() if c not in ("order_id", "load_dttm")]
+        newest = self.landed().groupBy("order_month", "order_id").agg(F.max(F.struct("load_dttm", *others)).alias("_last"))
+        return self.dimensions.replace(f_order=newest.select("order_id", "_last.*", "order_month").select(*F_ORDER.fieldNames(), "order_month"))
+
+    def is_committed(self, batch: str) -> bool:
+        return self.store.log().where(F.col("batch") == batch).limit(1).count() > 0
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` function: land the facts, recompute their groups, commit."""
-        if self.is_committed(batch_id):
+        name = f"{self.stream_id}-{batch_id}"
+        if self.is_committed(name):
             return
         (
             batch.select(*F_ORDER.fieldNames())
             .withColumn("order_month", format_period("order_created_date"))
-            .withColumn("batch", F.lit(batch_id).cast("bigint"))
+            .withColumn("batch", F.lit(name))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("order_month", "batch")
             .parquet(self.facts_path)
         )
-        star = self.star_so_far(batch_id)
-        new_facts = star.f_order.sparkSession.read.schema(LANDED_FACTS).parquet(self.facts_path).where(F.col("batch") == batch_id)
+        star = self.star_so_far()
+        new_facts = self.landed().where(F.col("batch") == name)
         detail = order_detail(star, new_facts.select(*F_ORDER.fieldNames()))
         keys = self.store.spec.keys
         latest = F.max(F.greatest(*[F.col(c) for c in incremental.LOAD_TIMES]))
@@ -86,10 +96,11 @@ class StreamingReportRefresh:
         mark = max(state.mark, incremental._utc(summary["us"]))
         groups = detail.select(*keys)
         pending = incremental.recompute_groups(star, self.store, groups, mark, state)
-        incremental.commit_refresh(pending, batch_id)
+        incremental.commit_refresh(pending, name)
 
     def start(self, fact_folder: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
         self.ensure_tables()
+        self.stream_id = stream_identity(self.spark, checkpoint)
         reader = self.spark.readStream.schema(F_ORDER)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -3,10 +3,12 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from loomstar.plans import warehouse
 from loomstar.sources import consolidate
+from loomstar.sources.monthly_table import MonthlyTable
 from tests.helpers import d, sources, star, ts
 
 RUN1 = ts(2024, 7, 1, 3)
@@ -117,19 +119,18 @@ def test_orphan_orders_are_listed_with_what_they_miss(spark):
 
 
 def test_a_live_fact_rewrites_only_the_months_that_change(spark):
-    import glob
     import tempfile
 
     live = tempfile.mkdtemp(prefix="live-fact-") + "/f_order"
     first = warehouse.load_warehouse(spark, base_sources(spark), empty_star(spark), RUN1, live_fact=live)
     assert sorted(r.order_month for r in first.star.f_order.select("order_month").distinct().collect()) == ["2024-05", "2024-06"]
-    june_files = sorted(glob.glob(f"{live}/order_month=2024-06/*.parquet"))
-    may_files = sorted(glob.glob(f"{live}/order_month=2024-05/*.parquet"))
 
+    before = warehouse.live_fact_table(spark, live).folders()
     changed = sources(spark, craft_market_wide=[wide_row(2, "2024-05-02", "done", MAKER, BOWL, ANNA_MOVED, "2024-05-09")])
     second = warehouse.load_warehouse(spark, changed, first.star, RUN2, live_fact=live)
-    assert sorted(glob.glob(f"{live}/order_month=2024-06/*.parquet")) == june_files, "June was not rewritten"
-    assert sorted(glob.glob(f"{live}/order_month=2024-05/*.parquet")) != may_files, "May was rewritten"
+    after = warehouse.live_fact_table(spark, live).folders()
+    assert after["2024-06"] == before["2024-06"], "June was not rewritten"
+    assert after["2024-05"] != before["2024-05"], "May was rewritten"
     rows = {r.order_created_date: (r.order_status, r.load_dttm.replace(tzinfo=None)) for r in second.star.f_order.collect()}
     assert rows[d("2024-05-02")] == ("done", RUN2.replace(tzinfo=None))
     assert rows[d("2024-05-01")][1] == RUN1.replace(tzinfo=None)
@@ -137,3 +138,26 @@ def test_a_live_fact_rewrites_only_the_months_that_change(spark):
 
     again = warehouse.load_warehouse(spark, changed, second.star, ts(2024, 7, 1, 5), live_fact=live)
     assert sorted(map(tuple, again.star.f_order.collect())) == sorted(map(tuple, second.star.f_order.collect()))
+
+
+def test_a_load_that_stops_while_writing_the_fact_loses_nothing(spark, monkeypatch):
+    import tempfile
+
+    live = tempfile.mkdtemp(prefix="live-fact-")  # exists already, as after a stop
+    prior = warehouse.load_warehouse(spark, base_sources(spark), empty_star(spark), RUN1).star
+    new = sources(spark, craft_market_wide=[wide_row(9, "2024-04-02", "done", MAKER, BOWL, ANNA_MOVED, "2024-04-09")])
+
+    def stopped(*_):
+        raise RuntimeError("stopped before the commit")
+
+    for _ in range(2):  # the first write, then a later one
+        before = {r.order_id: r.order_created_date for r in prior.f_order.collect()}
+        with monkeypatch.context() as patch:
+            patch.setattr(MonthlyTable, "_commit", stopped)
+            with pytest.raises(RuntimeError):
+                warehouse.load_warehouse(spark, new, prior, RUN2, live_fact=live)
+        after = warehouse.load_warehouse(spark, new, prior, RUN2, live_fact=live).star
+        now = {r.order_id: r.order_created_date for r in after.f_order.collect()}
+        assert before.items() <= now.items() and len(now) == len(before) + 1
+        prior = after
+        new = sources(spark, craft_market_wide=[wide_row(8, "2024-03-02", "done", MAKER, BOWL, ANNA_MOVED, "2024-03-09")])

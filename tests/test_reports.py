@@ -1,6 +1,10 @@
+from decimal import Decimal
+
 from loomstar import jobs
+from loomstar.plans import incremental, reports
 from loomstar.reference_sql import statement
 from tests.conftest import assert_same_rows, duck_rows
+from tests.helpers import d, star, ts
 
 STAR = ["f_order", "d_customer", "d_craftsman", "d_product"]
 
@@ -8,3 +12,45 @@ STAR = ["f_order", "d_customer", "d_craftsman", "d_product"]
 def test_customer_report_matches_reference_sql(spark, sf01):
     df = jobs.customer_report(spark, sf01)
     assert_same_rows(df, duck_rows(sf01, statement("customer_report"), STAR))
+
+
+def test_the_mean_price_leaves_out_orders_without_a_price(spark):
+    t0 = ts(2022, 1, 1)
+    given = star(
+        spark,
+        [(1, "Anna Test", "Street 1", None, "anna@example.test", t0)],
+        [(1, "Carl Maker", "Lane 1", None, "carl@example.test", t0)],
+        [(1, "Bowl", "clay bowl", "ceramics", Decimal("10.00"), t0), (2, "Cup", "clay cup", "ceramics", None, t0)],
+        [(n, n, 1, 1, d("2022-03-05"), None, "created", t0) for n in (1, 2)],
+    )
+    for report in (reports.customer_report, reports.craftsman_report, reports.marketplace_report, reports.customer_report_as_written):
+        assert [(r.count_order, r.avg_price_order) for r in report(given).collect()] == [(2, Decimal("10.00"))]
+
+
+def test_a_marketplace_refresh_replaces_only_the_changed_months(spark, tmp_path):
+    t0, t1 = ts(2022, 1, 1), ts(2022, 5, 1)
+    people = [(1, "Anna Test", "Street 1", None, "anna@example.test", t0)], [(1, "Carl Maker", "Lane 1", None, "carl@example.test", t0)]
+    goods = [(1, "Bowl", "clay bowl", "ceramics", Decimal("10.00"), t0)]
+    old = [(n, 1, 1, 1, d(f"2022-0{n}-05"), None, "created", t0) for n in (1, 2)]
+    first, second = star(spark, *people, goods, old), star(spark, *people, goods, [*old, (3, 1, 1, 1, d("2022-02-09"), None, "done", t1)])
+    view = incremental.marketplace_view(spark, str(tmp_path / "view"))
+    assert incremental.refresh_marketplace_view(first, view) == ["2022-01", "2022-02"]
+    assert incremental.refresh_marketplace_view(second, view) == ["2022-02"]
+    assert incremental.refresh_marketplace_view(second, view) == []
+    assert sorted(view.read().collect()) == sorted(reports.marketplace_report(second).collect())
+
+
+def test_an_existing_report_can_be_reset(spark, tmp_path):
+    t0 = ts(2022, 1, 1)
+    given = star(
+        spark,
+        [(1, "Anna Test", "Street 1", None, "anna@example.test", t0)],
+        [(1, "Carl Maker", "Lane 1", None, "carl@example.test", t0)],
+        [(1, "Bowl", "clay bowl", "ceramics", Decimal("10.00"), t0)],
+        [(1, 1, 1, 1, d("2022-03-05"), None, "created", t0)],
+    )
+    for _ in range(2):
+        store = incremental.ReportStore.reset(spark, folder=str(tmp_path / "store"))
+        assert (store.current().count(), store.log().count(), store.state().mark) == (0, 0, incremental.FLOOR)
+        assert incremental.refresh_report(given, store).inserted == 1
+        assert store.log().count() == 1

@@ -77,3 +77,54 @@ def test_streamed_facts_refresh_only_their_groups_and_late_orders_reopen_a_month
     second = {(r.report_period): (r.id, r.count_order, r.median_time_order_completed) for r in store.current().collect()}
     assert second == {"2022-03": (1, 1, None), "2022-01": (2, 1, Decimal("2.0"))}
     assert store.log().count() == 2
+
+
+def test_a_later_batch_never_brings_back_older_values(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    landing, checkpoint = f"{root}/landing", f"{root}/checkpoint"
+    _empty_folders(spark, landing)
+    load = StreamingWarehouseLoad(spark, f"{root}/state", star(spark, [], [], [], []), lambda b: RUN + timedelta(minutes=b))
+
+    def order(status):
+        return (4, d("2024-06-01"), None, status) + BOWL + (10, 77)
+
+    def facts():
+        return [(r.customer_address, r.order_status) for r in warehouse.business_view(load.current_star()).collect()]
+
+    _arrive(spark, landing, "craft_market_orders", [order("delivery")])
+    _arrive(spark, landing, "craft_market_craftsmans", [MAKER])
+    _arrive(spark, landing, "craft_market_customers", [(77, "Anna Test", "Street 9") + ANNA[3:]])
+    load.start(landing, checkpoint).awaitTermination()
+    assert facts() == [("Street 9", "delivery")]
+    _arrive(spark, landing, "craft_market_orders", [order("cancelled")])
+    _arrive(spark, landing, "craft_market_customers", [(77, "Anna Test", "Street 2") + ANNA[3:]])
+    load.start(landing, checkpoint).awaitTermination()
+    assert facts() == [("Street 2", "cancelled")]
+    _arrive(spark, landing, "craft_market_craftsmans", [MAKER])  # joins every order that ever arrived
+    load.start(landing, checkpoint).awaitTermination()
+    assert facts() == [("Street 2", "cancelled")]
+
+
+def test_a_changed_order_counts_once_and_a_new_checkpoint_loses_nothing(spark):
+    t0 = ts(2022, 1, 1)
+    dims = star(
+        spark,
+        [(1, "Anna Test", "Street 1", date(1990, 1, 1), "anna@example.test", t0)],
+        [(1, "Carl Maker", "Lane 1", date(1970, 1, 1), "carl@example.test", t0)],
+        [(1, "Bowl", "clay bowl", "ceramics", Decimal("100.00"), t0)],
+        [],
+    )
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    store = incremental.ReportStore.reset(spark, reports.CUSTOMER, f"{root}/store")
+    refresh = StreamingReportRefresh(spark, f"{root}/state", dims, store)
+
+    def arrive(folder, checkpoint, *row):
+        spark.createDataFrame([row], F_ORDER).coalesce(1).write.mode("append").parquet(f"{root}/{folder}")
+        refresh.start(f"{root}/{folder}", f"{root}/{checkpoint}").awaitTermination()
+        return [(r.count_order, r.customer_money, r.count_order_done) for r in store.current().collect()]
+
+    arrive("facts", "one", 1, 1, 1, 1, d("2022-03-05"), None, "created", ts(2022, 3, 6))
+    changed = arrive("facts", "one", 1, 1, 1, 1, d("2022-03-05"), d("2022-03-09"), "done", ts(2022, 3, 10))
+    assert changed == [(1, Decimal("100.00"), 1)]
+    added = arrive("more", "two", 2, 1, 1, 1, d("2022-03-07"), None, "created", ts(2022, 3, 11))
+    assert added == [(2, Decimal("200.00"), 1)]
