@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomstar.llm.grouping import stored
 from loomstar.llm.token_trees import encode, load_encoding
 
 SPAN = 1024  # lengths summed up together before the totals are added up
@@ -17,7 +18,8 @@ def length_histogram(documents: DataFrame, ranks_path: str) -> DataFrame:
     """``n_tokens`` and ``n_documents``: how many whole texts encode to each length.
 
     A NULL text counts as empty, with 0 tokens. Lengths are counted within each task
-    before the few distinct ones are shuffled.
+    before the few distinct ones are shuffled; the result is stored, so that reading it
+    again encodes nothing.
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -26,7 +28,7 @@ def length_histogram(documents: DataFrame, ranks_path: str) -> DataFrame:
             yield pd.DataFrame({"n_tokens": [len(encode(encoding, text or "")) for text in frame["text"]]})
 
     lengths = documents.select(F.col("text").cast("string").alias("text")).mapInPandas(run, "n_tokens long")
-    return lengths.groupBy("n_tokens").agg(F.count("*").alias("n_documents"))
+    return stored(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_documents")), "token_lengths")
 
 
 def context_totals(histogram: DataFrame) -> DataFrame:
