@@ -1,23 +1,23 @@
 """Incremental refresh of the monthly reports.
 
-A report is a versioned Parquet table plus an append-only load log. Each log row
-holds a high-water mark (the greatest load time the report has seen) and the
-folder of the report version it belongs to; the latest row names the current
-version. A refresh:
+A report is stored by month, beside an append-only load log. Each log row holds a
+high-water mark (the greatest load time the report has seen) and the folder of every
+month's rows; the latest row names the current report. A refresh:
 
-1. reads the current mark ``M`` and report version;
+1. reads the current mark ``M`` and report;
 2. finds the detail rows changed since ``M``: the fact, or any of the customer,
    craftsman and product rows it uses, has ``load_dttm > M``. Each table is
    filtered on its own load time (pushed into the Parquet scan) and only the
    small sets of changed dimension ids are joined to the fact, instead of
    filtering the full four-way join on an OR that no scan could use;
 3. recomputes every affected (entity, month) group from its full history;
-4. upserts those groups into the report: existing groups keep their id, new
-   ones are numbered above the greatest id, untouched rows pass through;
-5. writes the new version to a new folder, checks it (no NULL id, key or
-   measure; no repeated key), and only then appends the log row. A failure at
-   any point before that append leaves the previous version and mark current,
-   so simply running the refresh again gives the same result.
+4. upserts those groups into their months: existing groups keep their id, new
+   ones are numbered above the greatest id. Other months keep their files;
+5. writes the changed months to a new folder, checks them (no NULL id, key or
+   count, no NULL amount where an order has a price, no repeated key), and only
+   then appends the log row. A failure at any point before that append leaves the
+   previous report and mark current, so simply running the refresh again gives
+   the same result. A first refresh takes every group, without a search for changes.
 
 The median and the winners are not additive, hence step 3 recomputes groups
 rather than adding deltas. That is exact because the entity and the creation
@@ -27,6 +27,7 @@ its group.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -40,7 +41,7 @@ from loomstar.operators.keys import assign_ids, max_id
 from loomstar.plans.reports import CUSTOMER, MARKETPLACE, ReportSpec, report_from_detail
 from loomstar.schemas import LOAD_LOG, MARKETPLACE_REPORT, with_id
 from loomstar.session import new_folder
-from loomstar.sources.monthly_table import MonthlyTable
+from loomstar.sources.monthly_table import MonthlyTable, read_months, write_months
 from loomstar.sources.readers import Star, table_exists, table_path
 
 FLOOR = datetime(1900, 1, 1, tzinfo=timezone.utc)
@@ -154,12 +155,11 @@ def next_mark(star: Star, mark: datetime) -> DataFrame:
 class ReportState:
     mark: datetime
     report: DataFrame
-    path: str | None
-    log_id: int
+    months: dict[str, str]
 
 
 class ReportStore:
-    """A report's versions and its append-only load log under one folder."""
+    """A report's rows by month and its append-only load log under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str, spec: ReportSpec = CUSTOMER):
         self.spark = spark
@@ -180,7 +180,7 @@ class ReportStore:
         """
         store = cls(spark, folder or new_folder(spark, f"{spec.name}_report"), spec)
         if table_exists(spark, store.log_path):
-            store.append_log(FLOOR, None, RESET)
+            store.append_log(FLOOR, {}, RESET)
         else:
             spark.createDataFrame([], LOAD_LOG).write.mode("errorifexists").parquet(store.log_path)
         return store
@@ -189,9 +189,7 @@ class ReportStore:
     def seed(cls, spark: SparkSession, report: DataFrame, mark: datetime, spec: ReportSpec = CUSTOMER, folder: str | None = None) -> "ReportStore":
         """A store whose first version is ``report`` (with ids) and whose log holds ``mark``."""
         store = cls.reset(spark, spec, folder)
-        path = store._new_version_path()
-        report.select(*store.schema.fieldNames()).write.mode("errorifexists").parquet(path)
-        store.append_log(mark, path)
+        store.append_log(mark, store.write(report))
         return store
 
     def _all_rows(self) -> DataFrame:
@@ -203,36 +201,35 @@ class ReportStore:
         return rows.where(F.col("id") > max_id(rows.where(F.col("batch") == RESET), "id"))
 
     def state(self) -> ReportState:
-        """The current mark and report version: those of the log row with the greatest id."""
+        """The current mark and report: those of the log row with the greatest id."""
         last = (
             self.log()
             .orderBy(F.desc("id"))
             .limit(1)
-            .select("id", F.unix_micros("load_dttm").alias("mark_us"), "report_path")
+            .select(F.unix_micros("load_dttm").alias("mark_us"), "months")
             .collect()
         )
-        if not last:
-            empty = self.spark.createDataFrame([], self.schema)
-            return ReportState(FLOOR, empty, None, 0)
-        row = last[0]
-        path = row["report_path"]
-        report = self.spark.read.schema(self.schema).parquet(path) if path else self.spark.createDataFrame([], self.schema)
-        return ReportState(_utc(row["mark_us"]), report, path, row["id"])
+        mark, months = (_utc(last[0]["mark_us"]), dict(last[0]["months"])) if last else (FLOOR, {})
+        return ReportState(mark, self.read(months), months)
 
     def current(self) -> DataFrame:
         return self.state().report
 
-    def _new_version_path(self) -> str:
-        return f"{self.folder}/versions/{new_folder(self.spark, 'v').rsplit('/', 1)[-1]}"
+    def read(self, months: dict[str, str]) -> DataFrame:
+        return read_months(self.spark, self.schema, "report_period", months)
 
-    def append_log(self, mark: datetime, report_path: str | None, batch: str | None = None) -> None:
+    def write(self, rows: DataFrame) -> dict[str, str]:
+        """Write ``rows`` to a new folder; they become current with the log row that names it."""
+        return write_months(rows, self.schema, "report_period", f"{self.folder}/versions/{uuid.uuid4().hex}")
+
+    def append_log(self, mark: datetime, months: dict[str, str], batch: str | None = None) -> None:
         """Append one log row (id one above the last); the commit point of a refresh.
 
         ``batch`` names the stream micro-batch the refresh belongs to, if any,
         so a replayed micro-batch can tell it was already applied.
         """
         next_id = max_id(self._all_rows(), "id") + 1
-        row = self.spark.createDataFrame([(next_id, mark, report_path, batch)], LOAD_LOG)
+        row = self.spark.createDataFrame([(next_id, mark, months, batch)], LOAD_LOG)
         row.coalesce(1).write.mode("append").parquet(self.log_path)
 
 
@@ -241,11 +238,11 @@ class ReportStore:
 
 @dataclass(frozen=True)
 class PendingRefresh:
-    """A written, checked report version whose log row is not yet appended."""
+    """Written and checked months whose log row is not yet appended."""
 
     store: ReportStore
     mark: datetime
-    path: str | None
+    months: dict[str, str]
     inserted: int
     updated: int
 
@@ -264,10 +261,8 @@ class RefreshResult:
         )
 
 
-REQUIRED_MEASURES = [
-    "platform_money",
+REQUIRED_COUNTS = [
     "count_order",
-    "avg_price_order",
     "count_order_created",
     "count_order_in_progress",
     "count_order_delivery",
@@ -290,7 +285,7 @@ def upsert_groups(prior: DataFrame, fresh: DataFrame, keys: list[str], columns:
 
 
 def prepare_refresh(star: Star, store: ReportStore) -> PendingRefresh:
-    """Steps 1-5 of a refresh short of the log append: write and check the new report version.
+    """Steps 1-5 of a refresh short of the log append: write and check the changed months.
 
     The changed detail rows are found in one pass over the fact and written
     (only their group keys and load times, a small table); the new mark and the
@@ -299,6 +294,9 @@ def prepare_refresh(star: Star, store: ReportStore) -> PendingRefresh:
     """
     spark, keys = store.spark, store.spec.keys
     state = store.state()
+    if not state.months:
+        latest = order_detail(star).agg(F.unix_micros(F.max(F.greatest(*[F.col(c) for c in LOAD_TIMES])))).first()[0]
+        return recompute_groups(star, store, None, state.mark if latest is None else _utc(latest), state)
     changes_path = table_path(new_folder(spark, "changes"), "changed_rows")
     changed_detail(star, state.mark).select(*keys, F.greatest(*[F.col(c) for c in LOAD_TIMES]).alias("_latest")).write.mode(
         "errorifexists"
@@ -306,38 +304,52 @@ def prepare_refresh(star: Star, store: ReportStore) -> PendingRefresh:
     changes = spark.read.parquet(changes_path)
     latest = changes.agg(F.unix_micros(F.max("_latest"))).first()[0]
     if latest is None:
-        return PendingRefresh(store, state.mark, state.path, 0, 0)
+        return PendingRefresh(store, state.mark, state.months, 0, 0)
     return recompute_groups(star, store, changes.select(*keys), _utc(latest), state)
 
 
-def recompute_groups(star: Star, store: ReportStore, groups: DataFrame, mark: datetime, state: ReportState | None = None) -> PendingRefresh:
-    """Recompute the given groups from their full history and write the upserted report version.
+def refuse_missing_amounts(star: Star, fresh: DataFrame, spec: ReportSpec) -> None:
+    """Stop if a group without a spend, fee or mean has an order with a price."""
+    amounts = [spec.money_name, "platform_money", "avg_price_order"]
+    without = fresh.where(F.greatest(*[F.col(c).isNull() for c in amounts])).select(*spec.keys)
+    if without.isEmpty():
+        return
+    if not affected_detail(star, without, spec.keys).where(F.col("product_price").isNotNull()).isEmpty():
+        raise checks.CheckFailed(f"NULL in {amounts} of a group whose orders have a price")
+
+
+def recompute_groups(
+    star: Star, store: ReportStore, groups: DataFrame | None, mark: datetime, state: ReportState | None = None
+) -> PendingRefresh:
+    """Recompute the given groups (None: all) from their full history and write their months anew.
 
-    ``groups`` is written once to the shared folder because the recomputation,
-    the insert/update counts and the upsert all read it.
+    ``groups`` is written once to the shared folder because the recomputation
+    reads it more than once.
     """
     spark, spec = store.spark, store.spec
     keys = spec.keys
     state = state or store.state()
     run = new_folder(spark, "refresh")
-    groups_path = table_path(run, "changed_groups")
-    groups.select(*keys).distinct().write.mode("errorifexists").parquet(groups_path)
-    groups = spark.read.parquet(groups_path)
+    detail = order_detail(star)
+    if groups is not None:
+        groups_path = table_path(run, "changed_groups")
+        groups.select(*keys).distinct().write.mode("errorifexists").parquet(groups_path)
+        detail = affected_detail(star, spark.read.parquet(groups_path), keys)
     fresh_path = table_path(run, "recomputed_groups")
-    report_from_detail(affected_detail(star, groups, keys), star, spec).write.mode("errorifexists").parquet(fresh_path)
+    report_from_detail(detail, star, spec).write.mode("errorifexists").parquet(fresh_path)
     fresh = spark.read.schema(spec.schema).parquet(fresh_path)
+    refuse_missing_amounts(star, fresh, spec)
     start = max_id(state.report, "id")
-    merged = upsert_groups(state.report, fresh, keys, store.schema.fieldNames(), start)
-    path = store._new_version_path()
-    merged.write.mode("errorifexists").parquet(path)
-    written = spark.read.schema(store.schema).parquet(path)
-    inserted = checks.validate_report(written, keys, ["id", *keys, spec.money_name, *REQUIRED_MEASURES], new_ids_above=start)
-    return PendingRefresh(store, mark, path, inserted, fresh.count() - inserted)
+    touched = [row[0] for row in fresh.select("report_period").distinct().collect()]  # one string per calendar month
+    prior = state.report.where(F.col("report_period").isin(touched))
+    written = store.write(upsert_groups(prior, fresh, keys, store.schema.fieldNames(), start))
+    inserted = checks.validate_report(store.read(written), keys, ["id", *keys, *REQUIRED_COUNTS], new_ids_above=start)
+    return PendingRefresh(store, mark, {**state.months, **written}, inserted, fresh.count() - inserted)
 
 
 def commit_refresh(pending: PendingRefresh, batch: str | None = None) -> RefreshResult:
-    """Append the log row that makes the new version current."""
-    pending.store.append_log(pending.mark, pending.path, batch)
+    """Append the log row that makes the new months current."""
+    pending.store.append_log(pending.mark, pending.months, batch)
     return RefreshResult(pending.store.current(), pending.mark, pending.inserted, pending.updated)
 
 

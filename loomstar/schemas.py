@@ -96,10 +96,10 @@ STAR_SCHEMAS: dict[str, T.StructType] = {
 
 def _measure_fields(money_name: str, money_type: T.DataType, count_type: T.DataType) -> list[T.StructField]:
     return [
-        T.StructField(money_name, money_type, False, {"comment": "Sum of the price of the group's orders, any status"}),
-        T.StructField("platform_money", T.LongType(), False, {"comment": "10% of the spend, rounded half away from zero"}),
+        T.StructField(money_name, money_type, True, {"comment": "Sum of the price of the group's orders, any status; NULL when none has a price"}),
+        T.StructField("platform_money", T.LongType(), True, {"comment": "10% of the spend, rounded half away from zero"}),
         T.StructField("count_order", count_type, False, {"comment": "Number of orders"}),
-        T.StructField("avg_price_order", T.DecimalType(10, 2), False, {"comment": "Mean order price, rounded half up to cents"}),
+        T.StructField("avg_price_order", T.DecimalType(10, 2), True, {"comment": "Mean order price, rounded half up to cents"}),
         T.StructField(
             "median_time_order_completed",
             T.DecimalType(10, 1),
@@ -164,7 +164,7 @@ LOAD_LOG = T.StructType(
     [
         T.StructField("id", T.LongType(), False),
         T.StructField("load_dttm", T.TimestampType(), False),
-        T.StructField("report_path", T.StringType(), True),
+        T.StructField("months", T.MapType(T.StringType(), T.StringType()), False),  # where each month's rows are
         T.StructField("batch", T.StringType(), True),
     ]
 )

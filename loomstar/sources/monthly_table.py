@@ -27,6 +27,28 @@ MONTHS_LOG = T.StructType(
 )
 
 
+def read_months(spark: SparkSession, schema: T.StructType, month: str, months: dict[str, str]) -> DataFrame:
+    """The rows of every month from the folder that ``months`` names for it; a filter on ``month`` prunes files."""
+    folders: dict[str, list[str]] = {}
+    for value, folder in months.items():
+        folders.setdefault(folder, []).append(value)
+    parts = [
+        spark.read.schema(schema).parquet(folder).where(F.col(month).isin(values)) for folder, values in sorted(folders.items())
+    ]
+    return reduce(DataFrame.unionByName, parts).select(*schema.fieldNames()) if parts else spark.createDataFrame([], schema)
+
+
+def write_months(rows: DataFrame, schema: T.StructType, month: str, folder: str) -> dict[str, str]:
+    """Write ``rows`` by month to the new ``folder``; returns the months written, each with that folder.
+
+    Rows are gathered by month before they are written, large months still being split.
+    """
+    ordered = rows.select(*schema.fieldNames()).hint("rebalance", month)
+    ordered.write.mode("errorifexists").partitionBy(month).parquet(folder)
+    written = rows.sparkSession.read.schema(schema).parquet(folder).select(month).distinct().collect()
+    return {value: folder for value in sorted(row[0] for row in written)}  # one short string per calendar month
+
+
 @dataclass(frozen=True)
 class MonthlyTable:
     """A table under ``path`` with the columns of ``schema``, stored by the month in ``month``."""
@@ -64,28 +86,15 @@ class MonthlyTable:
 
     def read(self) -> DataFrame:
         """The current contents; a filter on the month column reaches only that month's files."""
-        folders: dict[str, list[str]] = {}
-        for month, folder in self._last()[1].items():
-            folders.setdefault(folder, []).append(month)
-        parts = [
-            self.spark.read.schema(self.schema).parquet(folder).where(F.col(self.month).isin(months))
-            for folder, months in sorted(folders.items())
-        ]
-        return reduce(DataFrame.unionByName, parts).select(*self.schema.fieldNames()) if parts else self.spark.createDataFrame([], self.schema)
+        return read_months(self.spark, self.schema, self.month, self.folders())
 
     def replace(self, rows: DataFrame, mark: datetime | None = None) -> list[str]:
-        """Make ``rows`` the whole contents of the months that occur in them, and return these months.
-
-        Rows are gathered by month before they are written, large months still being split.
-        """
+        """Make ``rows`` the whole contents of the months that occur in them, and return these months."""
         version, months, _ = self._last()
         folder = f"{self.path.rstrip('/')}/versions/{uuid.uuid4().hex}"
-        ordered = rows.select(*self.schema.fieldNames()).hint("rebalance", self.month)
-        ordered.write.mode("errorifexists").partitionBy(self.month).parquet(folder)
-        written = self.spark.read.schema(self.schema).parquet(folder).select(self.month).distinct().collect()
-        replaced = sorted(row[0] for row in written)  # one short string per calendar month
-        self._commit(version + 1, {**months, **{month: folder for month in replaced}}, mark)
-        return replaced
+        replaced = write_months(rows, self.schema, self.month, folder)
+        self._commit(version + 1, {**months, **replaced}, mark)
+        return list(replaced)
 
     def _commit(self, version: int, months: dict[str, str], mark: datetime | None) -> None:
         row = self.spark.createDataFrame([(version, months, mark)], MONTHS_LOG)

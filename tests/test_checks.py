@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loomstar.operators import checks
@@ -23,16 +24,24 @@ def test_schema_report_flags_missing_and_mistyped_columns(spark):
     assert sum(1 for v in rows.values() if v != (True, True)) == 2
 
 
-def test_refresh_refuses_a_report_with_a_null_measure(spark):
+def test_a_group_without_any_price_is_written_but_a_lost_amount_is_refused(spark, monkeypatch):
     t = ts(2024, 1, 1)
     s = star(
         spark,
         [(1, "Anna Test", "Street 1", date(1990, 1, 1), "anna@example.test", t)],
         [(1, "Carl Maker", "Lane 1", date(1970, 1, 1), "carl@example.test", t)],
-        [(1, "Bowl", "clay bowl", "ceramics", None, t)],  # a product without a price
-        [(1, 1, 1, 1, d("2024-01-05"), None, "created", t)],
+        [(1, "Bowl", "clay bowl", "ceramics", None, t), (2, "Cup", "clay cup", "ceramics", Decimal("5.00"), t)],
+        [(1, 1, 1, 1, d("2024-01-05"), None, "created", t), (2, 2, 1, 1, d("2024-02-05"), None, "created", t)],
     )
     store = incremental.ReportStore.reset(spark, reports.CUSTOMER)
+    rows = {r.report_period: (r.customer_money, r.platform_money, r.avg_price_order) for r in incremental.refresh_report(s, store).report.collect()}
+    assert rows == {"2024-01": (None, None, None), "2024-02": (Decimal("5.00"), 1, Decimal("5.00"))}
+
+    def lossy(detail, star, spec):
+        return reports.report_from_detail(detail, star, spec).withColumn("platform_money", F.lit(None).cast("bigint"))
+
+    monkeypatch.setattr(incremental, "report_from_detail", lossy)
+    store = incremental.ReportStore.reset(spark, reports.CUSTOMER)
     with pytest.raises(checks.CheckFailed):
         incremental.refresh_report(s, store)
     assert store.log().count() == 0, "nothing was committed"
@@ -52,8 +61,6 @@ def test_null_counts_include_zero_counts(spark):
 def test_reading_sources_stops_on_a_missing_or_mistyped_column(spark):
     import tempfile
 
-    from pyspark.sql import functions as F
-
     from loomstar.sources.readers import read_sources, table_path
 
     folder = tempfile.mkdtemp(prefix="sources-")

@@ -129,3 +129,13 @@ def test_a_refresh_that_stops_before_its_log_row_leaves_the_old_report_current(s
     rerun = incremental.refresh_report(star(spark, CUSTOMERS, CRAFTSMEN, PRODUCTS, BATCH2), store)
     assert {k: v[1] for k, v in _rows(rerun.report).items()} == EXPECTED_2
     assert store.log().count() == 2
+
+
+def test_a_refresh_leaves_the_files_of_other_months_alone(spark):
+    store = incremental.ReportStore.reset(spark, reports.CUSTOMER)
+    incremental.refresh_report(star(spark, CUSTOMERS, CRAFTSMEN, PRODUCTS, BATCH1), store)
+    before = store.state().months
+    changed = [*BATCH1[:3], (4, 2, 2, 1, d("2022-02-01"), d("2022-02-05"), "done", T2), *BATCH1[4:]]
+    incremental.refresh_report(star(spark, CUSTOMERS, CRAFTSMEN, PRODUCTS, changed), store)
+    after = store.state().months
+    assert after["2022-01"] == before["2022-01"] and after["2022-02"] != before["2022-02"]

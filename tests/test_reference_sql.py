@@ -3,7 +3,6 @@
 import pytest
 
 from loomstar import jobs
-from loomstar.operators.checks import CheckFailed
 from loomstar.reference_sql import statements
 from loomstar.schemas import SOURCE_SCHEMAS, STAR_SCHEMAS
 from tests.conftest import assert_same_rows, duck_rows
@@ -20,18 +19,10 @@ def test_job_matches_reference_sql(spark, sf01, name):
     assert_same_rows(df, expected)
 
 
-# Jobs that write a checked report: a product without a price makes a measure NULL, which they refuse.
-REFUSE_NULL_MEASURES = {"initial_report_load", "initial_craftsman_report_load"}
-
-
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
     """The same comparison over the small tables with NULLs, repeated rows and repeated keys."""
     odd = f"{data_root}/odd"
-    if name in REFUSE_NULL_MEASURES:
-        with pytest.raises(CheckFailed):
-            getattr(jobs, name)(spark, odd)
-        return
     df = getattr(jobs, name)(spark, odd)
     assert_same_rows(df, duck_rows(odd, statements()[name], TABLES))
 
