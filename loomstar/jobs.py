@@ -17,11 +17,12 @@ from loomstar.operators import aggregates as agg
 from loomstar.operators import checks
 from loomstar.operators.detail import DETAIL_COLUMNS, order_detail
 from loomstar.operators.keys import assign_ids, max_id
-from loomstar.plans import incremental, reports, warehouse
+from loomstar.plans import duplicate_customers, incremental, recommendations, reports, source_comparison, warehouse
 from loomstar.schemas import CUSTOMER_REPORT, SOURCE_SCHEMAS
 from loomstar.session import new_folder
-from loomstar.sources import consolidate
+from loomstar.sources import consolidate, profile
 from loomstar.sources.readers import read_sources, read_star, table_path
+from loomstar.streaming.pulled_orders import PulledOrdersToReport
 
 CUSTOMER_MONTH = ["customer_id", "report_period"]
 
@@ -440,3 +441,44 @@ def initial_craftsman_report_load(spark: SparkSession, folder: str) -> DataFrame
 def customer_report_as_written(spark: SparkSession, folder: str) -> DataFrame:
     """One summary row per customer: its best (craftsman, month) row and its top category."""
     return reports.customer_report_as_written(read_star(spark, folder))
+
+
+# --- data quality and use of the warehouse -------------------------------------------------
+
+
+def profile_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps, distinct values, stray spaces and range of every source column."""
+    return profile.profile_sources(read_sources(spark, folder))
+
+
+def double_counted_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Source orders that a load counts more than once, because their copies differ in a business key."""
+    return source_comparison.double_counted_orders(consolidate.loadable_records(union_sources(spark, folder)))
+
+
+def source_warehouse_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source and month, the orders that the warehouse lacks, holds with old values or holds as they are."""
+    return source_comparison.source_warehouse_reconciliation(read_sources(spark, folder), read_star(spark, folder))
+
+
+def merge_duplicate_customers(spark: SparkSession, folder: str, run_ts: datetime | None = None) -> DataFrame:
+    """Load the sources, then merge customers spelled differently; every remaining customer with its totals."""
+    star = read_star(spark, folder)
+    loaded = warehouse.load_warehouse(spark, read_sources(spark, folder), star, _run_ts(run_ts)).star
+    merge = duplicate_customers.merge_duplicate_customers(spark, loaded, max_id(star.d_customer, "customer_id"))
+    return duplicate_customers.merged_customer_totals(merge)
+
+
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten products per customer from their favourite category that they have not ordered."""
+    return recommendations.recommend_products(read_star(spark, folder))
+
+
+def stream_sources_to_report(spark: SparkSession, folder: str) -> DataFrame:
+    """From nightly pulls of orders, read as a stream, through the star to the monthly customer report."""
+    star = read_star(spark, folder)
+    store = incremental.initial_report_store(star)
+    path = PulledOrdersToReport(spark, new_folder(spark, "pulled_orders"), star, store=store)
+    pulls = table_path(folder, "craft_market_wide_pulls") + "*"  # a stream takes a single file only by a pattern
+    path.start(pulls, new_folder(spark, "stream_checkpoint")).awaitTermination()
+    return store.current()

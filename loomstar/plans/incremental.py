@@ -363,6 +363,13 @@ def initial_report_load(spark: SparkSession, star: Star, spec: ReportSpec = CUST
     return refresh_report(star, ReportStore.reset(spark, spec, folder))
 
 
+def initial_report_store(star: Star, spec: ReportSpec = CUSTOMER) -> ReportStore:
+    """A new store that holds the first full report over ``star``."""
+    store = ReportStore.reset(star.f_order.sparkSession, spec)
+    refresh_report(star, store)
+    return store
+
+
 def report_as_of(star: Star, mark: datetime, spec: ReportSpec = CUSTOMER) -> DataFrame:
     """The report a full build at ``mark`` would have produced: facts loaded at or before it, ids 1..n by key."""
     facts = star.f_order.where(F.col("load_dttm") <= _mark(mark))
