@@ -7,6 +7,7 @@ is collected: the caller writes, shows or counts the result.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,15 @@ from loomstar.operators.detail import DETAIL_COLUMNS, order_detail
 from loomstar.operators.keys import assign_ids, max_id
 from loomstar.plans import duplicate_customers, incremental, recommendations, reports, source_comparison, warehouse
 from loomstar.schemas import CUSTOMER_REPORT, SOURCE_SCHEMAS
-from loomstar.session import new_folder
+from loomstar.session import new_folder, stored
 from loomstar.sources import consolidate, profile
 from loomstar.sources.readers import read_sources, read_star, table_path
 from loomstar.streaming.pulled_orders import PulledOrdersToReport
 
 CUSTOMER_MONTH = ["customer_id", "report_period"]
 
+log = logging.getLogger(__name__)
+
 
 # --- the order detail and its per-order columns -------------------------------------------
 
@@ -277,8 +280,8 @@ def source_orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_null_business_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Consolidated records that cannot be loaded because a business key is NULL."""
-    return consolidate.quarantine_null_business_keys(union_sources(spark, folder))
+    """Consolidated records that cannot be loaded because a business key is NULL, written to a table of their own."""
+    return stored(consolidate.quarantine_null_business_keys(union_sources(spark, folder)), "quarantine")
 
 
 def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,10 +330,10 @@ def _run_ts(run_ts: datetime | None) -> datetime:
 
 
 def _merged_dimension(spark: SparkSession, folder: str, name: str, run_ts: datetime | None) -> DataFrame:
-    table, spec = warehouse.DIMENSIONS[name]
-    batch = consolidate.loadable_records(warehouse.stage_records(spark, read_sources(spark, folder), new_folder(spark, "staged")))
-    merged = warehouse.merge_dimension(getattr(read_star(spark, folder), table), batch, spec, _run_ts(run_ts))
-    return merged.select(*warehouse.star_columns(table))
+    sources, star = read_sources(spark, folder), read_star(spark, folder)
+    merge = warehouse.load_dimension(sources, star, name, _run_ts(run_ts), new_folder(spark, "dimension"))
+    log.info("%d %s keys carry conflicting values", merge.conflicting_keys, name)
+    return merge.dimension
 
 
 def merge_customer(spark: SparkSession, folder: str, run_ts: datetime | None = None) -> DataFrame:

@@ -71,10 +71,12 @@ def upsert(
 
     Target rows take a left join to the batch; the match flag, never
     ``coalesce``, chooses the values, so a NULL from the batch can overwrite a
-    value. Batch keys missing from the target (a left anti join that reads only
+    value. A small batch is thus broadcast, and the target is not shuffled; a full
+    outer join would always shuffle all of it. Batch keys missing from the target (a left anti join that reads only
     the target's keys) become new rows, numbered above the greatest existing id
     in ascending ``new_id_order`` (the keys by default); pass ``id_start`` when
     ``target`` is only part of the table, so new ids still go above all of it.
+    Both joins read the batch, so pass one that is already written.
     """
     keys, values = list(spec.keys), list(spec.values)
     b = batch.select(*keys, *[F.col(v).alias(f"_new_{v}") for v in values]).withColumn("_in_batch", F.lit(True))

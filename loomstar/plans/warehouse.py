@@ -30,7 +30,7 @@ from loomstar.functions import format_period
 from loomstar.operators.keys import max_id
 from loomstar.operators.merge import MergeSpec, conflicting_keys, one_row_per_key, upsert
 from loomstar.schemas import F_ORDER_BY_MONTH, ORDER_RECORD, STAR_SCHEMAS
-from loomstar.session import new_folder
+from loomstar.session import new_folder, stored
 from loomstar.sources.consolidate import (
     CRAFTSMAN_KEY,
     CUSTOMER_KEY,
@@ -88,10 +88,41 @@ class LoadResult:
 
 def merge_dimension(target: DataFrame, batch: DataFrame, spec: MergeSpec, run_ts: datetime) -> DataFrame:
     """Upsert one dimension from loadable records (one row per business key, greatest values)."""
-    members = one_row_per_key(batch, spec.keys, spec.values)
+    members = stored(one_row_per_key(batch, spec.keys, spec.values), "dimension_batch")
     return upsert(target, members, spec, run_ts)
 
 
+def write_dimension(target: DataFrame, batch: DataFrame, name: str, run_ts: datetime, folder: str) -> DataFrame:
+    """Upsert the dimension ``name`` ("customer", ...) and write its new version under ``folder``."""
+    table, spec = DIMENSIONS[name]
+    path = table_path(folder, table)
+    merged = merge_dimension(target, batch, spec, run_ts)
+    merged.select(*star_columns(table)).write.mode("errorifexists").parquet(path)
+    return batch.sparkSession.read.schema(STAR_SCHEMAS[table]).parquet(path)
+
+
+@dataclass(frozen=True)
+class DimensionMerge:
+    """One dimension's new version, and how many keys of the batch carried conflicting values."""
+
+    dimension: DataFrame
+    conflicting_keys: int
+
+
+def load_dimension(sources: Sources, star: Star, name: str, run_ts: datetime, folder: str) -> DimensionMerge:
+    """Load a single dimension from the sources.
+
+    The staged records, the dimension and its ``<name>_key_conflicts`` are written under ``folder``.
+    """
+    table, spec = DIMENSIONS[name]
+    target = getattr(star, table)
+    spark = target.sparkSession
+    batch = loadable_records(stage_records(spark, sources, folder))
+    path = table_path(folder, f"{name}_key_conflicts")
+    conflicting_keys(batch, spec.keys, spec.values).write.mode("errorifexists").parquet(path)
+    return DimensionMerge(write_dimension(target, batch, name, run_ts, folder), spark.read.parquet(path).count())
+
+
 def lookup_surrogate_keys(records: DataFrame, d_customer: DataFrame, d_craftsman: DataFrame, d_product: DataFrame) -> DataFrame:
     """Replace each record's business keys with warehouse ids (exact match; NULL matches nothing).
 
@@ -117,7 +148,7 @@ def lookup_surrogate_keys(records: DataFrame, d_customer: DataFrame, d_craftsman
 
 def merge_order_fact(target: DataFrame, staged_fact: DataFrame, run_ts: datetime) -> DataFrame:
     """Upsert the order fact: one row per fact key, greatest status then completion date."""
-    batch = one_row_per_key(staged_fact, FACT_KEY, FACT_MERGE.values)
+    batch = stored(one_row_per_key(staged_fact, FACT_KEY, FACT_MERGE.values), "fact_batch")
     return upsert(target, batch, FACT_MERGE, run_ts)
 
 
@@ -156,16 +187,14 @@ def touched_months(target: DataFrame, batch: DataFrame) -> list[str]:
     return sorted(r["m"] for r in months)
 
 
-def apply_fact_in_place(table: MonthlyTable, prior: DataFrame, staged_fact: DataFrame, run_ts: datetime, folder: str) -> list[str]:
+def apply_fact_in_place(table: MonthlyTable, prior: DataFrame, staged_fact: DataFrame, run_ts: datetime) -> list[str]:
     """Merge staged facts into a live fact, writing only the months that change.
 
     ``prior`` is the fact that the table takes over on its first commit. Later loads
     find the months to rewrite first and read only those. The new contents become
     current all at once, so a load that stops midway changes nothing and is run again.
     """
-    batch_path = table_path(folder, "fact_batch")
-    one_row_per_key(staged_fact, FACT_KEY, FACT_MERGE.values).write.mode("errorifexists").parquet(batch_path)
-    batch = table.spark.read.parquet(batch_path)
+    batch = stored(one_row_per_key(staged_fact, FACT_KEY, FACT_MERGE.values), "fact_batch")
     if not table.exists():
         merged = upsert(prior.select(*star_columns("f_order")), batch, FACT_MERGE, run_ts)
         return table.replace(merged.withColumn(FACT_MONTH, format_period("order_created_date")))
@@ -213,16 +242,13 @@ def load_records(
     for name, (table, spec) in DIMENSIONS.items():
         target = getattr(star, table)
         batch = with_earlier_arrivals(records, f"new_{name}", target, list(spec.keys))
-        merged = merge_dimension(target, batch, spec, run_ts)
-        path = table_path(folder, table)
-        merged.select(*star_columns(table)).write.mode("errorifexists").parquet(path)
-        dims[table] = spark.read.schema(STAR_SCHEMAS[table]).parquet(path)
+        dims[table] = write_dimension(target, batch, name, run_ts, folder)
     staged_fact = lookup_surrogate_keys(records, dims["d_customer"], dims["d_craftsman"], dims["d_product"])
     if live_fact:
         table = live_fact_table(spark, live_fact)
         prior = table.read() if table.exists() else star.f_order
         staged_fact = with_earlier_arrivals(staged_fact, "new_order", prior, list(FACT_KEY))
-        apply_fact_in_place(table, prior, staged_fact, run_ts, folder)
+        apply_fact_in_place(table, prior, staged_fact, run_ts)
         return read_star(spark, folder, live_fact)
     staged_fact = with_earlier_arrivals(staged_fact, "new_order", star.f_order, list(FACT_KEY))
     path = table_path(folder, "f_order")
@@ -309,6 +335,7 @@ __all__ = [
     "business_view",
     "dimension_key_conflicts",
     "fact_key_conflicts",
+    "load_dimension",
     "load_records",
     "load_warehouse",
     "lookup_surrogate_keys",

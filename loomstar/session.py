@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for load times, ANSI arithmetic so a
 # decimal overflow raises instead of turning into NULL, and adaptive execution so
@@ -71,3 +71,13 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, never used path under the shared folder for one run's output."""
     return f"{shared_folder(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once: write it to a new folder under the shared one and read it back.
+
+    A lost executor does not lose it, and its measured size decides how it is joined.
+    """
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from loomstar.plans import warehouse
+from loomstar.session import new_folder
 from loomstar.sources import consolidate
 from loomstar.sources.monthly_table import MonthlyTable
+from loomstar.sources.readers import table_path
 from tests.helpers import d, sources, star, ts
 
 RUN1 = ts(2024, 7, 1, 3)
@@ -60,6 +62,14 @@ def test_one_person_across_sources_becomes_one_row_and_null_keys_are_quarantined
     assert len(set(ids)) == 3
 
 
+def test_a_single_dimension_is_written_and_its_conflicting_keys_are_counted(spark):
+    folder = new_folder(spark, "test_dimension")
+    merge = warehouse.load_dimension(base_sources(spark), empty_star(spark), "customer", RUN1, folder)
+    assert merge.conflicting_keys == 1  # Anna's two addresses
+    assert [r.customer_address for r in spark.read.parquet(table_path(folder, "d_customer")).collect()] == ["Street 2"]
+    assert merge.dimension.count() == 1
+
+
 def test_repeating_a_load_restamps_nothing(spark):
     first = warehouse.load_warehouse(spark, base_sources(spark), empty_star(spark), RUN1)
     second = warehouse.load_warehouse(spark, base_sources(spark), first.star, RUN2)
