@@ -149,7 +149,7 @@ def best_cuts(points: np.ndarray, penalties: np.ndarray, window: int = WINDOW) -
             queue.popleft()
         base, _, index = queue[0]
         back.append(index)
-        value = base + window - point + penalty + point
+        value = base + window + penalty
         while queue and queue[-1][0] >= value:
             queue.pop()
         queue.append((value, point, k))
@@ -204,7 +204,8 @@ class Packer:
         last = np.searchsorted(starts, scan.bounds[1:])  # pieces before each document's end
         tokens = np.concatenate([[0], np.cumsum(counts)])
         ids = np.insert(ids, tokens[last], np.uint32(END_OF_DOCUMENT))
-        before = scan.data[np.maximum(np.concatenate([starts[1:], [len(scan.data)]]) - 2, 0)]
+        following = np.append(starts, len(scan.data))[1:]
+        before = scan.data[np.maximum(following - 2, 0)]
         stop = np.isin(before, np.frombuffer(b".!?\n", np.uint8))  # the byte before the next piece's white space
         document_end = np.insert(np.zeros(len(counts), bool), last, True)
         points, penalties = cut_points(np.insert(counts, last, 1), np.insert(stop, last, False), document_end)
