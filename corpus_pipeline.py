@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstar.llm import quality_neighbours, toxicity
-from loomstar.llm.grouping import stored
+from loomstar.session import stored
 from loomstar.llm.labelled import labelled_sample, with_score
 from loomstar.llm.near_duplicates import Matching, near_duplicates
 from loomstar.llm.packing import packed_documents
@@ -42,9 +42,16 @@ def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near duplicates, the one with the smallest id."""
-    copies = near_duplicates(docs, Matching(words=5, percent=80)).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of every group of near duplicates, the one with the smallest id.
+
+    Rows that share an id belong to one document: they stay or go together, and of those
+    that repeat the same text one stays. Rows without an id stay.
+    """
+    found = near_duplicates(docs, Matching(words=5, percent=80)).where("doc_id is not null")
+    found = found.groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("n_rows"))
+    marked = stored(found.where("not kept or n_rows > 1"), "copies")
+    repeated = docs.join(marked.where("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(marked, "doc_id", "left_anti").unionByName(repeated).select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,17 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomstar.session import new_folder
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Compute ``df`` once: write it to the shared checkpoint folder and read it back.
-
-    A lost executor does not lose it, and its measured size decides how it is joined.
-    """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from loomstar.session import stored
 
 
 def in_tiles(rows: DataFrame, keys: Sequence[str], member: str, weight: str, limit: int) -> DataFrame:
