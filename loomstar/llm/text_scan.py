@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-BLOCK_BYTES = 2_000_000  # texts scanned together; one longer text forms its own block
+BLOCK_BYTES = 500_000  # texts scanned together; one longer text forms its own block
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
