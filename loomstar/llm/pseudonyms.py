@@ -18,11 +18,27 @@ _PAIRS = "__values_found"
 
 # Values to look for. No part can be matched in more than one way, so long texts cost no backtracking.
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
+COUNTRY = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
+# Most countries' numbers have one length, so a number that follows is not taken for a part of them.
+LENGTHS = {10: "1|7|30|44|52|57|58|63|90|91|92", 9: "27|31|33|34|40|41|48|56|61|351|380|420|971", 8: "45|47|65|852"}
+_FIXED = "|".join(rf"(?:{codes})(?:[ .()-]{{0,2}}+\d){{{size}}}(?!\d)" for size, codes in LENGTHS.items())
+# Elsewhere a later group that reads as a year, an expiry date or a social security number is not a part.
+_OTHER = (
+    r"\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,2}"
+    r"(?:[ .-]?(?!(?<=[ .-])(?:(?:19|20)\d\d(?![ .]?\d)|\d\d/|\d{3}-\d\d-\d{4}))\d{2,4}){0,2}(?!\d)"
+)
+PHONE = rf"\+(?:{_FIXED}|{_OTHER})"
 ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d])"
+# Groups of four can hold cards next to other numbers, so all of them are taken and the check digits decide.
+FOURS = (
+    r"(?<!\d)(?<!\d\.)\d{4}(?:[ -]\d{4}(?!\d|-\d\d-\d\d(?!\d))){3,}+"
+    r"(?:[ -]\d{3}(?!\d|-\d\d-\d{4}|[ -]\d{3}[ -]\d{4}))?+"
+)
+_GROUPINGS = [(4, 6, 5), (4, 6, 4), (4, 5, 6), (4, 4, 5), (4, 3, 3, 3), (6, 13), (8, 8)]
+_GROUPED = "|".join("[ -]".join(rf"\d{{{n}}}" for n in sizes) for sizes in _GROUPINGS)
+CARD = rf"{FOURS}|(?<!\d)(?<!\d\.)(?:\d{{13,19}}|{_GROUPED})(?!\d)"
 NUMBERS = r"(?=[+\d])(?:" + "|".join([PHONE, ADDRESS, DATE, SOCIAL, CARD]) + ")"
 ANY = f"{EMAIL}|{NUMBERS}"
 
@@ -106,7 +122,7 @@ def _email(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    country = F.regexp_extract(value, r"^\+(\d{1,3}(?=[ .(-])|\d)", 1)
+    country = F.regexp_extract(value, rf"^\+({COUNTRY}|\d)", 1)
     own = F.substring(_digits(value), F.length(country) + 1, F.length(value))
     return _with_digits(value, F.concat(country, permuted_text(own, key)))
 
@@ -162,6 +178,28 @@ def _card(value: Column, key: str) -> Column:
     return F.when(F.call_function("luhn_check", digits), _with_digits(value, _once(body, checked))).otherwise(value)
 
 
+def _cards(value: Column, key: str) -> Column:
+    """The card numbers among groups of four digits: the first four groups with a right check digit, and so on.
+
+    Numbers of 19 digits end in a group of three, which is otherwise a number of its own.
+    """
+    groups = F.regexp_extract_all(value, F.lit(r"\d+[ -]?"), F.lit(0))
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("held"))
+
+    def taken(state: Column, group: Column) -> Column:
+        every = F.concat(state["held"], group)
+        passed = F.when(F.length(_digits(every)) == 20, F.substring(every, 1, 5)).otherwise("")
+
+        def judged(held: Column) -> Column:
+            card = F.length(_digits(held)).isin(16, 19) & F.call_function("luhn_check", _digits(held))
+            done = F.concat(state["done"], passed, F.when(card, _card(held, key)).otherwise(""))
+            return F.struct(done.alias("done"), F.when(card, "").otherwise(held).alias("held"))
+
+        return _once(F.substring(every, F.length(passed) + 1, F.length(every)), judged)
+
+    return F.aggregate(groups, start, taken, lambda s: F.concat(s["done"], s["held"]))
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed a single time."""
     return F.transform(F.array(value), use)[0]
@@ -175,6 +213,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key))
         .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
         .when(value.rlike(f"^(?:{SOCIAL})$"), _social(value, key))
+        .when(value.rlike(f"^(?:{FOURS})$"), _cards(value, key))
         .otherwise(_card(value, key))
     )
 

@@ -117,6 +117,25 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert (got[3].text, got[4].text, got[5].text) == (None, "", rows[4][1])
 
 
+def test_numbers_beside_cards_and_phones_are_no_part_of_them(spark):
+    """The card and phone numbers are made up for the test."""
+    values = ["4111 1111 1111 1111", "4111111111111111", "3782 822463 10005", "6212 3456 7890 1234 569", "+1 212 555 0100", "+49 30 1234 5678"]
+    beside = ["{}", "{} 12/27", "{} 123", "{} 2027", "12/27 {}", "123 {}", "2027 {}", "1234 {} 5678", "{} 123-45-6789"]
+    rows = [(len(beside) * i + k, form.format(value)) for i, value in enumerate(values) for k, form in enumerate(beside)]
+    rows.append((1000, "4111 1111 1111 1111 5500 0000 0000 0004"))
+    got = dict(pseudonyms.pseudonymised(spark.createDataFrame(rows, "doc_id long, text string"), "key").select("doc_id", "text").collect())
+    for i, value in enumerate(values):
+        new = got[len(beside) * i]
+        assert new != value
+        for k, form in enumerate(beside[:-1]):
+            if value.startswith(("6212", "+49")) and k in (2, 7):
+                assert value not in got[len(beside) * i + k]  # a group may belong to either number
+            else:
+                assert got[len(beside) * i + k] == form.format(new)
+        assert got[len(beside) * i + len(beside) - 1].startswith(new) and "123-45-6789" not in got[len(beside) * i + len(beside) - 1]
+    assert got[1000][:19] == got[0] and "5500 0000" not in got[1000]
+
+
 def test_number_pairs_are_permuted(spark):
     pairs = spark.range(12 * 7).select(pseudonyms.permuted_number(F.floor(F.col("id") / 7), F.col("id") % 7, 12, 7, "k").alias("x"))
     assert {tuple(r.x) for r in pairs.collect()} == {(a, b) for a in range(12) for b in range(7)}
