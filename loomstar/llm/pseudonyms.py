@@ -29,7 +29,14 @@ _OTHER = (
 )
 PHONE = rf"\+(?:{_FIXED}|{_OTHER})"
 ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
-DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
+_MONTH = (
+    r"(?:Jan(?:uary)?|Feb(?:ruary)?|Mar(?:ch)?|Apr(?:il)?|May|June?|July?|Aug(?:ust)?|Sep(?:tember)?|Oct(?:ober)?"
+    r"|Nov(?:ember)?|Dec(?:ember)?)"
+)
+_NUMERIC = [rf"\d{{1,2}}{mark}\d{{1,2}}{mark}(?:\d{{4}}|\d\d)" for mark in ("/", r"\.", "-")]
+_YEAR_FIRST = [r"\d{4}/\d{1,2}/\d{1,2}", r"\d{4}\.\d{1,2}\.\d{1,2}"]
+_NAMED = [rf"\d{{1,2}}\.? {_MONTH} \d{{4}}", rf"(?<![A-Za-z]){_MONTH} \d{{1,2}},? \d{{4}}"]
+DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\d/-])(?<!\d\.)(?:" + "|".join(_YEAR_FIRST + _NUMERIC + _NAMED) + r")(?![\d/-]|\.\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 # Groups of four can hold cards next to other numbers, so all of them are taken and the check digits decide.
 FOURS = (
@@ -39,7 +46,13 @@ FOURS = (
 _GROUPINGS = [(4, 6, 5), (4, 6, 4), (4, 5, 6), (4, 4, 5), (4, 3, 3, 3), (6, 13), (8, 8)]
 _GROUPED = "|".join("[ -]".join(rf"\d{{{n}}}" for n in sizes) for sizes in _GROUPINGS)
 CARD = rf"{FOURS}|(?<!\d)(?<!\d\.)(?:\d{{13,19}}|{_GROUPED})(?!\d)"
-NUMBERS = r"(?=[+\d])(?:" + "|".join([PHONE, ADDRESS, DATE, SOCIAL, CARD]) + ")"
+# Numbers without a country: North American ones, and those that begin with the 0 for calls within a country.
+AMERICAN = r"(?<![\d-])(?<!\d\.)(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?![\d-]|\.\d)"
+TRUNK = (
+    r"(?<![\d-])(?<!\d\.)(?:0[1-9](?:[ .-]\d\d){4}|\(0[1-9]\d{0,3}\) ?\d{3,4}[ -]?\d{3,4}"
+    r"|0[1-9]\d{0,3}[ /-]\d{3,4}[ -]?\d{3,4})(?![\d-]|\.\d)"
+)
+NUMBERS = r"(?=[+(\dJFMASOND])(?:" + "|".join([PHONE, ADDRESS, DATE, SOCIAL, CARD, AMERICAN, TRUNK]) + ")"
 ANY = f"{EMAIL}|{NUMBERS}"
 
 _CLASSES = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
@@ -121,10 +134,20 @@ def _email(value: Column, key: str) -> Column:
     return F.concat(permuted_text(F.substring(value, F.lit(1), F.length(value) - F.length(ending)), key), ending)
 
 
+def _american(digits: Column, key: str) -> Column:
+    """Ten digits whose area and exchange begin with 2 to 9, as those of the pseudonym do."""
+    area, rest = F.substring(digits, 1, 3).cast("int"), F.substring(digits, 4, 7).cast("int")
+    moved = permuted_number(area - 200, rest - 2_000_000, 800, 8_000_000, key)
+    return _once(moved, lambda x: F.concat((x["a"] + 200).cast("string"), (x["b"] + 2_000_000).cast("string")))
+
+
 def _phone(value: Column, key: str) -> Column:
-    country = F.regexp_extract(value, rf"^\+({COUNTRY}|\d)", 1)
+    """Phone numbers keep their country, or the 0 or 1 before the area; with and without it they get one pseudonym."""
+    code = F.when(value.startswith("+"), F.regexp_extract(value, rf"^\+({COUNTRY}|\d)", 1))
+    country = F.coalesce(code, F.regexp_extract(_digits(value), r"^(0|1|)", 1))
     own = F.substring(_digits(value), F.length(country) + 1, F.length(value))
-    return _with_digits(value, F.concat(country, permuted_text(own, key)))
+    american = country.isin("", "1") & own.rlike(r"^[2-9]\d\d[2-9]\d{6}$")
+    return _with_digits(value, F.concat(country, F.when(american, _american(own, key)).otherwise(permuted_text(own, key))))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -139,12 +162,36 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Dates from 1800 to 2199: these four hundred years have 189 * 773 days."""
-    first = F.lit("1800-01-01").cast("date")
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), first)
-    moved = permuted_number(F.floor(day / 773), day % 773, 189, 773, key)
-    other = _once(moved, lambda x: F.date_format(F.date_add(first, (x["a"] * 773 + x["b"]).cast("int")), "yyyy-MM-dd"))
-    return F.when(day.between(0, 189 * 773 - 1), other).otherwise(value)
+    """Dates from 1800 to 2199, or of one century if the year has two digits, in the form they are written in.
+
+    Four hundred years have 189 * 773 days, and the century from 2000 on has 25 * 1461.
+    With strokes or hyphens the month comes first unless only the other order gives a date.
+    """
+    mark = F.regexp_extract(value, r"^\d+([/.-])\d", 1)
+    padded = value.rlike(r"^(?:\d{4}.)?\d\d[/.-]\d\d(?:[/.-]|$)")
+    day, month = F.when(padded, "dd").otherwise("d"), F.when(padded, "MM").otherwise("M")
+    year = F.when(value.rlike(r"\d{4}$"), "yyyy").otherwise("yy")
+    name = F.when(value.rlike("[A-Za-z]{4}"), "MMMM").otherwise("MMM")
+    day_first, month_first = F.concat(day, mark, month, mark, year), F.concat(month, mark, day, mark, year)
+    form = (
+        F.when(value.rlike(r"^\d{4}"), F.concat(F.lit("yyyy"), mark, month, mark, day))
+        .when(value.rlike("^[A-Z]"), F.concat(name, F.lit(" d"), F.when(value.contains(","), ",").otherwise(""), F.lit(" yyyy")))
+        .when(value.rlike("[A-Z]"), F.concat(F.lit("d"), F.when(value.contains("."), ".").otherwise(""), F.lit(" "), name, F.lit(" yyyy")))
+        .when((mark != ".") & F.call_function("try_to_date", value, month_first).isNotNull(), month_first)
+        .otherwise(day_first)
+    )
+
+    def moved(form: Column) -> Column:
+        def within(first: str, highs: int, lows: int) -> Column:
+            start = F.lit(first).cast("date")
+            at = F.datediff(F.call_function("try_to_date", value, form), start)
+            pair = permuted_number(F.floor(at / lows), at % lows, highs, lows, key)
+            new = _once(pair, lambda x: F.call_function("date_format", F.date_add(start, (x["a"] * lows + x["b"]).cast("int")), form))
+            return F.when(at.between(0, highs * lows - 1), new).otherwise(value)
+
+        return F.when(form.contains("yyyy"), within("1800-01-01", 189, 773)).otherwise(within("2000-01-01", 25, 1461))
+
+    return _once(form, moved)
 
 
 def _social(value: Column, key: str) -> Column:
@@ -209,7 +256,7 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that ANY matches; a value that is not valid stays as it is."""
     return (
         F.when(value.contains("@"), _email(value, key))
-        .when(value.startswith("+"), _phone(value, key))
+        .when(value.rlike(rf"^(?:\+.*|{AMERICAN}|{TRUNK})$"), _phone(value, key))
         .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key))
         .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
         .when(value.rlike(f"^(?:{SOCIAL})$"), _social(value, key))
@@ -221,8 +268,8 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymised(documents: DataFrame, key: str) -> DataFrame:
     """Replace the personal values in every whole ``text``; all other columns stay.
 
-    E-mail addresses, international phone numbers, IPv4 addresses, ISO dates, social
-    security numbers and card numbers get pseudonyms. Adds ``n_pseudonyms``, the number
+    E-mail addresses, phone numbers, IPv4 addresses, dates, social security numbers and
+    card numbers get pseudonyms. Adds ``n_pseudonyms``, the number
     of values that changed. NULL texts stay NULL with 0. Keep ``key`` secret: whoever
     has it can link values back.
     """

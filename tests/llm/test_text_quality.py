@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -136,6 +137,23 @@ def test_numbers_beside_cards_and_phones_are_no_part_of_them(spark):
     assert got[1000][:19] == got[0] and "5500 0000" not in got[1000]
 
 
+def test_phones_and_dates_are_found_in_their_usual_forms(spark):
+    """The phone numbers and dates are made up for the test."""
+    phones = ["(212) 555-0100", "212-555-0100", "212.555.0100", "1-212-555-0100", "+1 212 555 0100", "020 7946 0958", "01 23 45 67 89", "(030) 123 4567"]
+    forms = {"12/31/1980": "%m/%d/%Y", "31/12/1980": "%d/%m/%Y", "31.12.1980": "%d.%m.%Y", "31-12-1980": "%d-%m-%Y", "1980/12/31": "%Y/%m/%d"}
+    forms |= {"1/5/1980": "%m/%d/%Y", "31.12.80": "%d.%m.%y", "31 December 1980": "%d %B %Y", "Dec 31, 1980": "%b %d, %Y", "May 3, 1980": None}
+    invalid = ["31.13.1980", "99/99/1980", "112-155-0100", "1.2.3"]
+    values = phones + list(forms) + invalid
+    docs = spark.createDataFrame([(i, f"on {v}, and") for i, v in enumerate(values)], "doc_id long, text string")
+    rows = pseudonyms.pseudonymised(docs, "key").orderBy("doc_id").collect()
+    new = dict(zip(values, (r.text[3:-5] for r in rows)))
+    assert [v for v in values if new[v] == v] == invalid
+    assert all(re.sub(r"\d", "9", new[v]) == re.sub(r"\d", "9", v) for v in phones)
+    assert len({re.sub(r"\D", "", new[v])[-10:] for v in phones[:5]}) == 1
+    for v, form in forms.items():
+        assert form is None or datetime.strptime(new[v], form)
+
+
 def test_number_pairs_are_permuted(spark):
     pairs = spark.range(12 * 7).select(pseudonyms.permuted_number(F.floor(F.col("id") / 7), F.col("id") % 7, 12, 7, "k").alias("x"))
     assert {tuple(r.x) for r in pairs.collect()} == {(a, b) for a in range(12) for b in range(7)}
