@@ -188,3 +188,81 @@ def test_texts_without_anchor_words_reach_no_template():
     for terms in weighted:
         rest = sum(w * w for t, w in terms.items() if t not in found)
         assert rest < licences.LEAST_SIMILARITY**2
+
+
+GNU_TITLE = "                    GNU {}GENERAL PUBLIC LICENSE\n                       Version {}\n\n Copyright (C) Free Software Foundation, Inc.\n"
+GNU_HEADER = """/*
+ * This file is part of Example.
+ *
+ * Example is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {}General Public License as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version.
+ */
+int main() {{}}
+"""
+SECTION_13 = """
+  13. Use with the GNU Affero General Public License.
+
+  Notwithstanding any other provision of this License, you have
+permission to link or combine any covered work with a work licensed
+under version 3 of the GNU Affero General Public License into a single
+combined work, and to convey the resulting work.
+"""
+BSD = """Copyright (c) 2020, Example
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF
+THE POSSIBILITY OF SUCH DAMAGE.
+"""
+ENDORSE = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+MIT = """Copyright (c) 2020 Example
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+"""
+
+
+def test_the_wording_of_real_licence_files_is_known(spark):
+    texts = [
+        ("GPL-3.0", GNU_TITLE.format("", "3, 29 June 2007") + SECTION_13),
+        ("GPL-3.0", "### GNU GENERAL PUBLIC LICENSE\n\nVersion 3, 29 June 2007\n" + SECTION_13),
+        ("GPL-2.0", GNU_TITLE.format("", "2, June 1991")),
+        ("LGPL-3.0", GNU_TITLE.format("LESSER ", "3, 29 June 2007")),
+        ("AGPL-3.0", GNU_TITLE.format("AFFERO ", "3, 19 November 2007")),
+        ("GPL-3.0", GNU_HEADER.format("", 3)),
+        ("GPL-2.0", GNU_HEADER.format("", 2)),
+        ("LGPL-2.1", GNU_HEADER.format("Lesser ", "2.1")),
+        ("AGPL-3.0", GNU_HEADER.format("Affero ", 3)),
+        ("BSD-2-Clause", BSD.format("")),
+        ("BSD-3-Clause", BSD.format(ENDORSE)),
+        ("MIT", MIT),
+    ]
+    rows = [(2 * i + k, f"{i}/{name}", text) for i, (_, t) in enumerate(texts) for k, (name, text) in enumerate([("LICENSE", t), ("a/x.c", "code")])]
+    files = spark.createDataFrame(rows, "doc_id long, path string, text string")
+    found = {r.doc_id: r.licence for r in licences.file_licences(files).collect()}
+    assert [found[2 * i] for i in range(len(texts))] == [name for name, _ in texts]
+    assert [found[2 * i + 1] for i in range(len(texts))] == [name for name, _ in texts]
