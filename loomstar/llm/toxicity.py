@@ -20,7 +20,7 @@ from loomstar.llm.text_scan import Scan, blocks, sorted_distinct
 
 GRAMS = (3, 4, 5)
 BUCKETS = 1 << 18
-FEWEST = 10  # documents an n-gram must occur in to have a vector
+FEWEST = 2  # documents an n-gram must occur in to have a vector; DECAY restrains the rare ones
 WIDTH = 8  # dimensions of an n-gram's vector
 PASSAGE = 12  # words
 DECAY = 1e-5  # pulls unused vectors to zero

@@ -57,6 +57,13 @@ def test_a_misspelt_insult_is_still_toxic():
     assert clean < 0.5 < min(known, misspelt)
 
 
+def test_an_insult_of_three_labelled_texts_is_toxic():
+    rng = random.Random(9)
+    texts = [_prose(rng, ["fishbrain" if i in (1, 3, 5) else "dumbhead"] * (i % 2)) for i in range(400)]
+    clean, rare = toxicity.fit(texts, np.arange(400) % 2).scores([_prose(rng), _prose(rng, ["fishbrain"])])
+    assert clean < 0.5 < rare
+
+
 def test_held_out_ids_follow_their_checksum(spark):
     import zlib
 
