@@ -1,8 +1,10 @@
 """Quality scores by voting of the nearest labelled documents in a latent semantic space.
 
-A document's terms describe how it is written, not what it is about: all runs of three
-characters by their kind, and repeated words and lines. The weighted term vectors of
-the labelled documents are reduced by singular value decomposition. The reduced
+A document has two kinds of terms. Its wording is its words, and short runs of characters
+where a script may have no spaces, hashed and weighted by TF-IDF. Its style is all runs
+of three characters by their kind, and repeated words and lines. The weighted term
+vectors of the labelled documents are reduced by singular value decomposition, each
+kind on its own, so that neither drowns the other. The reduced
 vectors, whose number is bounded, go to every task, which compares each document with
 all of them.
 """
@@ -19,7 +21,11 @@ from loomstar.llm.labelled import labelled_sample, scored
 from loomstar.llm.text_scan import Scan, blocks, distinct
 
 MOST_GOOD, MOST_BAD = 2000, 1000  # labelled documents that vote
-LATENT = 24  # dimensions kept
+LATENT = 24  # dimensions kept of the style
+WORDING = 48  # dimensions kept of the wording
+STYLE = 0.65  # weight of the style in a similarity; the rest is the wording's
+BUCKETS = 1 << 16  # for hashed words
+RUN = 6  # bytes: two Chinese characters or three Cyrillic letters
 NEIGHBOURS = 25
 THRESHOLD = 0.3
 
@@ -57,6 +63,64 @@ def term_shares(texts: list[bytes]) -> np.ndarray:
     return np.sqrt(out)
 
 
+def word_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets of every text's words and runs: text (in order), bucket, and root of the count."""
+    scan = Scan([t.lower() for t in texts])
+    data, wide = scan.data, scan.data >= 128
+    inside = wide | ((data >= 97) & (data <= 122)) | ((data >= 48) & (data <= 57))
+    change = np.flatnonzero(np.diff(np.concatenate([[False], inside]).astype(np.int8)))
+    before = np.concatenate([[0], np.cumsum(wide)])
+    runs = np.flatnonzero(data[: max(len(data) - RUN, 0)] >= 0xC0)
+    runs = runs[before[runs + RUN] - before[runs] == RUN]
+    begin, end = np.concatenate([change[0::2], runs]), np.concatenate([change[1::2], runs + RUN])
+    buckets = (scan.hashes(begin, end) % np.uint64(BUCKETS)).astype(np.int64)
+    keys = np.sort((np.searchsorted(scan.bounds, begin, side="right") - 1) * BUCKETS + buckets)
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first] // BUCKETS, keys[first] % BUCKETS, np.sqrt(np.diff(np.append(first, len(keys))))
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+
+
+@dataclass
+class Wording:
+    """The latent space of the hashed words: their rarity, its axes (one a row), and where its centre lies."""
+
+    rarity: np.ndarray
+    axes: np.ndarray
+    centre: np.ndarray
+
+    def weighted(self, counts: tuple[np.ndarray, np.ndarray, np.ndarray], size: int) -> np.ndarray:
+        owner, bucket, count = counts
+        weight = count * self.rarity[bucket]
+        return weight / np.maximum(np.sqrt(np.bincount(owner, weight**2, size)), 1e-12)[owner]
+
+    def place(self, counts: tuple[np.ndarray, np.ndarray, np.ndarray], size: int) -> np.ndarray:
+        return _unit(_products(counts[0], counts[1], self.weighted(counts, size), self.axes, size) - self.centre)
+
+
+def _products(owner: np.ndarray, term: np.ndarray, weight: np.ndarray, axes: np.ndarray, size: int) -> np.ndarray:
+    """The sparse matrix with ``weight`` at (``owner``, ``term``), of ``size`` rows, times every axis."""
+    return np.stack([np.bincount(owner, weight * axis[term], size) for axis in axes], axis=1)
+
+
+def fit_wording(counts: tuple[np.ndarray, np.ndarray, np.ndarray], size: int) -> Wording:
+    """The main axes of ``size`` texts by subspace iteration, which never builds the whole matrix."""
+    owner, bucket, _ = counts
+    texts = np.bincount(bucket, minlength=BUCKETS)
+    rarity = np.where(texts > 1, np.log1p(size / np.maximum(texts, 1)), 0)  # one text's own words link it to no other
+    space = Wording(rarity, np.random.default_rng(7).normal(size=(min(WORDING, size), BUCKETS)), np.zeros(0))
+    weight = space.weighted(counts, size)
+    mean = np.bincount(bucket, weight, BUCKETS) / size
+    for _ in range(6):
+        placed = np.linalg.qr(_products(owner, bucket, weight, space.axes, size) - space.axes @ mean)[0]
+        back = _products(bucket, owner, weight, placed.T, BUCKETS) - np.outer(mean, placed.sum(axis=0))
+        space.axes = np.linalg.qr(back)[0].T
+    space.centre, space.axes = space.axes @ mean, space.axes.astype(np.float32)
+    return space
+
+
 @dataclass
 class Neighbours:
     """The labelled documents in the latent space, with what is needed to place others there."""
@@ -67,10 +131,13 @@ class Neighbours:
     labels: np.ndarray
     weights: np.ndarray
     empty: float
+    wording: Wording | None = None
 
-    def place(self, shares: np.ndarray) -> np.ndarray:
-        placed = (shares - self.centre) @ self.axes
-        return placed / np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-12)
+    def place(self, shares: np.ndarray, counts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+        """Style and wording side by side, so that a cosine is the mean of both, weighted by STYLE."""
+        style = _unit((shares - self.centre) @ self.axes)
+        wording = self.wording.place(counts, len(shares))
+        return np.hstack([np.sqrt(STYLE) * style, np.sqrt(1 - STYLE) * wording]).astype(np.float32)
 
     def scores(self, texts: Sequence[str | None]) -> np.ndarray:
         """Share of good quality among the nearest labelled documents, weighted by similarity."""
@@ -79,9 +146,10 @@ class Neighbours:
             shares = term_shares(part)
             found = np.full(len(part), self.empty)
             known = np.flatnonzero(shares.any(axis=1))
+            placed = self.place(shares, word_counts(part)) if len(self.labels) else None
             for at in range(0, len(known) if len(self.labels) else 0, 512):
                 rows = known[at : at + 512]
-                near = self.place(shares[rows]).astype(np.float32) @ self.vectors.T
+                near = placed[rows] @ self.vectors.T
                 count = min(NEIGHBOURS, near.shape[1])
                 best = np.argpartition(-near, count - 1, axis=1)[:, :count]
                 weight = (np.take_along_axis(near, best, axis=1) + 1.0) ** 4 * self.weights[best]
@@ -93,13 +161,20 @@ class Neighbours:
 def fit(texts: Sequence[str], labels: np.ndarray, prior: float | None = None) -> Neighbours:
     """Place labelled texts; ``prior`` is the share of good ones at large, if the sample's differs."""
     labels = np.asarray(labels, float)
-    rows = [term_shares(part) for _, part in blocks(texts)]
+    rows, counts = [], []
+    for at, part in blocks(texts):
+        rows.append(term_shares(part))
+        owner, bucket, count = word_counts(part)
+        counts.append((owner + at, bucket, count))
     shares = np.concatenate(rows) if rows else np.zeros((0, TERMS))
     known = shares.any(axis=1)
     shares, labels = shares[known], labels[known]
     if not len(labels):
         nothing = np.zeros((0, LATENT), np.float32)
         return Neighbours(np.zeros(TERMS), np.zeros((TERMS, LATENT)), nothing, labels, labels, 0.0)
+    owner, bucket, count = (np.concatenate(x) for x in zip(*counts))
+    kept = known[owner]
+    words = ((np.cumsum(known) - 1)[owner[kept]], bucket[kept], count[kept])
     documents = (shares > 0).sum(axis=0)
     rarity = np.where(documents > 0, np.log1p(len(shares) / np.maximum(documents, 1)), 0)
     centre = shares.mean(axis=0)
@@ -109,8 +184,8 @@ def fit(texts: Sequence[str], labels: np.ndarray, prior: float | None = None) ->
     share = labels.mean()
     prior = share if prior is None else prior
     weights = np.where(labels > 0, prior / max(share, 1e-9), (1 - prior) / max(1 - share, 1e-9))
-    model = Neighbours(centre, axes, np.zeros(0), labels, weights, 0.0)
-    model.vectors = model.place(shares).astype(np.float32)
+    model = Neighbours(centre, axes, np.zeros(0), labels, weights, 0.0, fit_wording(words, len(shares)))
+    model.vectors = model.place(shares, words)
     return model
 
 

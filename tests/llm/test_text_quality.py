@@ -64,6 +64,27 @@ def test_an_insult_of_three_labelled_texts_is_toxic():
     assert clean < 0.5 < rare
 
 
+@pytest.mark.parametrize(
+    "good, bad",
+    [
+        (["river", "stone", "paper", "light"], ["bonus", "prize", "offer", "click"]),
+        (["река", "поле", "лист", "свет"], ["приз", "банк", "ключ", "бонд"]),
+        (["河流", "石头", "花园", "窗户"], ["奖金", "优惠", "点击", "免费"]),
+    ],
+)
+def test_bad_texts_are_known_by_their_wording_alone(good, bad):
+    rng = random.Random(10)
+    shared = {"r": "table", "р": "стол", "河": "桌子"}[good[0][0]]
+    gap = "" if good[0][0] == "河" else " "
+
+    def text(words):
+        return gap.join(rng.choice([*words, shared, shared]) for _ in range(80)) + " ."
+
+    model = quality_neighbours.fit([text(good if i % 2 else bad) for i in range(200)], np.arange(200) % 2)
+    scores = model.scores([text(good if i % 2 else bad) for i in range(40)])
+    assert scores[1::2].min() > 0.7 and scores[0::2].max() < 0.3
+
+
 def test_held_out_ids_follow_their_checksum(spark):
     import zlib
 
