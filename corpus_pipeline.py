@@ -45,13 +45,19 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group of near duplicates, the one with the smallest id.
 
     Rows that share an id belong to one document: they stay or go together, and of those
-    that repeat the same text one stays. Rows without an id stay.
+    that repeat the same text one stays. Rows without an id are documents of their own;
+    in this stage they have ids counted down from the greatest, so copies with an id stay first.
     """
-    found = near_duplicates(docs, Matching(words=5, percent=80)).where("doc_id is not null")
+    last = F.lit((1 << 63) - 1)
+    unnamed = docs.where("doc_id is null").withColumn("__id", last - F.monotonically_increasing_id())
+    named = docs.where("doc_id is not null").withColumn("__id", F.col("doc_id").cast("long"))
+    named = named.unionByName(stored(unnamed, "documents_without_id"))
+    compared = named.select(F.col("__id").alias("doc_id"), "text")
+    found = near_duplicates(compared, Matching(words=5, percent=80))
     found = found.groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("n_rows"))
-    marked = stored(found.where("not kept or n_rows > 1"), "copies")
-    repeated = docs.join(marked.where("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(marked, "doc_id", "left_anti").unionByName(repeated).select(*docs.columns)
+    marked = stored(found.where("not kept or n_rows > 1").withColumnRenamed("doc_id", "__id"), "copies")
+    repeated = named.join(marked.where("kept"), "__id", "left_semi").dropDuplicates(["__id", "text"])
+    return named.join(marked, "__id", "left_anti").unionByName(repeated).select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,12 +15,15 @@ def _prose(seed, size=150):
 def test_one_document_of_each_group_stays(spark, tmp_path):
     text, other = _prose(1), _prose(2)
     rows = [(5, text), (9, text + " end"), (9, text + " end"), (7, other), (7, other), (8, _prose(3)), (None, text)]
+    rows += [(None, _prose(6)), (None, _prose(6)), (None, _prose(6) + " end")]
     rows += [(10, None), (11, ""), (12, "")]
     docs = spark.createDataFrame([(*row, "en", "x") for row in rows], COLUMNS)
     out = corpus_pipeline.one_of_each(spark, docs, str(tmp_path))
     assert out.columns == docs.columns
+    (kept_without_id,) = [r.text for r in out.where("doc_id is null").collect()]
+    assert kept_without_id.startswith(_prose(6))
     assert sorted(((r.doc_id or 0), r.text, r.kept) for r in out.where("text is not null").collect()) == [
-        (0, text, "x"),
+        (0, kept_without_id, "x"),
         (5, text, "x"),
         (7, other, "x"),
         (8, _prose(3), "x"),
