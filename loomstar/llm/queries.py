@@ -8,12 +8,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loomstar.llm.line_quality import quality_rules
 from loomstar.llm.near_duplicates import Matching, near_duplicates
 from loomstar.llm.packing import packed_documents
 from loomstar.llm.pseudonyms import pseudonymised
 from loomstar.llm.quality_neighbours import quality_scores
+from loomstar.llm.sharding import in_shards
 from loomstar.llm.similar_embeddings import similar_embeddings
 from loomstar.llm.token_lengths import context_totals, length_histogram
 from loomstar.llm.token_trees import round_trip_digests
@@ -79,3 +81,11 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document by its nearest labelled neighbours."""
     return quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents in 40 shards of nearly equal bytes, with a checksum of every text."""
+    checksum = F.crc32(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")).alias("text_crc32")
+    dealt = in_shards(_table(spark, folder, "documents"), 40, checksum)
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return dealt.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
