@@ -20,6 +20,7 @@ from loomstar.llm.similar_embeddings import similar_embeddings
 from loomstar.llm.token_lengths import context_totals, length_histogram
 from loomstar.llm.token_trees import round_trip_digests
 from loomstar.llm.toxicity import toxicity_scores
+from loomstar.llm.whitening import whitened_embeddings
 
 # Anyone who knows the key can link pseudonyms back: set your own with this Spark setting.
 KEY_SETTING, EXAMPLE_KEY = "spark.loomstar.pseudonymKey", "example key"
@@ -89,3 +90,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     dealt = in_shards(_table(spark, folder, "documents"), 40, checksum)
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return dealt.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings on their eight strongest components, each of unit variance."""
+    whitened = whitened_embeddings(_table(spark, folder, "embeddings"), most=8)
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))  # NULL beyond 64 bits
