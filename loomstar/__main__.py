@@ -1,17 +1,17 @@
 """Command line: run a job on a cluster with ``spark-submit -m loomstar ...`` or locally with ``python -m loomstar``.
 
     python -m loomstar report --kind customer --star /wh/star --out /wh/out/customer_report
-    python -m loomstar load --sources /wh/sources --star /wh/star --fact /wh/f_order
+    python -m loomstar load --sources /wh/sources --star /wh/star --live /wh/live
     python -m loomstar reset --kind customer --store /wh/reports/customer
     python -m loomstar refresh --kind customer --star /wh/star --store /wh/reports/customer
     python -m loomstar cycle --sources /wh/sources --star /wh/star --store /wh/reports/customer
 
 ``load`` and ``cycle`` print the folder of the new star version; point the next
-run's ``--star`` at it. With ``--fact`` the order fact lives in that one folder,
-partitioned by creation month: the first load writes it whole, later loads
-rewrite only the months in which a fact changed. Pass the same ``--fact`` to
-every command that reads the star. Other written tables go under
-``spark.checkpoint.dir``.
+run's ``--star`` at it. With ``--live`` the star lives in that one folder instead: the
+first load takes over ``--star``, later ones change it as a whole and rewrite only the
+months in which a fact changed. Pass the same ``--live`` to every command that reads
+the star. Other written tables go under ``spark.checkpoint.dir``, and the intermediate
+ones are removed when the command ends.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from loomstar.plans import cycle, incremental, reports, warehouse
-from loomstar.session import apply_settings
+from loomstar.plans import cleanup, cycle, incremental, reports, warehouse
+from loomstar.session import apply_settings, made_paths
 from loomstar.sources.readers import read_sources, read_star
 
 
@@ -34,11 +34,6 @@ def _run_ts(value: str | None) -> datetime:
     return ts if ts.tzinfo else ts.replace(tzinfo=timezone.utc)
 
 
-def _star(spark: SparkSession, folder: str, fact: str | None):
-    """The star under ``folder``; its fact from the live fact folder once that exists."""
-    return read_star(spark, folder, fact)
-
-
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="loomstar")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -46,12 +41,12 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("--kind", choices=sorted(reports.SPECS), default="customer")
     rep.add_argument("--star", required=True)
     rep.add_argument("--out", required=True)
-    rep.add_argument("--fact", help="live fact folder")
+    rep.add_argument("--live", help="live warehouse folder")
     load = sub.add_parser("load", help="load the sources into a new star version")
     load.add_argument("--sources", required=True)
     load.add_argument("--star", required=True)
     load.add_argument("--run-ts")
-    load.add_argument("--fact", help="live fact folder, updated month by month")
+    load.add_argument("--live", help="live warehouse folder, kept current by loads")
     reset = sub.add_parser("reset", help="create an empty report and load log together")
     reset.add_argument("--kind", choices=["customer", "craftsman"], default="customer")
     reset.add_argument("--store", required=True)
@@ -59,13 +54,13 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--kind", choices=["customer", "craftsman"], default="customer")
     refresh.add_argument("--star", required=True)
     refresh.add_argument("--store", required=True)
-    refresh.add_argument("--fact", help="live fact folder")
+    refresh.add_argument("--live", help="live warehouse folder")
     run = sub.add_parser("cycle", help="load the sources, then refresh the customer report")
     run.add_argument("--sources", required=True)
     run.add_argument("--star", required=True)
     run.add_argument("--store", required=True)
     run.add_argument("--run-ts")
-    run.add_argument("--fact", help="live fact folder, updated month by month")
+    run.add_argument("--live", help="live warehouse folder, kept current by loads")
     run.add_argument("--craftsman-store", help="also refresh the craftsman report kept here")
     run.add_argument("--marketplace", help="also rewrite the marketplace view under this folder")
     args = parser.parse_args(argv)
@@ -73,11 +68,11 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"loomstar-{args.command}").getOrCreate()
     apply_settings(spark)
     if args.command == "report":
-        reports.compute_report(_star(spark, args.star, args.fact), reports.SPECS[args.kind]).write.mode("errorifexists").parquet(args.out)
+        reports.compute_report(read_star(spark, args.star, args.live), reports.SPECS[args.kind]).write.mode("errorifexists").parquet(args.out)
         print(json.dumps({"report": args.out}))
     elif args.command == "load":
         result = warehouse.load_warehouse(
-            spark, read_sources(spark, args.sources), _star(spark, args.star, args.fact), _run_ts(args.run_ts), live_fact=args.fact
+            spark, read_sources(spark, args.sources), read_star(spark, args.star, args.live), _run_ts(args.run_ts), live=args.live
         )
         print(json.dumps({"star": result.folder}))
     elif args.command == "reset":
@@ -85,7 +80,7 @@ def main(argv: list[str] | None = None) -> None:
         print(json.dumps({"store": args.store}))
     elif args.command == "refresh":
         store = incremental.ReportStore(spark, args.store, reports.SPECS[args.kind])
-        result = incremental.refresh_report(_star(spark, args.star, args.fact), store)
+        result = incremental.refresh_report(read_star(spark, args.star, args.live), store)
         print(json.dumps({"mark": result.mark.isoformat(), "inserted": result.inserted, "updated": result.updated}))
     elif args.command == "cycle":
         store = incremental.ReportStore(spark, args.store, reports.CUSTOMER)
@@ -93,12 +88,12 @@ def main(argv: list[str] | None = None) -> None:
         result = cycle.run_cycle(
             spark,
             read_sources(spark, args.sources),
-            _star(spark, args.star, args.fact),
+            read_star(spark, args.star, args.live),
             store,
             _run_ts(args.run_ts),
             craftsman_store=craftsman_store,
             marketplace_folder=args.marketplace,
-            live_fact=args.fact,
+            live=args.live,
         )
         print(
             json.dumps(
@@ -110,6 +105,7 @@ def main(argv: list[str] | None = None) -> None:
                 }
             )
         )
+    cleanup.remove(spark, [path for path, intermediate in made_paths(spark).items() if intermediate])
 
 
 if __name__ == "__main__":

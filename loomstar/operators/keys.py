@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomstar.session import new_folder
+from loomstar.session import scratch_folder
 
 
 def max_id(df: DataFrame, id_col: str) -> int:
@@ -34,7 +34,7 @@ def assign_ids(df: DataFrame, order_by: Sequence[str | Column], id_col: str, sta
     the same input gives the same ids, which makes a re-run load idempotent.
     """
     spark = df.sparkSession
-    folder = new_folder(spark, "ids")
+    folder = scratch_folder(spark, "ids")
     df.write.mode("errorifexists").parquet(f"{folder}/input")
     staged = spark.read.schema(df.schema).parquet(f"{folder}/input")
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]

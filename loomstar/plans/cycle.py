@@ -32,16 +32,17 @@ def run_cycle(
     run_ts: datetime,
     craftsman_store: incremental.ReportStore | None = None,
     marketplace_folder: str | None = None,
-    live_fact: str | None = None,
+    live: str | None = None,
 ) -> CycleResult:
     """Load ``sources`` into ``star`` (written to a new folder), then refresh the reports from the new star.
 
     The customer report is always refreshed; the craftsman report and the
     marketplace view are refreshed when their store or folder is given. With
-    ``live_fact`` the fact is kept in that folder and only changed months are
-    rewritten.
+    ``live`` the star is the live warehouse under that folder. A cycle that failed
+    anywhere is followed by the next one, whatever its sources: what was loaded counts
+    as a whole or not at all, and each report goes on from its own mark.
     """
-    load = warehouse.load_warehouse(spark, sources, star, run_ts, live_fact=live_fact)
+    load = warehouse.load_warehouse(spark, sources, star, run_ts, live=live)
     refresh = incremental.refresh_report(load.star, store)
     craftsman = incremental.refresh_report(load.star, craftsman_store) if craftsman_store else None
     if marketplace_folder:

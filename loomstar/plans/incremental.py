@@ -40,7 +40,7 @@ from loomstar.operators.detail import order_detail
 from loomstar.operators.keys import assign_ids, max_id
 from loomstar.plans.reports import CUSTOMER, MARKETPLACE, ReportSpec, report_from_detail
 from loomstar.schemas import LOAD_LOG, MARKETPLACE_REPORT, with_id
-from loomstar.session import new_folder
+from loomstar.session import new_folder, scratch_folder
 from loomstar.sources.monthly_table import MonthlyTable, read_months, write_months
 from loomstar.sources.readers import Star, table_exists, table_path
 
@@ -297,7 +297,7 @@ def prepare_refresh(star: Star, store: ReportStore) -> PendingRefresh:
     if not state.months:
         latest = order_detail(star).agg(F.unix_micros(F.max(F.greatest(*[F.col(c) for c in LOAD_TIMES])))).first()[0]
         return recompute_groups(star, store, None, state.mark if latest is None else _utc(latest), state)
-    changes_path = table_path(new_folder(spark, "changes"), "changed_rows")
+    changes_path = table_path(scratch_folder(spark, "changes"), "changed_rows")
     changed_detail(star, state.mark).select(*keys, F.greatest(*[F.col(c) for c in LOAD_TIMES]).alias("_latest")).write.mode(
         "errorifexists"
     ).parquet(changes_path)
@@ -329,7 +329,7 @@ def recompute_groups(
     spark, spec = store.spark, store.spec
     keys = spec.keys
     state = state or store.state()
-    run = new_folder(spark, "refresh")
+    run = scratch_folder(spark, "refresh")
     detail = order_detail(star)
     if groups is not None:
         groups_path = table_path(run, "changed_groups")

@@ -10,7 +10,9 @@ One load:
 4. swaps each record's business keys for the warehouse ids of the written
    dimensions and upserts the order fact on (product, craftsman, customer,
    creation date);
-5. writes the new star to a new folder, never over the one it reads.
+5. writes the new star to a new folder, never over the one it reads. In a live
+   warehouse, one log row then makes its dimensions and the changed months of its
+   fact current together, so no order ever points to the ids of another load.
 
 Ids of existing rows never change and new ids are numbered above the greatest
 existing one in business-key order, so re-running a load with the same inputs
@@ -20,8 +22,9 @@ nothing that did not change.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +33,7 @@ from loomstar.functions import format_period
 from loomstar.operators.keys import max_id
 from loomstar.operators.merge import MergeSpec, conflicting_keys, one_row_per_key, upsert
 from loomstar.schemas import F_ORDER_BY_MONTH, ORDER_RECORD, STAR_SCHEMAS
-from loomstar.session import new_folder, stored
+from loomstar.session import new_folder, removable, stored
 from loomstar.sources.consolidate import (
     CRAFTSMAN_KEY,
     CUSTOMER_KEY,
@@ -97,7 +100,7 @@ def write_dimension(target: DataFrame, batch: DataFrame, name: str, run_ts: date
     table, spec = DIMENSIONS[name]
     path = table_path(folder, table)
     merged = merge_dimension(target, batch, spec, run_ts)
-    merged.select(*star_columns(table)).write.mode("errorifexists").parquet(path)
+    merged.select(*star_columns(table)).write.mode("errorifexists").parquet(removable(batch.sparkSession, path))
     return batch.sparkSession.read.schema(STAR_SCHEMAS[table]).parquet(path)
 
 
@@ -155,12 +158,15 @@ def merge_order_fact(target: DataFrame, staged_fact: DataFrame, run_ts: datetime
 def stage_records(spark: SparkSession, sources: Sources, folder: str) -> DataFrame:
     """Consolidate the sources and write the distinct records once; later steps read the written copy."""
     path = table_path(folder, "staged_records")
-    union_sources(sources).write.mode("errorifexists").parquet(path)
+    union_sources(sources).write.mode("errorifexists").parquet(removable(spark, path))
     return spark.read.schema(ORDER_RECORD).parquet(path)
 
 
 def live_fact_table(spark: SparkSession, path: str) -> MonthlyTable:
-    """The order fact kept under ``path``, replaced by the month of order creation."""
+    """The order fact of the live warehouse ``path``, replaced by the month of order creation.
+
+    Its log also names the folder of the dimensions that each version belongs to.
+    """
     return MonthlyTable(spark, path, F_ORDER_BY_MONTH, FACT_MONTH)
 
 
@@ -187,29 +193,28 @@ def touched_months(target: DataFrame, batch: DataFrame) -> list[str]:
     return sorted(r["m"] for r in months)
 
 
-def apply_fact_in_place(table: MonthlyTable, prior: DataFrame, staged_fact: DataFrame, run_ts: datetime) -> list[str]:
-    """Merge staged facts into a live fact, writing only the months that change.
+def changed_months(table: MonthlyTable, prior: DataFrame, staged_fact: DataFrame, run_ts: datetime) -> dict[str, str]:
+    """Merge staged facts into a live fact: write the months that change, and return them with their folder.
 
-    ``prior`` is the fact that the table takes over on its first commit. Later loads
-    find the months to rewrite first and read only those. The new contents become
-    current all at once, so a load that stops midway changes nothing and is run again.
+    ``prior`` is the fact that the table takes over on its first load. Later loads find
+    the months to rewrite first and read only those. The new files become current with the
+    commit of the whole load.
     """
     batch = stored(one_row_per_key(staged_fact, FACT_KEY, FACT_MERGE.values), "fact_batch")
     if not table.exists():
         merged = upsert(prior.select(*star_columns("f_order")), batch, FACT_MERGE, run_ts)
-        return table.replace(merged.withColumn(FACT_MONTH, format_period("order_created_date")))
-    target = table.read()
-    months = touched_months(target, batch)
+        return table.write(merged.withColumn(FACT_MONTH, format_period("order_created_date")))
+    months = touched_months(prior, batch)
     if not months:
-        return []
+        return {}
     merged = upsert(
-        target.where(F.col(FACT_MONTH).isin(months)).drop(FACT_MONTH),
+        prior.where(F.col(FACT_MONTH).isin(months)).drop(FACT_MONTH),
         batch.where(format_period("order_created_date").isin(months)),
         FACT_MERGE,
         run_ts,
-        id_start=max_id(target, "order_id"),
+        id_start=max_id(prior, "order_id"),
     )
-    return table.replace(merged.withColumn(FACT_MONTH, format_period("order_created_date")))
+    return table.write(merged.withColumn(FACT_MONTH, format_period("order_created_date")))
 
 
 def with_earlier_arrivals(records: DataFrame, arrived: str, target: DataFrame, keys: list[str]) -> DataFrame:
@@ -225,32 +230,38 @@ def with_earlier_arrivals(records: DataFrame, arrived: str, target: DataFrame, k
     return new.unionByName(records.where(~F.col(arrived)).join(known, keys, "left_anti").select(*new.columns))
 
 
+def later_than(last: datetime | None, run_ts: datetime) -> datetime:
+    """``run_ts``, or just after the ``last`` load: reports look for rows stamped after those they know."""
+    return run_ts if last is None else max(run_ts, last + timedelta(microseconds=1))
+
+
 def load_records(
-    spark: SparkSession, records: DataFrame, star: Star, run_ts: datetime, folder: str, live_fact: str | None = None
+    spark: SparkSession, records: DataFrame, star: Star, run_ts: datetime, folder: str, live: str | None = None
 ) -> Star:
     """Merge staged order records into ``star`` and write the new star under ``folder``.
 
     Records with a NULL business key must already be removed. Dimensions are
     written before the key lookup, so the fact is built from the ids actually
-    stored. The fact goes to the table ``live_fact`` when given, which takes over
-    the star's facts first and then changes month by month. Otherwise a complete
-    new fact is written under ``folder``. Columns ``new_customer``,
+    stored. A ``live`` warehouse takes over ``star`` with its first load. From then on
+    only its own last committed version counts, and its fact changes month by month.
+    Without one, a complete new fact is written under ``folder``. Columns ``new_customer``,
     ``new_craftsman``, ``new_product`` and ``new_order`` tell, if present, which
     parts of a record are new; the others only fill gaps.
     """
+    fact = live_fact_table(spark, live) if live else None
+    if fact and fact.exists():
+        star = read_star(spark, folder, live)
+        run_ts = later_than(fact.mark(), run_ts)
     dims = {}
     for name, (table, spec) in DIMENSIONS.items():
         target = getattr(star, table)
         batch = with_earlier_arrivals(records, f"new_{name}", target, list(spec.keys))
         dims[table] = write_dimension(target, batch, name, run_ts, folder)
     staged_fact = lookup_surrogate_keys(records, dims["d_customer"], dims["d_craftsman"], dims["d_product"])
-    if live_fact:
-        table = live_fact_table(spark, live_fact)
-        prior = table.read() if table.exists() else star.f_order
-        staged_fact = with_earlier_arrivals(staged_fact, "new_order", prior, list(FACT_KEY))
-        apply_fact_in_place(table, prior, staged_fact, run_ts)
-        return read_star(spark, folder, live_fact)
     staged_fact = with_earlier_arrivals(staged_fact, "new_order", star.f_order, list(FACT_KEY))
+    if fact:
+        fact.commit(changed_months(fact, star.f_order, staged_fact, run_ts), run_ts, beside=folder)
+        return read_star(spark, folder, live)
     path = table_path(folder, "f_order")
     write_fact(merge_order_fact(star.f_order, staged_fact, run_ts), path)
     return Star(f_order=spark.read.schema(F_ORDER_BY_MONTH).parquet(path), **dims)
@@ -261,16 +272,19 @@ def star_columns(table: str) -> list[str]:
 
 
 def load_warehouse(
-    spark: SparkSession, sources: Sources, star: Star, run_ts: datetime, folder: str | None = None, live_fact: str | None = None
+    spark: SparkSession, sources: Sources, star: Star, run_ts: datetime, folder: str | None = None, live: str | None = None
 ) -> LoadResult:
     """Load all sources into the star; returns the new star, written under a new folder.
 
+    With ``live`` the new star becomes the current version of that live warehouse, all at
+    once: a load that stops anywhere before leaves no trace in it.
+
     Besides the four star tables the folder receives the staged records, the
     quarantined ones and two conflict tables: business keys whose records carry
     different attribute values, and fact keys held by several records (the
     merges keep one value per key; these tables say where that happened).
     """
-    folder = folder or new_folder(spark, "star")
+    folder = folder or (f"{live.rstrip('/')}/loads/{uuid.uuid4().hex}" if live else new_folder(spark, "star"))
     staged = stage_records(spark, sources, folder)
     outputs = {
         "quarantine": quarantine_null_business_keys(staged),
@@ -280,7 +294,7 @@ def load_warehouse(
     for name, df in outputs.items():
         df.write.mode("errorifexists").parquet(table_path(folder, name))
     written = {name: spark.read.schema(df.schema).parquet(table_path(folder, name)) for name, df in outputs.items()}
-    new_star = load_records(spark, loadable_records(staged), star, run_ts, folder, live_fact)
+    new_star = load_records(spark, loadable_records(staged), star, run_ts, folder, live)
     return LoadResult(
         new_star, folder, staged, written["quarantine"], written["dimension_key_conflicts"], written["fact_key_conflicts"]
     )

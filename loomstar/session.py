@@ -73,11 +73,30 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+_made: dict[str, dict[str, bool]] = {}  # per application: paths it wrote, and whether they are intermediate
+
+
+def made_paths(spark: SparkSession) -> dict[str, bool]:
+    """What this run wrote and may remove again; True for intermediate tables."""
+    return _made.setdefault(spark.sparkContext.applicationId, {})
+
+
+def removable(spark: SparkSession, path: str, intermediate: bool = False) -> str:
+    """Remember ``path``, which this run is about to write, as one that ``plans.cleanup`` may remove."""
+    made_paths(spark)[path] = intermediate
+    return path
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for intermediate tables."""
+    return removable(spark, new_folder(spark, name), intermediate=True)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Compute ``df`` once: write it to a new folder under the shared one and read it back.
 
     A lost executor does not lose it, and its measured size decides how it is joined.
     """
-    path = new_folder(df.sparkSession, name)
+    path = scratch_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

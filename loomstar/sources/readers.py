@@ -111,14 +111,18 @@ def read_sources(spark: SparkSession, folder: str, validate: bool = True) -> Sou
     return Sources({name: read_table(spark, folder, name, schema) for name, schema in SOURCE_SCHEMAS.items()})
 
 
-def read_star(spark: SparkSession, folder: str, fact_path: str | None = None) -> Star:
+def read_star(spark: SparkSession, folder: str, live: str | None = None) -> Star:
     """The four star tables under ``folder``, each read with its declared schema.
 
-    ``fact_path`` names a live fact kept elsewhere, which loads replace month by
-    month; until its first load, the star's own fact is read. A live fact also
-    carries the ``order_month`` column, which lets readers prune months.
+    ``live`` names a live warehouse that loads keep current. Once it has been loaded, all
+    four tables are those of its last committed load and ``folder`` no longer matters. Its
+    fact also carries the ``order_month`` column, which lets readers prune months.
     """
+    fact = MonthlyTable(spark, live, F_ORDER_BY_MONTH, FACT_MONTH) if live else None
+    version = fact.current() if fact else None
+    if version and version.beside:
+        folder = version.beside
     tables = {name: read_table(spark, folder, name, schema) for name, schema in STAR_SCHEMAS.items() if name != "f_order"}
-    live = MonthlyTable(spark, fact_path, F_ORDER_BY_MONTH, FACT_MONTH) if fact_path else None
-    fact = live.read() if live and live.exists() else read_table(spark, folder, "f_order", STAR_SCHEMAS["f_order"])
-    return Star(f_order=fact, **tables)
+    if version and version.number:
+        return Star(f_order=fact.read(version), **tables)
+    return Star(f_order=read_table(spark, folder, "f_order", STAR_SCHEMAS["f_order"]), **tables)

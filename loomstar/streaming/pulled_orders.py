@@ -4,8 +4,9 @@ Every pull repeats an order with its state at that time, and pulls may arrive in
 order. A customer, craftsman, product or order therefore takes its values from its
 latest pull, not from the latest arrival:
 
-* the latest values per customer, craftsman and product are kept beside the star of
-  each committed batch, one row per key, so a batch never rereads old pulls for them;
+* the latest values per customer, craftsman and product are kept beside the dimensions
+  of each load and become current with them, one row per key, so a batch never rereads
+  old pulls for them;
 * those of orders are found in the landed pulls of the batch's creation months only.
 
 The records with these values are then merged as in every other load, and the report
@@ -33,7 +34,7 @@ from loomstar.sources.readers import table_path
 from loomstar.streaming.warehouse_stream import PARTS, STAGED, StreamingWarehouseLoad
 
 PULLED_ORDERS = T.StructType([*ORDER_RECORD.fields, T.StructField("pulled_at", T.TimestampType())])
-LANDED_PULLS = T.StructType([*PULLED_ORDERS.fields, T.StructField("order_month", T.StringType()), T.StructField("batch", T.LongType())])
+LANDED_PULLS = T.StructType([*PULLED_ORDERS.fields, T.StructField("order_month", T.StringType()), T.StructField("arrival", T.StringType())])
 
 
 def latest_values(pulls: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -48,19 +49,19 @@ class PulledOrdersToReport(StreamingWarehouseLoad):
     store: incremental.ReportStore | None = None
 
     landed_schema: ClassVar[T.StructType] = LANDED_PULLS
-    landed_by: ClassVar[tuple[str, ...]] = ("order_month", "batch")
+    landed_by: ClassVar[tuple[str, ...]] = ("order_month", "arrival")
 
-    def delta_records(self, batch_id: int, star_folder: str) -> DataFrame:
+    def delta_records(self, arrival: str, star_folder: str) -> DataFrame:
         """The batch's distinct records, each part with its latest values; rejected ones as they are."""
         landed = self.spark.read.schema(LANDED_PULLS).parquet(self.landed_path)
-        batch = landed.where(F.col("batch") == batch_id)
-        last = self.last_commit()
+        batch = landed.where(F.col("arrival") == arrival)
+        last = warehouse.live_fact_table(self.spark, self.live_path).current().beside
         records = loadable_records(batch)
         for name, (_, spec) in warehouse.DIMENSIONS.items():
             columns = [*spec.keys, "pulled_at", *spec.values]
             seen = loadable_records(batch).select(*columns)
             if last:
-                seen = seen.unionByName(self.spark.read.schema(seen.schema).parquet(table_path(last[1], f"latest_{name}")))
+                seen = seen.unionByName(self.spark.read.schema(seen.schema).parquet(table_path(last, f"latest_{name}")))
             path = table_path(star_folder, f"latest_{name}")
             latest_values(seen, spec.keys, spec.values).write.mode("errorifexists").parquet(path)
             latest = self.spark.read.schema(seen.schema).parquet(path).drop("pulled_at")

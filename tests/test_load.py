@@ -132,12 +132,12 @@ def test_a_live_fact_rewrites_only_the_months_that_change(spark):
     import tempfile
 
     live = tempfile.mkdtemp(prefix="live-fact-") + "/f_order"
-    first = warehouse.load_warehouse(spark, base_sources(spark), empty_star(spark), RUN1, live_fact=live)
+    first = warehouse.load_warehouse(spark, base_sources(spark), empty_star(spark), RUN1, live=live)
     assert sorted(r.order_month for r in first.star.f_order.select("order_month").distinct().collect()) == ["2024-05", "2024-06"]
 
     before = warehouse.live_fact_table(spark, live).folders()
     changed = sources(spark, craft_market_wide=[wide_row(2, "2024-05-02", "done", MAKER, BOWL, ANNA_MOVED, "2024-05-09")])
-    second = warehouse.load_warehouse(spark, changed, first.star, RUN2, live_fact=live)
+    second = warehouse.load_warehouse(spark, changed, first.star, RUN2, live=live)
     after = warehouse.live_fact_table(spark, live).folders()
     assert after["2024-06"] == before["2024-06"], "June was not rewritten"
     assert after["2024-05"] != before["2024-05"], "May was rewritten"
@@ -146,7 +146,7 @@ def test_a_live_fact_rewrites_only_the_months_that_change(spark):
     assert rows[d("2024-05-01")][1] == RUN1.replace(tzinfo=None)
     assert second.star.f_order.count() == 3
 
-    again = warehouse.load_warehouse(spark, changed, second.star, ts(2024, 7, 1, 5), live_fact=live)
+    again = warehouse.load_warehouse(spark, changed, second.star, ts(2024, 7, 1, 5), live=live)
     assert sorted(map(tuple, again.star.f_order.collect())) == sorted(map(tuple, second.star.f_order.collect()))
 
 
@@ -163,10 +163,10 @@ def test_a_load_that_stops_while_writing_the_fact_loses_nothing(spark, monkeypat
     for _ in range(2):  # the first write, then a later one
         before = {r.order_id: r.order_created_date for r in prior.f_order.collect()}
         with monkeypatch.context() as patch:
-            patch.setattr(MonthlyTable, "_commit", stopped)
+            patch.setattr(MonthlyTable, "_append", stopped)
             with pytest.raises(RuntimeError):
-                warehouse.load_warehouse(spark, new, prior, RUN2, live_fact=live)
-        after = warehouse.load_warehouse(spark, new, prior, RUN2, live_fact=live).star
+                warehouse.load_warehouse(spark, new, prior, RUN2, live=live)
+        after = warehouse.load_warehouse(spark, new, prior, RUN2, live=live).star
         now = {r.order_id: r.order_created_date for r in after.f_order.collect()}
         assert before.items() <= now.items() and len(now) == len(before) + 1
         prior = after

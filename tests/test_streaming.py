@@ -43,7 +43,7 @@ def test_an_order_whose_customer_arrives_later_is_loaded_then(spark):
     assert [(r.customer_name, r.order_status) for r in facts] == [("Anna Test", "delivery")]
 
     before = {k: sorted(map(tuple, v.collect())) for k, v in load.current_star().tables().items()}
-    last = load.last_commit()[0]
+    last = load.last_batch()
     load.process(spark.createDataFrame([], "order_id bigint"), last)  # a replay of a committed batch
     after = {k: sorted(map(tuple, v.collect())) for k, v in load.current_star().tables().items()}
     assert before == after
