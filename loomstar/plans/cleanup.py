@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from loomstar.plans.incremental import ReportStore
-from loomstar.session import made_paths
+from loomstar.session import file_system, made_paths
 from loomstar.sources.readers import read_star
 
 
@@ -37,9 +37,8 @@ class StoredTable:
         return {_plain(path) for path in self.rows().inputFiles()}
 
     def stored_files(self, spark: SparkSession) -> set[str]:
-        path = spark._jvm.org.apache.hadoop.fs.Path(self.files)
-        found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
-        return {_plain(status.getPath().toString()) for status in found or []}
+        path, system = file_system(spark, self.files)
+        return {_plain(status.getPath().toString()) for status in system.globStatus(path) or []}
 
 
 def _plain(path: str) -> str:
@@ -77,8 +76,8 @@ def remove(spark: SparkSession, paths: list[str]) -> None:
     for name in paths:
         if name not in made:
             raise ValueError(f"{name} was not written by this run")
-        path = spark._jvm.org.apache.hadoop.fs.Path(name)
-        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        path, system = file_system(spark, name)
+        system.delete(path, True)
         del made[name]
 
 

@@ -68,6 +68,17 @@ def shared_folder(spark: SparkSession) -> str:
     return root
 
 
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's view of ``path`` and the file system that holds it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, system = file_system(spark, path)
+    return system.exists(found)
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, never used path under the shared folder for one run's output."""
     return f"{shared_folder(spark)}/{name}/{uuid.uuid4().hex}"

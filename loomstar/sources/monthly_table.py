@@ -17,9 +17,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
-from loomstar.session import removable
+from loomstar.session import path_exists, removable
 
 MONTHS_LOG = T.StructType(
     [
@@ -82,10 +81,9 @@ class MonthlyTable:
 
     def current(self) -> Version:
         """The version that the last log row names."""
-        try:
-            log = self.spark.read.schema(MONTHS_LOG).parquet(self.log_path)
-        except AnalysisException:  # nothing was ever written
+        if not path_exists(self.spark, self.log_path):
             return Version()
+        log = self.spark.read.schema(MONTHS_LOG).parquet(self.log_path)
         rows = log.orderBy(F.desc("version")).limit(1)
         for row in rows.select("version", "months", F.unix_micros("mark").alias("us"), "beside").collect():
             mark = None if row["us"] is None else datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=row["us"])

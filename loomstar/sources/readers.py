@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from loomstar.operators.checks import CheckFailed
 from loomstar.schemas import F_ORDER_BY_MONTH, SOURCE_SCHEMAS, STAR_SCHEMAS
+from loomstar.session import path_exists
 from loomstar.sources.monthly_table import MonthlyTable
 
 FACT_MONTH = "order_month"  # the creation month by which a fact is stored
@@ -72,16 +72,8 @@ class Star:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table exists at ``path``, even an empty one.
-
-    A declared schema avoids reading any footer; only a missing path raises
-    (PATH_NOT_FOUND).
-    """
-    try:
-        spark.read.schema("probe int").parquet(path)
-        return True
-    except AnalysisException:
-        return False
+    """Whether a Parquet table exists at ``path``, even an empty one."""
+    return path_exists(spark, path)
 
 
 def source_schema_problems(spark: SparkSession, folder: str) -> list[str]:
