@@ -4,9 +4,11 @@ Unit vectors with cosine of at least c lie within a squared distance of 2 - 2c.
 a rotation that spreads every vector evenly, its coordinates are cut into blocks of a
 few dimensions. If the whole squared distance keeps within the budget, then that of
 at least one block keeps within the block's proportional share. Each block is thus
-range-joined on its own: a vector goes to its own cell of a grid and to the later
-cells that its range touches, and pairs that meet within the block's share are
-verified on the stored vectors in double precision.
+range-joined on its own: a vector goes to its own cell of a grid over half of the
+block's dimensions and to the later cells that its range touches. Inside a cell, sets of
+vectors are split again and again along the dimension in which they spread most, and
+only those near a split are compared across it. Pairs that meet within the block's
+share are verified on the stored vectors in double precision.
 """
 
 from __future__ import annotations
@@ -22,13 +24,15 @@ from pyspark.sql import functions as F
 from loomstar.llm.grouping import complete_runs, connected_components, in_tiles, stored
 from loomstar.llm.text_scan import mix
 
-BLOCK = 4  # dimensions in a block
+BLOCK = 8  # dimensions in a block
+GRID = 4  # of these the dimensions with grid cells
 CELL = 4.0  # width of a grid cell in units of the range searched
 TILE_VECTORS = 4096  # vectors compared in one task
 PAIRS = 100_000  # pairs verified at a time
+FEW = 2_000  # pairs not worth another split
 SLACK = 1e-9  # added to the budget so that rounding never loses a pair
 
-_OFFSETS = np.array(list(product((-1, 0, 1), repeat=BLOCK)))
+_OFFSETS = np.array(list(product((-1, 0, 1), repeat=GRID)))
 
 
 def rotate(vectors: np.ndarray) -> np.ndarray:
@@ -66,7 +70,7 @@ def _cells(cosine: float):
                     reach = np.sqrt((2 - 2 * cosine) / blocks + SLACK)
                     found = [[] for _ in range(len(part))]
                     for b in range(blocks):
-                        scaled = turned[:, b * BLOCK : (b + 1) * BLOCK] / (reach * CELL)
+                        scaled = turned[:, b * BLOCK : b * BLOCK + GRID] / (reach * CELL)
                         home = np.floor(scaled)
                         inside = scaled - home
                         for offset in _OFFSETS[len(_OFFSETS) // 2 :]:  # a pair meets once: in the later home cell
@@ -74,7 +78,7 @@ def _cells(cosine: float):
                             near = np.flatnonzero((gap * gap).sum(axis=1) <= 1.001 / CELL**2)
                             cell = home[near] + offset
                             key = np.zeros(len(near), np.uint64) + np.uint64(b + 1)
-                            for k in range(BLOCK):
+                            for k in range(GRID):
                                 key = mix(key + cell[:, k].astype(np.int64).astype(np.uint64))
                             for row, value in zip(near.tolist(), key.astype(np.int64).tolist()):
                                 found[row].append((b, value, not offset.any()))
@@ -131,23 +135,55 @@ def _links(cosine: float):
     return run
 
 
+def near_sets(points: np.ndarray, side: np.ndarray | None, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray | None]]:
+    """Sets of rows to compare: all pairs within the first set, or between the two.
+
+    Together they hold every pair of ``points`` within ``reach`` exactly once, and few others.
+    With ``side`` given, only pairs of different sides count.
+    """
+    everyone = np.arange(len(points))
+    waiting = [(everyone, None)] if side is None else [(everyone[side == side.min()], everyone[side != side.min()])]
+    while waiting:
+        a, b = waiting.pop()
+        pairs = len(a) * (len(a) - 1) // 2 if b is None else len(a) * len(b)
+        if not pairs:
+            continue
+        own = points[a if b is None else np.concatenate([a, b])]
+        spread = np.ptp(own, axis=0)
+        k = int(spread.argmax())
+        if pairs <= FEW or spread[k] <= 3 * reach:
+            yield a, b
+            continue
+        cut = np.median(own[:, k])
+        if cut == own[:, k].max():
+            cut = np.nextafter(cut, -np.inf)
+        parts = [(rows[points[rows, k] <= cut], rows[points[rows, k] > cut]) for rows in ((a,) if b is None else (a, b))]
+        strips = [(low[points[low, k] >= cut - reach], high[points[high, k] <= cut + reach]) for low, high in parts]
+        if b is None:
+            waiting += [(parts[0][0], None), (parts[0][1], None), strips[0]]
+        else:
+            waiting += list(zip(*parts)) + [(strips[0][0], strips[1][1]), (strips[0][1], strips[1][0])]
+
+
 def _linked(raw: np.ndarray, block: int, home: np.ndarray, side: np.ndarray | None, cosine: float):
     """Pairs of rows that reach the cosine and whose first block within its share is ``block``."""
     units = _units(raw)
     turned = rotate(units)
     share = (2 - 2 * cosine) / (turned.shape[1] // BLOCK) + SLACK
     own = turned[:, block * BLOCK : (block + 1) * BLOCK]
-    step = max(1, PAIRS // len(raw))
-    for at in range(0, len(raw), step):
-        apart = np.zeros((min(step, len(raw) - at), len(raw)))
-        for k in range(BLOCK):
-            apart += (own[at : at + step, k, None] - own[None, :, k]) ** 2
-        meet = (apart <= share) & (home[at : at + step, None] | home[None, :])
-        meet &= np.arange(at, at + len(apart))[:, None] < np.arange(len(raw))[None, :]
-        if side is not None:
-            meet &= side[at : at + step, None] != side[None, :]
-        a, b = np.nonzero(meet)
-        a += at
+    for first, second in near_sets(own, side, np.sqrt(share)):
+        others = first if second is None else second
+        step = max(1, PAIRS // len(others))
+        met = []
+        for at in range(0, len(first), step):
+            part = first[at : at + step]
+            apart = ((own[part, None] - own[None, others]) ** 2).sum(axis=2)
+            meet = (apart <= share) & (home[part, None] | home[None, others])
+            if second is None:
+                meet &= np.arange(at, at + len(part))[:, None] < np.arange(len(others))[None, :]
+            x, y = np.nonzero(meet)
+            met.append((part[x], others[y]))
+        a, b = (np.concatenate(x) for x in zip(*met))
         for cut in range(0, len(a), PAIRS):
             x, y = a[cut : cut + PAIRS], b[cut : cut + PAIRS]
             reached = (units[x] * units[y]).sum(axis=1) >= cosine

@@ -70,7 +70,7 @@ def test_near_duplicates_of_an_empty_table(spark):
 def test_signatures_within_the_allowed_errors_share_a_key():
     rng = np.random.default_rng(1)
     for errors in (nd.Matching(3, 85).max_errors, nd.Matching(5, 80).max_errors):
-        one = rng.integers(0, 256, (200, nd.HASHES), dtype=np.uint8)
+        one = rng.integers(0, 1 << 16, (200, nd.HASHES), dtype=np.uint16)
         two = one.copy()
         for row in two:
             row[rng.choice(nd.HASHES, errors, replace=False)] ^= 255
@@ -115,3 +115,20 @@ def test_spanning_links_compare_only_different_sides():
     side = np.array([0, 0, 1, 1])
     links = spanning_links(4, side, lambda i, others: np.ones(len(others), bool))
     assert all(side[a] != side[b] for a, b in links) and len(links) == 3
+
+
+@pytest.mark.parametrize("sides", [1, 2])
+def test_near_sets_hold_every_close_pair_once_and_few_others(sides):
+    rng = np.random.default_rng(8)
+    points = np.concatenate([rng.normal(size=(1500, 4)), np.repeat(rng.normal(size=(1, 4)), 40, axis=0)])
+    side = rng.integers(0, 2, len(points)) if sides == 2 else None
+    found, compared = [], 0
+    for a, b in se.near_sets(points, side, 0.2):
+        pairs = np.stack(np.meshgrid(a, a if b is None else b), axis=-1).reshape(-1, 2)
+        pairs = np.sort(pairs[pairs[:, 0] < pairs[:, 1]] if b is None else pairs, axis=1)
+        compared += len(pairs)
+        found.append(pairs[((points[pairs[:, 0]] - points[pairs[:, 1]]) ** 2).sum(axis=1) <= 0.04])
+    apart = ((points[:, None] - points[None]) ** 2).sum(axis=2)
+    close = np.argwhere(np.triu(apart <= 0.04, 1) & (True if side is None else side[:, None] != side[None]))
+    assert sorted(map(tuple, np.concatenate(found))) == sorted(map(tuple, close))
+    assert compared < 0.25 * len(points) ** 2 / 2
