@@ -1,12 +1,13 @@
 """Near-duplicate documents by a multi-index Hamming join of minhash signatures.
 
-Every document gets a signature of one byte per hash function. Two documents whose
-shingle sets have similarity s agree in each byte with probability of at least s, so
-almost all pairs worth linking differ in at most ``max_errors`` bytes. Signatures are
+Every document gets a signature of two bytes per hash function. Two documents whose
+shingle sets have similarity s agree in each pair of bytes with probability of at least s,
+so almost all pairs worth linking differ in at most ``max_errors`` of them. Signatures are
 cut into chunks, and the allowed errors are shared out among the chunks: by the
 pigeonhole principle any pair within ``max_errors`` agrees in some chunk up to that
-chunk's own allowance. An allowance of one is enumerated by leaving out each byte of
-the chunk in turn. Documents that share such a key are compared by signature, and
+chunk's own allowance. An allowance of one is enumerated by leaving out each hash
+function of the chunk in turn. Such a key holds 48 bits or more, so unrelated documents
+hardly ever share one, however many there are. Those that do are compared by signature, and
 the resulting groups are confirmed on their full shingle sets.
 """
 
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from loomstar.llm.grouping import complete_runs, connected_components, in_tiles, spanning_links, stored
 from loomstar.llm.text_scan import Scan, blocks, mix, shingles
 
-HASHES = 64  # signature bytes
-CHUNK = 4  # bytes in a chunk
+HASHES = 64  # hash functions
+CHUNK = 4  # hash functions in a chunk
 MISS = 1e-4  # accepted chance that a pair exactly at the similarity exceeds the allowed errors
 TILE_DOCUMENTS = 4096  # signatures compared in one task
 TILE_SHINGLES = 2_000_000  # shingles confirmed in one task
@@ -43,7 +44,7 @@ class Matching:
 
     @property
     def max_errors(self) -> int:
-        """Signature bytes that may differ: exceeded with a chance of at most MISS at the similarity itself."""
+        """Hash functions that may differ: exceeded with a chance of at most MISS at the similarity itself."""
         p, beyond, errors = 1 - self.percent / 100, 1.0, -1
         while beyond > MISS:
             errors += 1
@@ -52,13 +53,14 @@ class Matching:
 
 
 def signature(found: np.ndarray) -> bytes:
-    """One byte per hash function: a digest of the smallest hashed shingle."""
+    """A digest of the smallest hashed shingle per hash function: all first bytes, then all second ones."""
     low = np.full(HASHES, 0xFFFFFFFF, np.uint32)
     values = (found >> np.uint64(32)).astype(np.uint32)
     for at in range(0, len(values), 16_384):
         hashed = (values[at : at + 16_384, None] ^ _SEEDS) * _FACTORS
         low = np.minimum(low, hashed.min(axis=0))
-    return (mix(low) >> np.uint64(56)).astype(np.uint8).tobytes()
+    digests = mix(low) >> np.uint64(48)
+    return np.concatenate([digests >> np.uint64(8), digests & np.uint64(255)]).astype(np.uint8).tobytes()
 
 
 def chunk_keys(signatures: np.ndarray, max_errors: int) -> np.ndarray:
@@ -73,11 +75,11 @@ def chunk_keys(signatures: np.ndarray, max_errors: int) -> np.ndarray:
         raise ValueError(f"{max_errors} errors cannot be shared out among {chunks} chunks with at most one each")
     keys = []
     for i in range(chunks):
-        part = signatures[:, i * CHUNK : (i + 1) * CHUNK].astype(np.uint64)
+        part = mix(signatures[:, i * CHUNK : (i + 1) * CHUNK].astype(np.uint64) + np.uint64(1))
         for gone in range(CHUNK) if i < spare else [None]:
             key = np.full(len(part), 1 + i * (CHUNK + 1) + (0 if gone is None else gone + 1), np.uint64)
             for k in range(CHUNK):
-                key = (key << np.uint64(8)) | (part[:, k] if k != gone else np.uint64(0))
+                key = mix(key + (part[:, k] if k != gone else np.uint64(0)))
             keys.append(key.astype(np.int64))
     return np.stack(keys, axis=1)
 
@@ -102,13 +104,14 @@ def _keyed(max_errors: int):
         for frame in frames:
             for at in range(0, len(frame), 4096):
                 part = frame.iloc[at : at + 4096]
-                keys = chunk_keys(np.frombuffer(b"".join(part["signature"]), np.uint8).reshape(-1, HASHES), max_errors)
+                both = np.frombuffer(b"".join(part["signature"]), np.uint8).reshape(-1, 2, HASHES)
+                keys = chunk_keys(both[:, 0].astype(np.uint16) << 8 | both[:, 1], max_errors)
                 each = np.repeat(np.arange(len(part)), keys.shape[1])
                 yield pd.DataFrame(
                     {
                         "key": keys.ravel(),
                         "doc_id": part["doc_id"].to_numpy()[each],
-                        "signature": part["signature"].to_numpy()[each],
+                        "signature": np.array([x[:HASHES] for x in part["signature"]], object)[each],
                     }
                 )
 
@@ -119,7 +122,7 @@ TILE = ["tile_a", "tile_b"]
 
 
 def _near_signatures(max_errors: int):
-    """Links among the documents of each tile whose signatures differ in at most ``max_errors`` bytes."""
+    """Links among the documents of each tile whose signatures differ in at most ``max_errors`` (first) bytes."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, bounds in complete_runs(frames, ["key", *TILE]):
