@@ -108,7 +108,7 @@ COMMON = {"a", "all", "and", "any", "are", "by", "in", "is", "no", "of", "or", "
 # and the licences of the BSD family differ in single paragraphs, so these are compared from end to end.
 PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
 OPENING = r"^[^\p{L}\p{N}]*+[^\n]++\n[^\p{L}\p{N}]*+[^\n]++"
-BSD_TEXT = r"(?is)\bRedistribution and use in source.{1,3000}?\bsuch\W+damage"
+BSD_BEGIN, BSD_END = "Redistribution and use in source", r"(?is)^.*?\bsuch\W+damage"
 TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 
 
@@ -173,8 +173,11 @@ def own_licences(files: DataFrame) -> DataFrame:
     text = F.col("text").cast("string")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(pattern))
     paragraphs = F.filter(F.split(text, PARAGRAPH_END), lambda x: x.contains("\n") & x.rlike(pattern))
+    after = F.split(text, rf"(?i)\b{BSD_BEGIN}")  # each part is searched once, however long it is
+    ends = F.transform(F.slice(after, 2, F.greatest(F.size(after) - 1, F.lit(0))), lambda x: F.regexp_extract(x, BSD_END, 0))
+    bsd = F.transform(F.filter(ends, lambda x: x != ""), lambda x: F.concat(F.lit(BSD_BEGIN), x))
     others = F.filter(
-        F.concat(F.array(F.regexp_extract(text, OPENING, 0)), F.regexp_extract_all(text, F.lit(BSD_TEXT), F.lit(0))),
+        F.concat(F.array(F.regexp_extract(text, OPENING, 0)), bsd),
         lambda x: x.rlike(pattern),
     )
 
