@@ -9,6 +9,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loomstar.session import stored
+
+MOST_BYTES = 24_000_000  # of labelled text that a classifier learns from
+
 
 def held_out(doc_id: Column) -> Column:
     """One fifth of all documents, chosen by a checksum of the id, never teaches a classifier."""
@@ -19,7 +23,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: d
     """``text`` and ``label`` of at most ``most[value]`` taught documents per label value.
 
     The documents are chosen by a hash of their id. Rows without an id, a label or a
-    text are left out.
+    text are left out, and of rows that repeat an id the text first in order counts. Texts
+    are taken whole, as long as all of them together keep within MOST_BYTES.
     """
     taught = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
     taught = taught.where(~held_out(F.col("doc_id"))).dropDuplicates(["doc_id"])
@@ -32,7 +37,13 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: d
         chosen = chosen.union(part)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     found = texts.where("text is not null").join(F.broadcast(chosen), "doc_id")  # at most the sum of the bounds
-    return found.orderBy("doc_id", "text").select("text", "label").toPandas()
+    found = stored(found.groupBy("doc_id", "label").agg(F.min("text").alias("text")), "labelled_texts")
+    kept, total = [], 0
+    for row in found.select("doc_id", F.octet_length("text").alias("size")).orderBy(F.xxhash64("doc_id")).collect():
+        if total + row["size"] <= MOST_BYTES:
+            kept.append(row["doc_id"])
+            total += row["size"]
+    return found.where(F.col("doc_id").isin(kept)).orderBy("doc_id").select("text", "label").toPandas()
 
 
 def with_score(documents: DataFrame, scores: Callable[[Sequence[str | None]], np.ndarray], name: str) -> DataFrame:

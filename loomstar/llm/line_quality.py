@@ -27,6 +27,7 @@ MOST_REPEATED = 50  # percent of words in repeated three-word windows
 LEAST_CONTENT = 0.5
 MOST_GOOD, MOST_BAD = 1000, 600  # labelled documents that teach the line labels
 ROUNDS = 150
+MOST_OTHER = 0.4  # share of a labelled text's words that may lie in lines of the other kind
 
 
 @dataclass
@@ -143,19 +144,43 @@ class LineLabels:
 
 
 def fit(texts: list[str], labels: np.ndarray) -> LineLabels:
-    """Maximise the likelihood of the texts' labels, each held by all lines of its text.
+    """Learn what tells content lines from boilerplate, given labels of whole texts.
 
+    A text's label says what most of it is, not what every line is. So the lines first
+    all take the label of their text. Those that then look like the other kind change
+    over, the clearest first and up to MOST_OTHER of the text, and the rest is learnt again.
     Without labels of both kinds every line is content.
     """
     if len(set(np.asarray(labels).tolist())) < 2:
         return LineLabels(np.eye(1, 9)[0], 1.0)
     parts = [read_lines(part) for _, part in blocks(texts)]
-    features = np.concatenate([p.features for p in parts])
+    features, words = np.concatenate([p.features for p in parts]), np.concatenate([p.words for p in parts])
     bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p.bounds) for p in parts]))])
     truth = np.repeat(np.asarray(labels, float), np.diff(bounds))
+    first = learn(features, bounds, truth)
+    return learn(features, bounds, changed_over(features @ first.weights, truth, words, bounds))
+
+
+def changed_over(lead: np.ndarray, truth: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The lines' labels after those have changed whose ``lead`` of content speaks against them."""
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    against = np.where(truth > 0, -lead, lead)
+    order = np.lexsort((-against, text))
+    before = np.concatenate([[0], np.cumsum(words[order])])
+    used = before[1:] - before[bounds[:-1]][text]  # words up to this line, the clearest lines first
+    limit = MOST_OTHER * np.bincount(text, words, len(bounds) - 1)[text]
+    out = truth.copy()
+    other = order[(against[order] > 0) & (used <= limit)]
+    out[other] = 1 - out[other]
+    return out
+
+
+def learn(features: np.ndarray, bounds: np.ndarray, truth: np.ndarray) -> LineLabels:
+    """Maximise the likelihood of the lines' labels ``truth``."""
     joined = np.ones(len(truth), bool)
     joined[bounds[1:] - 1] = False
     pairs = np.flatnonzero(joined)
+    same = float((truth[pairs] == truth[pairs + 1]).sum())
     weights, coupling = np.zeros(features.shape[1]), 0.5
     mean, square = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
     for step in range(1, ROUNDS + 1):
@@ -177,7 +202,7 @@ def fit(texts: list[str], labels: np.ndarray) -> LineLabels:
         chance = 1 / (1 + np.exp(-np.clip(ahead + behind - own, -40, 40)))
         a, b = ahead[pairs], behind[pairs + 1]
         equal, other = coupling + np.logaddexp(a + b, 0), np.logaddexp(a, b)
-        slope = np.append(features.T @ (truth - chance), (1 - 1 / (1 + np.exp(other - equal))).sum()) / len(labels)
+        slope = np.append(features.T @ (truth - chance), same - (1 / (1 + np.exp(other - equal))).sum()) / (len(bounds) - 1)
         slope -= 0.01 * np.append(weights, 10 * coupling)
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope**2 - square)

@@ -4,7 +4,8 @@ A document has two kinds of terms. Its wording is its words, and short runs of c
 where a script may have no spaces, hashed and weighted by TF-IDF. Its style is all runs
 of three characters by their kind, and repeated words and lines. The weighted term
 vectors of the labelled documents are reduced by singular value decomposition, each
-kind on its own, so that neither drowns the other. The reduced
+kind on its own, so that neither drowns the other. How much either counts is chosen by
+how well the labelled documents then judge each other. The reduced
 vectors, whose number is bounded, go to every task, which compares each document with
 all of them.
 """
@@ -23,7 +24,8 @@ from loomstar.llm.text_scan import Scan, blocks, distinct
 MOST_GOOD, MOST_BAD = 2000, 1000  # labelled documents that vote
 LATENT = 24  # dimensions kept of the style
 WORDING = 48  # dimensions kept of the wording
-STYLE = 0.65  # weight of the style in a similarity; the rest is the wording's
+STYLES = (0.5, 0.35, 0.65, 0.8)  # weights to choose from for the style; the rest is the wording's
+JUDGES = 400  # labelled documents that choose the weight
 BUCKETS = 1 << 16  # for hashed words
 RUN = 6  # bytes: two Chinese characters or three Cyrillic letters
 NEIGHBOURS = 25
@@ -44,18 +46,19 @@ def term_shares(texts: list[bytes]) -> np.ndarray:
     """Per text the share of each run of three kinds of characters, and of repeated words and lines."""
     scan = Scan(texts)
     kinds = _KIND[scan.data]
-    runs = np.zeros(len(kinds), np.int64)
-    if len(kinds) > 2:
-        runs[:-2] = (kinds[:-2] * KINDS + kinds[1:-1]) * KINDS + kinds[2:]
+    newline = _KIND[10]
+    after = np.append(kinds[1:], [newline, newline])
+    after[scan.bounds[1:] - 1] = newline  # what follows the end of a text does not count
+    runs = (kinds * KINDS + after[:-1]) * KINDS + after[1:]
     words, (begin, end) = scan.word_hashes(), scan.lines()
     lines, line_bounds = scan.hashes(begin, end), np.searchsorted(begin, scan.bounds)
     out = np.zeros((len(texts), TERMS))
     for i in range(len(texts)):
         a, b = scan.bounds[i], scan.bounds[i + 1] - 1
         own = words[scan.words[i] : scan.words[i + 1]]
-        if b - a < 3 or not len(own):
+        if not len(own):
             continue
-        out[i, : KINDS**3] = np.bincount(runs[a : b - 2], minlength=KINDS**3) / (b - a - 2)
+        out[i, : KINDS**3] = np.bincount(runs[a:b], minlength=KINDS**3) / (b - a)
         own_lines = lines[line_bounds[i] : line_bounds[i + 1]]
         out[i, -3] = (own[1:] == own[:-1]).mean() if len(own) > 1 else 0
         out[i, -2] = (own[2:] == own[:-2]).mean() if len(own) > 2 else 0
@@ -132,12 +135,34 @@ class Neighbours:
     weights: np.ndarray
     empty: float
     wording: Wording | None = None
+    style: float = STYLES[0]
 
     def place(self, shares: np.ndarray, counts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
-        """Style and wording side by side, so that a cosine is the mean of both, weighted by STYLE."""
+        """Style and wording side by side, so that a cosine is the mean of both, weighted by ``style``."""
         style = _unit((shares - self.centre) @ self.axes)
         wording = self.wording.place(counts, len(shares))
-        return np.hstack([np.sqrt(STYLE) * style, np.sqrt(1 - STYLE) * wording]).astype(np.float32)
+        return np.hstack([np.sqrt(self.style) * style, np.sqrt(1 - self.style) * wording]).astype(np.float32)
+
+    def vote(self, near: np.ndarray) -> np.ndarray:
+        """Share of good quality per row, from its cosines with all labelled documents."""
+        count = min(NEIGHBOURS, near.shape[1])
+        best = np.argpartition(-near, count - 1, axis=1)[:, :count]
+        weight = (np.take_along_axis(near, best, axis=1) + 1.0) ** 4 * self.weights[best]
+        return (weight * self.labels[best]).sum(axis=1) / np.maximum(weight.sum(axis=1), 1e-12)
+
+    def choose_style(self) -> None:
+        """Take the weight of the style with which some labelled documents are judged best by all others."""
+        judged = np.arange(0, len(self.labels), max(1, len(self.labels) // JUDGES))
+        style, wording = np.split(self.vectors / np.sqrt([0.5]), [LATENT], axis=1)  # placed with equal weights
+        near = [part[judged] @ part.T for part in (style, wording)]
+
+        def error(weight: float) -> float:
+            both = weight * near[0] + (1 - weight) * near[1]
+            both[np.arange(len(judged)), judged] = -1.0
+            return float((self.weights[judged] * np.abs(self.vote(both) - self.labels[judged])).mean())
+
+        self.style = min(STYLES, key=error)
+        self.vectors = np.hstack([np.sqrt(self.style) * style, np.sqrt(1 - self.style) * wording]).astype(np.float32)
 
     def scores(self, texts: Sequence[str | None]) -> np.ndarray:
         """Share of good quality among the nearest labelled documents, weighted by similarity."""
@@ -149,11 +174,7 @@ class Neighbours:
             placed = self.place(shares, word_counts(part)) if len(self.labels) else None
             for at in range(0, len(known) if len(self.labels) else 0, 512):
                 rows = known[at : at + 512]
-                near = placed[rows] @ self.vectors.T
-                count = min(NEIGHBOURS, near.shape[1])
-                best = np.argpartition(-near, count - 1, axis=1)[:, :count]
-                weight = (np.take_along_axis(near, best, axis=1) + 1.0) ** 4 * self.weights[best]
-                found[rows] = (weight * self.labels[best]).sum(axis=1) / np.maximum(weight.sum(axis=1), 1e-12)
+                found[rows] = self.vote(placed[rows] @ self.vectors.T)
             out.append(found)
         return np.clip(np.concatenate(out), 0, 1) if out else np.zeros(0)
 
@@ -186,6 +207,7 @@ def fit(texts: Sequence[str], labels: np.ndarray, prior: float | None = None) ->
     weights = np.where(labels > 0, prior / max(share, 1e-9), (1 - prior) / max(1 - share, 1e-9))
     model = Neighbours(centre, axes, np.zeros(0), labels, weights, 0.0, fit_wording(words, len(shares)))
     model.vectors = model.place(shares, words)
+    model.choose_style()
     return model
 
 
@@ -194,7 +216,7 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     Returns per row ``doc_id``, ``held_out`` (the document never teaches), ``score``
     (0 to 1, higher: likelier good) and ``predicted`` (1 from 0.3 on). Texts that are
-    NULL, hold no word or fewer than three bytes score 0; so does every text when there are no labels. At
+    NULL or hold no word score 0; so does every text when there are no labels. At
     most MOST_GOOD good and MOST_BAD bad documents vote.
     """
     sample = labelled_sample(documents, labels, "quality", {1: MOST_GOOD, 0: MOST_BAD})

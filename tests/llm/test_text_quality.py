@@ -1,6 +1,7 @@
 """Classifiers, line rules, pseudonyms and licences. All texts, insults and numbers are made up for the tests."""
 
 import random
+import zlib
 import re
 from collections import Counter
 from datetime import datetime
@@ -9,8 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loomstar.llm import licences, line_quality, pseudonyms, quality_neighbours, toxicity
-from loomstar.llm.labelled import held_out
+from loomstar.llm import labelled, licences, line_quality, pseudonyms, quality_neighbours, toxicity
+from loomstar.llm.labelled import held_out, labelled_sample
 
 WORDS = ["river", "stone", "garden", "window", "letter", "bridge", "summer", "paper", "market", "silver"]
 
@@ -294,3 +295,41 @@ def test_the_wording_of_real_licence_files_is_known(spark):
     found = {r.doc_id: r.licence for r in licences.file_licences(files).collect()}
     assert [found[2 * i] for i in range(len(texts))] == [name for name, _ in texts]
     assert [found[2 * i + 1] for i in range(len(texts))] == [name for name, _ in texts]
+
+
+def test_labelled_texts_are_whole_and_bounded_and_each_id_teaches_once(spark, monkeypatch):
+    monkeypatch.setattr(labelled, "MOST_BYTES", 50_000)
+    ids = [i for i in range(200) if zlib.crc32(str(i).encode()) % 5]
+    texts = {i: "long " * 20_000 if i % 7 == 0 else f"short text {i}" for i in ids}
+    rows = [(i, t) for i, t in texts.items()] + [(ids[1], "z repeated id")] * 500
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in ids], "doc_id long, quality int")
+    got = labelled_sample(docs, labels, "quality", {1: 1000, 0: 1000})
+    assert sorted(got["text"]) == sorted(t for t in texts.values() if len(t) < 50_000)
+
+
+def test_a_bsd_text_of_any_length_is_known(spark):
+    body = next(text for name, text in licences.WORDINGS if name == "BSD-3-Clause" and len(text) > 500)
+    spread = body.replace(" ", " " * 40)  # more white space than words
+    found = licences.own_licences(spark.createDataFrame([(1, "Preface.\n\n" + spread)], "doc_id long, text string")).first()
+    assert found.own_licence == "BSD-3-Clause" and found.similarity > 0.9
+
+
+def test_texts_of_one_or_two_bytes_are_judged_like_others():
+    texts = ["a", "b", "ab", "!"] * 20 + ["###", "#|", "#", "##"] * 20
+    model = quality_neighbours.fit(texts, np.repeat([1, 0], 80))
+    good, bad, nothing = model.scores(["a", "#", " "])
+    assert good > 0.7 and bad < 0.3 and nothing == 0
+
+
+def test_a_single_boilerplate_line_between_sentences_is_found():
+    rng = random.Random(9)
+    menu = "Home | About | Contact | Login"
+    bad = ["\n".join([menu, "Share | Print | Email", "HOT OFFER!!! 50% OFF!!!"] * 4 + _prose(rng).split("\n")[:2]) for _ in range(60)]
+    good = [_prose(rng) + (f"\n{menu}\n{_prose(rng)}" if i % 4 == 0 else "") for i in range(60)]
+    model = line_quality.fit(good + bad, np.repeat([1, 0], 60))
+    sentences = _prose(rng).split("\n")[:4]
+    for place in range(1, 4):
+        lines = [*sentences[:place], menu, *sentences[place:]]
+        found = model.content(line_quality.read_lines(["\n".join(lines).encode()]))
+        assert found.tolist() == [line != menu for line in lines]
