@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loomstar.llm.text_scan import hand_over
 from loomstar.session import stored
 
 MOST_BYTES = 24_000_000  # of labelled text that a classifier learns from
@@ -49,7 +50,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: d
 def with_score(documents: DataFrame, scores: Callable[[Sequence[str | None]], np.ndarray], name: str) -> DataFrame:
     """Add a column ``name`` with the score of every whole ``text``, from 0 to 1."""
     run = F.pandas_udf(lambda texts: pd.Series(scores(texts.tolist()), dtype="float64"), "double")
-    return documents.withColumn(name, run(F.col("text").cast("string")))
+    return hand_over(documents).withColumn(name, run(F.col("text").cast("string")))
 
 
 def scored(documents: DataFrame, scores: Callable[[Sequence[str | None]], np.ndarray], threshold: float) -> DataFrame:

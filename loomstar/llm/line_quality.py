@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomstar.llm.labelled import labelled_sample
-from loomstar.llm.text_scan import Scan, blocks, distinct, mix, windows
+from loomstar.llm.text_scan import Scan, blocks, distinct, hand_over, mix, windows
 
 SYMBOLS = b"#*$%&|<>"
 FEWEST_WORDS = 50
@@ -238,7 +238,7 @@ def quality_rules(documents: DataFrame, labels: DataFrame) -> DataFrame:
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judge = F.pandas_udf(run, ", ".join(f"{name} long" for name in names) + ", content_share double")
     judged = judge(F.col("text").cast("string")).alias("x")
-    found = documents.select(F.col("doc_id").cast("long").alias("doc_id"), judged).select("doc_id", "x.*")
+    found = hand_over(documents).select(F.col("doc_id").cast("long").alias("doc_id"), judged).select("doc_id", "x.*")
     repeated = F.col("n_repeat_words") * 100 > F.col("n_words") * MOST_REPEATED
     out = found.withColumn("base_failed", (F.col("n_words") < FEWEST_WORDS) | repeated)
     return out.withColumn("kept", ~F.col("base_failed") & (F.col("content_share") >= LEAST_CONTENT))

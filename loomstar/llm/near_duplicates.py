@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomstar.llm.grouping import complete_runs, connected_components, in_tiles, spanning_links, stored
-from loomstar.llm.text_scan import Scan, blocks, mix, shingles
+from loomstar.llm.text_scan import SHORT_ROWS, Scan, blocks, hand_over, mix, shingles
 
 HASHES = 64  # hash functions
 CHUNK = 4  # hash functions in a chunk
@@ -198,12 +198,12 @@ def near_duplicates(documents: DataFrame, matching: Matching = Matching()) -> Da
     copies costs one row; groups too large for one task are compared in tiles.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = docs.select("doc_id", _signed(matching)("text").alias("x")).select("doc_id", "x.*")
+    signed = hand_over(docs).select("doc_id", _signed(matching)("text").alias("x")).select("doc_id", "x.*")
     signed = stored(signed, "signatures")
 
     classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_key", "signature")
     classes = stored(classes.agg(F.min("doc_id").alias("doc_id")), "distinct_sets")
-    keyed = classes.select("doc_id", "signature").mapInPandas(
+    keyed = hand_over(classes, SHORT_ROWS).select("doc_id", "signature").mapInPandas(
         _keyed(matching.max_errors), "key long, doc_id long, signature binary"
     )
     tiles = in_tiles(keyed.withColumn("one", F.lit(1)), ["key"], "doc_id", "one", TILE_DOCUMENTS).drop("one")
@@ -215,7 +215,7 @@ def near_duplicates(documents: DataFrame, matching: Matching = Matching()) -> Da
     weighed = weighed.groupBy("doc_id", "group_id").agg(F.max("n_shingles").alias("n_shingles"))
     sized = in_tiles(weighed, ["group_id"], "doc_id", "n_shingles", TILE_SHINGLES).drop("n_shingles")
     texts = docs.join(sized, "doc_id").repartition("group_id", *TILE).sortWithinPartitions("group_id", *TILE)
-    links = texts.mapInPandas(_near_sets(matching), "a long, b long")
+    links = hand_over(texts).mapInPandas(_near_sets(matching), "a long, b long")
     components = connected_components(links).withColumnRenamed("id", "class_id")
 
     members = classes.select("set_key", F.col("doc_id").alias("class_id")).join(components, "class_id", "left")

@@ -52,7 +52,7 @@ def term_shares(texts: list[bytes]) -> np.ndarray:
     runs = (kinds * KINDS + after[:-1]) * KINDS + after[1:]
     words, (begin, end) = scan.word_hashes(), scan.lines()
     lines, line_bounds = scan.hashes(begin, end), np.searchsorted(begin, scan.bounds)
-    out = np.zeros((len(texts), TERMS))
+    out = np.zeros((len(texts), TERMS), np.float32)
     for i in range(len(texts)):
         a, b = scan.bounds[i], scan.bounds[i + 1] - 1
         own = words[scan.words[i] : scan.words[i + 1]]
@@ -167,7 +167,7 @@ class Neighbours:
     def scores(self, texts: Sequence[str | None]) -> np.ndarray:
         """Share of good quality among the nearest labelled documents, weighted by similarity."""
         out = []
-        for _, part in blocks(texts, 1_000_000):
+        for _, part in blocks(texts):
             shares = term_shares(part)
             found = np.full(len(part), self.empty)
             known = np.flatnonzero(shares.any(axis=1))
@@ -187,7 +187,8 @@ def fit(texts: Sequence[str], labels: np.ndarray, prior: float | None = None) ->
         rows.append(term_shares(part))
         owner, bucket, count = word_counts(part)
         counts.append((owner + at, bucket, count))
-    shares = np.concatenate(rows) if rows else np.zeros((0, TERMS))
+    shares = np.concatenate(rows) if rows else np.zeros((0, TERMS), np.float32)
+    del rows
     known = shares.any(axis=1)
     shares, labels = shares[known], labels[known]
     if not len(labels):
@@ -196,11 +197,13 @@ def fit(texts: Sequence[str], labels: np.ndarray, prior: float | None = None) ->
     owner, bucket, count = (np.concatenate(x) for x in zip(*counts))
     kept = known[owner]
     words = ((np.cumsum(known) - 1)[owner[kept]], bucket[kept], count[kept])
+    del counts, owner, bucket, count, kept
     documents = (shares > 0).sum(axis=0)
     rarity = np.where(documents > 0, np.log1p(len(shares) / np.maximum(documents, 1)), 0)
     centre = shares.mean(axis=0)
-    weighted = (shares - centre) * rarity
-    values, vectors = np.linalg.eigh(weighted.T @ weighted)
+    weighted = (shares - centre) * rarity.astype(np.float32)
+    values, vectors = np.linalg.eigh((weighted.T @ weighted).astype(np.float64))
+    del weighted
     axes = rarity[:, None] * vectors[:, ::-1][:, :LATENT]
     share = labels.mean()
     prior = share if prior is None else prior

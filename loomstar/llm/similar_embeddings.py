@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomstar.llm.grouping import complete_runs, connected_components, in_tiles, stored
-from loomstar.llm.text_scan import mix
+from loomstar.llm.text_scan import SHORT_ROWS, hand_over, mix
 
 BLOCK = 8  # dimensions in a block
 GRID = 4  # of these the dimensions with grid cells
@@ -219,7 +219,7 @@ def similar_embeddings(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame
     distinct = stored(distinct.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct_vectors")
 
     schema = "vec_id long, copies long, label string, vector array<float>, cells array<struct<block:int,cell:long,home:boolean>>"
-    placed = distinct.withColumn("size", F.size("vector")).mapInPandas(_cells(cosine), schema)
+    placed = hand_over(distinct, SHORT_ROWS).withColumn("size", F.size("vector")).mapInPandas(_cells(cosine), schema)
     placed = placed.withColumn("size", F.size("vector")).select("*", F.inline("cells")).drop("cells")
     keys = ["label", "size", "block", "cell"]
     tiles = in_tiles(placed.withColumn("one", F.lit(1)), keys, "vec_id", "one", TILE_VECTORS).drop("one")

@@ -10,12 +10,23 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+from pyspark.sql import DataFrame
 
+TEXT_ROWS, SHORT_ROWS = 500, 10_000  # rows that Spark hands to Python at a time: whole texts, and short rows
 BLOCK_BYTES = 500_000  # texts scanned together; one longer text forms its own block
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+def hand_over(rows: DataFrame, at_a_time: int = TEXT_ROWS) -> DataFrame:
+    """``rows``, after setting how many of them Python gets at a time: ten thousand long texts may not fit a worker.
+
+    This is a setting of the session, so it also holds for what runs later, until it is set again.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", at_a_time)
+    return rows
+
+
 def as_bytes(text: str | None) -> bytes:
     """UTF-8 bytes of a text; NULL counts as empty."""
     return text.encode("utf-8", "surrogatepass") if isinstance(text, str) else b""
