@@ -18,12 +18,12 @@ from loomstar.operators import aggregates as agg
 from loomstar.operators import checks
 from loomstar.operators.detail import DETAIL_COLUMNS, order_detail
 from loomstar.operators.keys import assign_ids, max_id
-from loomstar.plans import duplicate_customers, incremental, recommendations, reports, source_comparison, warehouse
+from loomstar.plans import customers, duplicate_customers, incremental, pull_history, recommendations, reports, source_comparison, warehouse
 from loomstar.schemas import CUSTOMER_REPORT, SOURCE_SCHEMAS
 from loomstar.session import new_folder, stored
 from loomstar.sources import consolidate, profile
-from loomstar.sources.readers import read_sources, read_star, table_path
-from loomstar.streaming.pulled_orders import PulledOrdersToReport
+from loomstar.sources.readers import read_sources, read_star, read_table, table_path
+from loomstar.streaming.pulled_orders import PULLED_ORDERS, PulledOrdersToReport
 
 CUSTOMER_MONTH = ["customer_id", "report_period"]
 
@@ -485,3 +485,26 @@ def stream_sources_to_report(spark: SparkSession, folder: str) -> DataFrame:
     pulls = table_path(folder, "craft_market_wide_pulls") + "*"  # a stream takes a single file only by a pattern
     path.start(pulls, new_folder(spark, "stream_checkpoint")).awaitTermination()
     return store.current()
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's new customers in the months that follow."""
+    return customers.customer_retention(read_star(spark, folder))
+
+
+def loyalty_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer's recency, frequency and spend with a score from 1 to 5 each."""
+    return customers.loyalty_scores(read_star(spark, folder))
+
+
+def dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each address, birthday and category held, from the nightly pulls; written as a table of its own."""
+    history = pull_history.dimension_history(read_table(spark, folder, "craft_market_wide_pulls", PULLED_ORDERS))
+    path = new_folder(spark, "dimension_history")
+    history.write.parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
+def order_stage_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each craftsman's orders stay in each status, from the nightly pulls."""
+    return pull_history.order_stage_times(read_table(spark, folder, "craft_market_wide_pulls", PULLED_ORDERS))

@@ -7,7 +7,7 @@ from loomstar.reference_sql import statements
 from loomstar.schemas import SOURCE_SCHEMAS, STAR_SCHEMAS
 from tests.conftest import assert_same_rows, duck_rows
 
-TABLES = list(SOURCE_SCHEMAS) + list(STAR_SCHEMAS)
+TABLES = [*SOURCE_SCHEMAS, *STAR_SCHEMAS, "craft_market_wide_pulls"]
 NAMES = sorted(statements())
 
 
