@@ -79,7 +79,8 @@ def word_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     buckets = (scan.hashes(begin, end) % np.uint64(BUCKETS)).astype(np.int64)
     keys = np.sort((np.searchsorted(scan.bounds, begin, side="right") - 1) * BUCKETS + buckets)
     first = np.flatnonzero(np.diff(keys, prepend=-1))
-    return keys[first] // BUCKETS, keys[first] % BUCKETS, np.sqrt(np.diff(np.append(first, len(keys))))
+    found, counts = keys[first], np.diff(np.append(first, len(keys)))
+    return (found // BUCKETS).astype(np.int32), (found % BUCKETS).astype(np.int32), np.sqrt(counts).astype(np.float32)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -96,8 +97,8 @@ class Wording:
 
     def weighted(self, counts: tuple[np.ndarray, np.ndarray, np.ndarray], size: int) -> np.ndarray:
         owner, bucket, count = counts
-        weight = count * self.rarity[bucket]
-        return weight / np.maximum(np.sqrt(np.bincount(owner, weight**2, size)), 1e-12)[owner]
+        weight = count * self.rarity[bucket].astype(np.float32)
+        return weight / np.maximum(np.sqrt(np.bincount(owner, weight**2, size)), 1e-12).astype(np.float32)[owner]
 
     def place(self, counts: tuple[np.ndarray, np.ndarray, np.ndarray], size: int) -> np.ndarray:
         return _unit(_products(counts[0], counts[1], self.weighted(counts, size), self.axes, size) - self.centre)
@@ -105,7 +106,10 @@ class Wording:
 
 def _products(owner: np.ndarray, term: np.ndarray, weight: np.ndarray, axes: np.ndarray, size: int) -> np.ndarray:
     """The sparse matrix with ``weight`` at (``owner``, ``term``), of ``size`` rows, times every axis."""
-    return np.stack([np.bincount(owner, weight * axis[term], size) for axis in axes], axis=1)
+    out = np.empty((size, len(axes)), np.float32)
+    for k, axis in enumerate(axes):
+        out[:, k] = np.bincount(owner, weight * axis[term], size)
+    return out
 
 
 def fit_wording(counts: tuple[np.ndarray, np.ndarray, np.ndarray], size: int) -> Wording:
@@ -113,13 +117,16 @@ def fit_wording(counts: tuple[np.ndarray, np.ndarray, np.ndarray], size: int) ->
     owner, bucket, _ = counts
     texts = np.bincount(bucket, minlength=BUCKETS)
     rarity = np.where(texts > 1, np.log1p(size / np.maximum(texts, 1)), 0)  # one text's own words link it to no other
-    space = Wording(rarity, np.random.default_rng(7).normal(size=(min(WORDING, size), BUCKETS)), np.zeros(0))
+    space = Wording(rarity, np.random.default_rng(7).normal(size=(min(WORDING, size), BUCKETS)).astype(np.float32), np.zeros(0))
     weight = space.weighted(counts, size)
     mean = np.bincount(bucket, weight, BUCKETS) / size
     for _ in range(6):
         placed = np.linalg.qr(_products(owner, bucket, weight, space.axes, size) - space.axes @ mean)[0]
-        back = _products(bucket, owner, weight, placed.T, BUCKETS) - np.outer(mean, placed.sum(axis=0))
+        space.axes = None  # as large as what comes next
+        back = _products(bucket, owner, weight, placed.T, BUCKETS)
+        back -= np.outer(mean.astype(np.float32), placed.sum(axis=0, dtype=np.float32))
         space.axes = np.linalg.qr(back)[0].T
+        del back
     space.centre, space.axes = space.axes @ mean, space.axes.astype(np.float32)
     return space
 
@@ -139,7 +146,7 @@ class Neighbours:
 
     def place(self, shares: np.ndarray, counts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
         """Style and wording side by side, so that a cosine is the mean of both, weighted by ``style``."""
-        style = _unit((shares - self.centre) @ self.axes)
+        style = _unit(shares @ self.axes - self.centre @ self.axes)
         wording = self.wording.place(counts, len(shares))
         return np.hstack([np.sqrt(self.style) * style, np.sqrt(1 - self.style) * wording]).astype(np.float32)
 
@@ -186,7 +193,7 @@ def fit(texts: Sequence[str], labels: np.ndarray, prior: float | None = None) ->
     for at, part in blocks(texts):
         rows.append(term_shares(part))
         owner, bucket, count = word_counts(part)
-        counts.append((owner + at, bucket, count))
+        counts.append((owner + np.int32(at), bucket, count))
     shares = np.concatenate(rows) if rows else np.zeros((0, TERMS), np.float32)
     del rows
     known = shares.any(axis=1)
@@ -196,7 +203,7 @@ def fit(texts: Sequence[str], labels: np.ndarray, prior: float | None = None) ->
         return Neighbours(np.zeros(TERMS), np.zeros((TERMS, LATENT)), nothing, labels, labels, 0.0)
     owner, bucket, count = (np.concatenate(x) for x in zip(*counts))
     kept = known[owner]
-    words = ((np.cumsum(known) - 1)[owner[kept]], bucket[kept], count[kept])
+    words = ((np.cumsum(known) - 1).astype(np.int32)[owner[kept]], bucket[kept], count[kept])
     del counts, owner, bucket, count, kept
     documents = (shares > 0).sum(axis=0)
     rarity = np.where(documents > 0, np.log1p(len(shares) / np.maximum(documents, 1)), 0)
@@ -204,7 +211,8 @@ def fit(texts: Sequence[str], labels: np.ndarray, prior: float | None = None) ->
     weighted = (shares - centre) * rarity.astype(np.float32)
     values, vectors = np.linalg.eigh((weighted.T @ weighted).astype(np.float64))
     del weighted
-    axes = rarity[:, None] * vectors[:, ::-1][:, :LATENT]
+    axes = (rarity[:, None] * vectors[:, ::-1][:, :LATENT]).astype(np.float32)
+    del vectors
     share = labels.mean()
     prior = share if prior is None else prior
     weights = np.where(labels > 0, prior / max(share, 1e-9), (1 - prior) / max(1 - share, 1e-9))

@@ -77,6 +77,17 @@ def passages(scan: Scan) -> tuple[np.ndarray, np.ndarray]:
     return np.maximum(scan.starts[scan.words[owner] + place * PASSAGE] - 1, 0), owner
 
 
+def picked(grams: list[np.ndarray], sizes: list[np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """The n-grams of the ``wanted`` passages (in order), which are numbered across all blocks of texts."""
+    out, first = [], 0
+    for block, size in zip(grams, sizes):
+        chosen = np.zeros(len(size), bool)
+        chosen[wanted[(wanted >= first) & (wanted < first + len(size))] - first] = True
+        out.append(block[np.repeat(chosen, size)])
+        first += len(size)
+    return np.concatenate(out)
+
+
 def fit(texts: Sequence[str], labels: np.ndarray) -> SubwordModel:
     """Learn from texts labelled 1 (toxic) or 0; with only one kind of label, every score is its share."""
     labels = np.asarray(labels, float)
@@ -102,8 +113,7 @@ def fit(texts: Sequence[str], labels: np.ndarray) -> SubwordModel:
         cuts = np.cumsum(np.bincount(owner, size, len(part)).astype(np.int64))[:-1]
         for k, own in enumerate(np.split(grams[-1], cuts)):
             spread[int(labels[at + k]), sorted_distinct(own)] += 1
-    grams, sizes, owner = np.concatenate(grams), np.concatenate(sizes), np.concatenate(owners)
-    begin = np.cumsum(sizes) - sizes
+    passage_sizes, sizes, owner = sizes, np.concatenate(sizes), np.concatenate(owners)
     known = np.flatnonzero(np.bincount(owner, minlength=len(labels)))
     target, leads = labels[known], np.searchsorted(owner, known)
     frequent = np.flatnonzero(spread.sum(axis=0) >= FEWEST)
@@ -120,14 +130,14 @@ def fit(texts: Sequence[str], labels: np.ndarray) -> SubwordModel:
     weights = np.where(number < len(frequent), np.log(rates[1] / rates[0]), 0).astype(np.float32)
     step = 0
     for _ in range(ROUNDS):
-        means = np.add.reduceat(weights[grams], np.minimum(begin, len(grams) - 1)) / np.maximum(sizes, 1)
+        sums = [np.add.reduceat(np.append(weights[g], 0), np.cumsum(n) - n) for g, n in zip(grams, passage_sizes)]
+        means = np.where(sizes > 0, np.concatenate(sums), 0) / np.maximum(sizes, 1)
         best = np.maximum.reduceat(means, leads)
         worst = np.flatnonzero(means >= np.repeat(best, np.diff(np.append(leads, len(owner)))))
         worst = worst[np.searchsorted(owner[worst], known)]
         size = sizes[worst]
         text = np.repeat(np.arange(len(worst)), size)
-        take = np.arange(size.sum()) + np.repeat(begin[worst] - (np.cumsum(size) - size), size)
-        bag, share = number[grams[take]], 1 / np.maximum(size, 1)
+        bag, share = number[picked(grams, passage_sizes, worst)], 1 / np.maximum(size, 1)
         for _ in range(STEPS):
             step += 1
             logits = np.bincount(text, (vectors @ head)[bag], len(worst)) * share + bias
