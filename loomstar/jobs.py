@@ -64,8 +64,10 @@ def craftsman_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def marketplace_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly marketplace-wide sales report over the whole star."""
-    return reports.marketplace_report(read_star(spark, folder))
+    """The monthly marketplace-wide sales report over the whole star, written as the view's whole new contents."""
+    view = incremental.marketplace_view(spark, new_folder(spark, "marketplace_view"))
+    view.replace_all(reports.marketplace_report(read_star(spark, folder)))
+    return view.read()
 
 
 def report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
