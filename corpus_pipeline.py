@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loomstar.llm import quality_neighbours, toxicity
 from loomstar.session import stored
-from loomstar.llm.labelled import labelled_sample, with_score
+from loomstar.llm.labelled import learnt, with_score
 from loomstar.llm.near_duplicates import Matching, near_duplicates
 from loomstar.llm.packing import packed_documents
 from loomstar.llm.pseudonyms import pseudonymised
@@ -24,20 +24,18 @@ MOST_TOXIC = 0.5
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     most = {1: quality_neighbours.MOST_GOOD, 0: quality_neighbours.MOST_BAD}
-    sample = labelled_sample(docs, spark.read.parquet(f"{folder}/labels.parquet"), "quality", most)
-    if sample["label"].nunique() < 2:  # nothing to tell good from bad by
+    model, kinds = learnt(docs, spark.read.parquet(f"{folder}/labels.parquet"), "quality", most, quality_neighbours.fit)
+    if kinds < 2:  # nothing to tell good from bad by
         return docs
-    model = quality_neighbours.fit(sample["text"].tolist(), sample["label"].to_numpy())
     return with_score(docs, model.scores, "__score").where(F.col("__score") >= LEAST_QUALITY).select(*docs.columns)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
     most = {1: toxicity.MOST_TOXIC, 0: toxicity.MOST_CLEAN}
-    sample = labelled_sample(docs, spark.read.parquet(f"{folder}/labels.parquet"), "toxic", most)
-    if sample["label"].nunique() < 2:
+    model, kinds = learnt(docs, spark.read.parquet(f"{folder}/labels.parquet"), "toxic", most, toxicity.fit)
+    if kinds < 2:
         return docs
-    model = toxicity.fit(sample["text"].tolist(), sample["label"].to_numpy())
     return with_score(docs, model.scores, "__score").where(F.col("__score") < MOST_TOXIC).select(*docs.columns)
 
 

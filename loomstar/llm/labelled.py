@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: dict[int, int]) -> pd.DataFrame:
-    """``text`` and ``label`` of at most ``most[value]`` taught documents per label value.
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: dict[int, int]) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of at most ``most[value]`` taught documents per label value.
 
     The documents are chosen by a hash of their id. Rows without an id, a label or a
     text are left out, and of rows that repeat an id the text first in order counts. Texts
@@ -44,7 +46,35 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: d
         if total + row["size"] <= MOST_BYTES:
             kept.append(row["doc_id"])
             total += row["size"]
-    return found.where(F.col("doc_id").isin(kept)).orderBy("doc_id").select("text", "label").toPandas()
+    return found.where(F.col("doc_id").isin(kept)).select("doc_id", "text", "label")
+
+
+class Learnt(NamedTuple):
+    """A fitted model, and how many different labels it was shown."""
+
+    model: Any
+    kinds: int
+
+
+def learnt(
+    documents: DataFrame, labels: DataFrame, label: str, most: dict[int, int], fit: Callable[[list[str], np.ndarray], Any]
+) -> Learnt:
+    """What ``fit`` learns from the texts and labels of ``labelled_sample``.
+
+    One task on an executor fits the model, as the sample is bounded. Spark's driver
+    gets the model alone, never the texts.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sample = pd.concat(list(batches), ignore_index=True).sort_values("doc_id")
+        model = fit(sample["text"].tolist(), sample["label"].to_numpy())
+        yield pd.DataFrame({"model": [cloudpickle.dumps(model)], "kinds": [sample["label"].nunique()]})
+
+    sample = labelled_sample(documents, labels, label, most)
+    if sample.isEmpty():
+        return Learnt(fit([], np.zeros(0)), 0)
+    row = hand_over(sample.repartition(1)).mapInPandas(run, "model binary, kinds int").where("model is not null").collect()[0]
+    return Learnt(cloudpickle.loads(row["model"]), row["kinds"])
 
 
 def with_score(documents: DataFrame, scores: Callable[[Sequence[str | None]], np.ndarray], name: str) -> DataFrame:

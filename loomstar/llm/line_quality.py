@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomstar.llm.labelled import labelled_sample
+from loomstar.llm.labelled import learnt
 from loomstar.llm.text_scan import Scan, blocks, distinct, hand_over, mix, windows
 
 SYMBOLS = b"#*$%&|<>"
@@ -223,8 +223,7 @@ def quality_rules(documents: DataFrame, labels: DataFrame) -> DataFrame:
     and fails. Line labels are learnt from a bounded number of documents whose quality
     is labelled.
     """
-    sample = labelled_sample(documents, labels, "quality", {1: MOST_GOOD, 0: MOST_BAD})
-    model = fit(sample["text"].tolist(), sample["label"].to_numpy())
+    model = learnt(documents, labels, "quality", {1: MOST_GOOD, 0: MOST_BAD}, fit).model
 
     def run(batch: pd.Series) -> pd.DataFrame:
         parts = []

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from loomstar.llm.labelled import labelled_sample, scored
+from loomstar.llm.labelled import learnt, scored
 from loomstar.llm.text_scan import Scan, blocks, distinct
 
 MOST_GOOD, MOST_BAD = 2000, 1000  # labelled documents that vote
@@ -230,5 +230,4 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     NULL or hold no word score 0; so does every text when there are no labels. At
     most MOST_GOOD good and MOST_BAD bad documents vote.
     """
-    sample = labelled_sample(documents, labels, "quality", {1: MOST_GOOD, 0: MOST_BAD})
-    return scored(documents, fit(sample["text"].tolist(), sample["label"].to_numpy()).scores, THRESHOLD)
+    return scored(documents, learnt(documents, labels, "quality", {1: MOST_GOOD, 0: MOST_BAD}, fit).model.scores, THRESHOLD)

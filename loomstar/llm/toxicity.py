@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from loomstar.llm.labelled import labelled_sample, scored
+from loomstar.llm.labelled import learnt, scored
 from loomstar.llm.text_scan import Scan, blocks, sorted_distinct
 
 GRAMS = (3, 4, 5)
@@ -161,6 +161,5 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     as empty. The model is learnt from at most MOST_TOXIC toxic and MOST_CLEAN clean
     documents; without labels of both kinds all texts score the share of toxic labels.
     """
-    sample = labelled_sample(documents, labels, "toxic", {1: MOST_TOXIC, 0: MOST_CLEAN})
-    model = fit(sample["text"].tolist(), sample["label"].to_numpy())
+    model = learnt(documents, labels, "toxic", {1: MOST_TOXIC, 0: MOST_CLEAN}, fit).model
     return scored(documents, model.scores, 0.5)

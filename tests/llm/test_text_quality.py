@@ -304,7 +304,7 @@ def test_labelled_texts_are_whole_and_bounded_and_each_id_teaches_once(spark, mo
     rows = [(i, t) for i, t in texts.items()] + [(ids[1], "z repeated id")] * 500
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in ids], "doc_id long, quality int")
-    got = labelled_sample(docs, labels, "quality", {1: 1000, 0: 1000})
+    got = labelled_sample(docs, labels, "quality", {1: 1000, 0: 1000}).toPandas()
     assert sorted(got["text"]) == sorted(t for t in texts.values() if len(t) < 50_000)
 
 
