@@ -18,7 +18,8 @@ from loomstar.operators import aggregates as agg
 from loomstar.operators import checks
 from loomstar.operators.detail import DETAIL_COLUMNS, order_detail
 from loomstar.operators.keys import assign_ids, max_id
-from loomstar.plans import customers, duplicate_customers, incremental, pull_history, recommendations, reports, source_comparison, warehouse
+from loomstar.plans import bundles, customers, double_counts, duplicate_customers, incremental, pull_history, recommendations, reports
+from loomstar.plans import source_comparison, warehouse
 from loomstar.schemas import CUSTOMER_REPORT, SOURCE_SCHEMAS
 from loomstar.session import new_folder, stored
 from loomstar.sources import consolidate, profile
@@ -474,6 +475,19 @@ def merge_duplicate_customers(spark: SparkSession, folder: str, run_ts: datetime
     return duplicate_customers.merged_customer_totals(merge)
 
 
+def merge_double_counted_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the sources, then keep one fact of each order that this counts several times; the remaining facts."""
+    before = read_star(spark, folder)
+    load = warehouse.load_warehouse(spark, read_sources(spark, folder), before, _run_ts(None))
+    merge = double_counts.merge_double_counted_orders(spark, consolidate.loadable_records(load.staged), before, load.star)
+    return warehouse.business_view(merge.star).select(*[c for c in FACT_BUSINESS_COLUMNS if c != "load_dttm"])
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that many of the same customers order."""
+    return bundles.products_bought_together(read_star(spark, folder))
+
+
 def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
     """Up to ten products per customer from their favourite category that they have not ordered."""
     return recommendations.recommend_products(read_star(spark, folder))

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from loomstar.plans import duplicate_customers, recommendations, source_comparison
+from loomstar.plans import bundles, double_counts, duplicate_customers, recommendations, source_comparison, warehouse
 from loomstar.sources import consolidate, profile
 from tests.helpers import d, sources, star, ts
 from tests.test_load import ANNA, BOWL, MAKER, NO_EMAIL, wide_row
@@ -37,6 +37,54 @@ def test_an_order_with_two_prices_is_counted_twice(spark):
     assert [tuple(r) for r in found] == [(1, 2, False, False, True, False, Decimal("190.00"))]
 
 
+def test_an_order_counted_twice_keeps_the_fact_it_had_first(spark):
+    costly = BOWL[:4] + (Decimal("120.00"),)
+    before = star(
+        spark,
+        [(1, *ANNA[1:], T0)],
+        [(1, *MAKER[1:], T0)],
+        [(1, *BOWL[1:], T0)],
+        [(1, 1, 1, 1, d("2024-05-01"), None, "created", T0), (2, 1, 1, 1, d("2023-01-01"), None, "done", T0)],
+    )
+    pulled = [
+        wide_row(1, "2024-05-01", "done", MAKER, CHEAPER, ANNA),  # known before under the price of BOWL
+        wide_row(1, "2024-05-01", "done", MAKER, BOWL, ANNA),
+        wide_row(2, "2024-05-02", "done", MAKER, costly, ANNA),  # new: the lowest key stays
+        wide_row(2, "2024-05-02", "done", MAKER, BOWL, ANNA),
+        wide_row(3, "2024-05-03", "done", MAKER, costly, ANNA),
+        wide_row(4, "2024-05-03", "done", MAKER, costly, ANNA),
+        wide_row(4, "2024-05-03", "done", MAKER, CHEAPER, ANNA),
+        wide_row(5, "2024-05-02", "done", MAKER, costly, NO_EMAIL),
+    ]
+    load = warehouse.load_warehouse(spark, sources(spark, craft_market_wide=pulled), before, ts(2024, 7, 1))
+    records = consolidate.loadable_records(load.staged)
+    merge = double_counts.merge_double_counted_orders(spark, records, before, load.star)
+    left = {(str(r.order_created_date), r.product_price) for r in warehouse.business_view(merge.star).collect()}
+    assert left == {
+        ("2023-01-01", Decimal("100.00")),
+        ("2024-05-01", Decimal("100.00")),
+        ("2024-05-02", Decimal("100.00")),
+        ("2024-05-03", Decimal("120.00")),  # also order 3's own
+        ("2024-05-03", Decimal("90.00")),
+    }
+    assert merge.removed.count() == 2 and merge.star.f_order.count() == 5
+    assert double_counts.merge_double_counted_orders(spark, records, before, merge.star).removed.isEmpty()
+
+
+def test_products_go_together_if_enough_customers_have_both(spark):
+    """Customer 0 orders everything; products 1 and 2 share six customers, 1 and 3 four."""
+    orders = [(0, p) for p in range(1, 41)] + [(c, p) for c in range(1, 6) for p in (1, 2, 2)] + [(c, 3) for c in (1, 2, 3)]
+    given = star(
+        spark,
+        [(c, f"Customer {c}", None, None, f"c{c}@example.test", T0) for c in range(8)],
+        [(1, *MAKER[1:], T0)],
+        [(p, f"Product {p}", "made up", None, None, T0) for p in range(1, 41)],
+        [(n, p, 1, c, d("2024-05-01"), None, None, T0) for n, (c, p) in enumerate([*orders, (6, 1), (7, 9), (99, 2)])],
+    )
+    assert [tuple(r) for r in bundles.products_bought_together(given).collect()] == [(1, 2, 6, 7, 6, 6 * 8 / 42)]
+    assert bundles.products_bought_together(star(spark, [], [], [], [])).isEmpty()
+
+
 def test_each_source_record_is_missing_stale_current_or_rejected(spark):
     given = star(
         spark,
