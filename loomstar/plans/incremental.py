@@ -28,7 +28,7 @@ its group.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,10 +39,11 @@ from loomstar.operators import checks
 from loomstar.operators.detail import order_detail
 from loomstar.operators.keys import assign_ids, max_id
 from loomstar.plans.reports import CUSTOMER, MARKETPLACE, ReportSpec, report_from_detail
+from loomstar.plans.used_months import add_used, months_of_changed_rows
 from loomstar.schemas import LOAD_LOG, MARKETPLACE_REPORT, with_id
 from loomstar.session import new_folder, scratch_folder
 from loomstar.sources.monthly_table import MonthlyTable, read_months, write_months
-from loomstar.sources.readers import Star, table_exists, table_path
+from loomstar.sources.readers import FACT_MONTH, Star, table_exists, table_path
 
 FLOOR = datetime(1900, 1, 1, tzinfo=timezone.utc)
 REFRESH_LABEL = "increment datamart"
@@ -65,14 +66,18 @@ def _utc(micros: int) -> datetime:
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
-def changed_facts(star: Star, mark: datetime) -> DataFrame:
+def changed_facts(star: Star, mark: datetime, used: list[str] | None = None) -> DataFrame:
     """Fact rows that changed since ``mark`` themselves or through a dimension row they use.
 
     New facts are found by their own load time, a filter that reaches the Parquet scan.
-    Older ones are joined to the ids of the changed dimension rows.
+    Older ones are joined to the ids of the changed dimension rows. If ``used`` names the
+    folders of the months in which dimension rows occur, only the months of the changed
+    ones are read for that.
     """
     m = _mark(mark)
     old = star.f_order.where(F.col("load_dttm") <= m)
+    if used and FACT_MONTH in star.f_order.columns:
+        old = old.where(F.col(FACT_MONTH).isin(months_of_changed_rows(star, mark, used)))
     through = F.lit(False)
     for dim, key in ((star.d_customer, "customer_id"), (star.d_craftsman, "craftsman_id"), (star.d_product, "product_id")):
         flag = f"_chg_{key}"
@@ -83,10 +88,10 @@ def changed_facts(star: Star, mark: datetime) -> DataFrame:
     return new.unionByName(old.where(through).select(*star.f_order.columns))
 
 
-def changed_detail(star: Star, mark: datetime) -> DataFrame:
+def changed_detail(star: Star, mark: datetime, used: list[str] | None = None) -> DataFrame:
     """Detail rows whose fact or any of whose three dimension rows has ``load_dttm > mark``."""
     m = _mark(mark)
-    detail = order_detail(star, changed_facts(star, mark))
+    detail = order_detail(star, changed_facts(star, mark, used))
     cond = F.lit(False)
     for c in LOAD_TIMES:
         cond = cond | (F.col(c) > m)
@@ -156,6 +161,7 @@ class ReportState:
     mark: datetime
     report: DataFrame
     months: dict[str, str]
+    used: list[str] | None = None
 
 
 class ReportStore:
@@ -206,11 +212,13 @@ class ReportStore:
             self.log()
             .orderBy(F.desc("id"))
             .limit(1)
-            .select(F.unix_micros("load_dttm").alias("mark_us"), "months")
+            .select(F.unix_micros("load_dttm").alias("mark_us"), "months", "used_months")
             .collect()
         )
-        mark, months = (_utc(last[0]["mark_us"]), dict(last[0]["months"])) if last else (FLOOR, {})
-        return ReportState(mark, self.read(months), months)
+        if not last:
+            return ReportState(FLOOR, self.read({}), {})
+        months = dict(last[0]["months"])
+        return ReportState(_utc(last[0]["mark_us"]), self.read(months), months, last[0]["used_months"])
 
     def current(self) -> DataFrame:
         return self.state().report
@@ -222,14 +230,16 @@ class ReportStore:
         """Write ``rows`` to a new folder; they become current with the log row that names it."""
         return write_months(rows, self.schema, "report_period", f"{self.folder}/versions/{uuid.uuid4().hex}")
 
-    def append_log(self, mark: datetime, months: dict[str, str], batch: str | None = None) -> None:
+    def append_log(
+        self, mark: datetime, months: dict[str, str], batch: str | None = None, used: list[str] | None = None
+    ) -> None:
         """Append one log row (id one above the last); the commit point of a refresh.
 
         ``batch`` names the stream micro-batch the refresh belongs to, if any,
         so a replayed micro-batch can tell it was already applied.
         """
         next_id = max_id(self._all_rows(), "id") + 1
-        row = self.spark.createDataFrame([(next_id, mark, months, batch)], LOAD_LOG)
+        row = self.spark.createDataFrame([(next_id, mark, months, batch, used)], LOAD_LOG)
         row.coalesce(1).write.mode("append").parquet(self.log_path)
 
 
@@ -245,6 +255,7 @@ class PendingRefresh:
     months: dict[str, str]
     inserted: int
     updated: int
+    used: list[str] | None = None
 
 
 @dataclass(frozen=True)
@@ -290,22 +301,27 @@ def prepare_refresh(star: Star, store: ReportStore) -> PendingRefresh:
     The changed detail rows are found in one pass over the fact and written
     (only their group keys and load times, a small table); the new mark and the
     changed groups are both read from that copy, so the fact is scanned once to
-    find changes and once more for the affected groups' history.
+    find changes and once more for the affected groups' history. Of a fact stored by month,
+    the months in which each dimension row is used are kept beside the report, so that
+    the next refresh looks for changed customers, craftsmen and products only there.
     """
     spark, keys = store.spark, store.spec.keys
     state = store.state()
+    used_path = f"{store.folder}/used_months"
     if not state.months:
         latest = order_detail(star).agg(F.unix_micros(F.max(F.greatest(*[F.col(c) for c in LOAD_TIMES])))).first()[0]
-        return recompute_groups(star, store, None, state.mark if latest is None else _utc(latest), state)
+        pending = recompute_groups(star, store, None, state.mark if latest is None else _utc(latest), state)
+        return replace(pending, used=add_used(star, state.mark, None, used_path))
     changes_path = table_path(scratch_folder(spark, "changes"), "changed_rows")
-    changed_detail(star, state.mark).select(*keys, F.greatest(*[F.col(c) for c in LOAD_TIMES]).alias("_latest")).write.mode(
+    changed_detail(star, state.mark, state.used).select(*keys, F.greatest(*[F.col(c) for c in LOAD_TIMES]).alias("_latest")).write.mode(
         "errorifexists"
     ).parquet(changes_path)
     changes = spark.read.parquet(changes_path)
     latest = changes.agg(F.unix_micros(F.max("_latest"))).first()[0]
     if latest is None:
-        return PendingRefresh(store, state.mark, state.months, 0, 0)
-    return recompute_groups(star, store, changes.select(*keys), _utc(latest), state)
+        return PendingRefresh(store, state.mark, state.months, 0, 0, state.used)
+    pending = recompute_groups(star, store, changes.select(*keys), _utc(latest), state)
+    return replace(pending, used=add_used(star, state.mark, state.used, used_path))
 
 
 def refuse_missing_amounts(star: Star, fresh: DataFrame, spec: ReportSpec) -> None:
@@ -349,7 +365,7 @@ def recompute_groups(
 
 def commit_refresh(pending: PendingRefresh, batch: str | None = None) -> RefreshResult:
     """Append the log row that makes the new months current."""
-    pending.store.append_log(pending.mark, pending.months, batch)
+    pending.store.append_log(pending.mark, pending.months, batch, pending.used)
     return RefreshResult(pending.store.current(), pending.mark, pending.inserted, pending.updated)
 
 

@@ -166,6 +166,7 @@ LOAD_LOG = T.StructType(
         T.StructField("load_dttm", T.TimestampType(), False),
         T.StructField("months", T.MapType(T.StringType(), T.StringType()), False),  # where each month's rows are
         T.StructField("batch", T.StringType(), True),
+        T.StructField("used_months", T.ArrayType(T.StringType()), True),  # folders telling when dimension rows are used
     ]
 )
 
