@@ -45,19 +45,18 @@ def source_warehouse_reconciliation(sources: Sources, star: Star) -> DataFrame:
 
     A record is ``rejected`` (a business key is NULL), ``missing`` (no fact has its
     keys), ``current`` (such a fact has its status and completion date) or ``stale``.
-    Both joins meet at most one row per record, however many facts share a key.
+    The join meets at most one row per record, however many facts share a key: the states
+    of these facts, which the statuses and the calendar bound, are gathered in that row.
     """
     named = [df.distinct().withColumn("source", F.lit(name)) for name, df in zip(SOURCE_NAMES, source_records(sources))]
     records = reduce(DataFrame.unionByName, named).select("source", *FACT_BUSINESS_KEY, *STATE)
-    facts = business_view(star).select(*FACT_BUSINESS_KEY, *STATE).distinct()
-    known = facts.select(*FACT_BUSINESS_KEY).distinct().withColumn("known", F.lit(True))
-    same = facts.select(*[F.col(c).alias(f"fact_{c}") for c in facts.columns], F.lit(True).alias("same"))
-    agrees = [F.col(c) == F.col(f"fact_{c}") for c in FACT_BUSINESS_KEY] + [F.col(c).eqNullSafe(F.col(f"fact_{c}")) for c in STATE]
-    compared = records.join(known, FACT_BUSINESS_KEY, "left").join(same, agrees, "left")
+    known = business_view(star).groupBy(*FACT_BUSINESS_KEY).agg(F.collect_set(F.struct(*STATE)).alias("states"))
+    compared = records.join(known, FACT_BUSINESS_KEY, "left")
+    same = F.exists("states", lambda s: s[STATE[0]].eqNullSafe(F.col(STATE[0])) & s[STATE[1]].eqNullSafe(F.col(STATE[1])))
     state = (
         F.when(has_null_business_key(), "rejected")
-        .when(F.col("known").isNull(), "missing")
-        .when(F.col("same").isNull(), "stale")
+        .when(F.col("states").isNull(), "missing")
+        .when(~same, "stale")
         .otherwise("current")
     )
     counted = compared.select("source", format_period("order_created_date").alias("report_period"), "product_price", state.alias("state"))

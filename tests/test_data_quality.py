@@ -157,3 +157,8 @@ def test_recommendations_equal_those_from_all_pairs(spark):
     for most in (10, 2):
         got = recommendations.recommend_products(given, most).select("customer_id", F.col("position").cast("int"), "product_id", "buyers")
         assert sorted(map(tuple, got.collect())) == _recommended_by_hand(orders, types, most)
+
+
+def test_source_records_are_compared_with_the_facts_in_one_join(spark):
+    compared = source_comparison.source_warehouse_reconciliation(sources(spark), star(spark, [], [], [], []))
+    assert compared._jdf.queryExecution().analyzed().toString().count("Join LeftOuter") == 1
