@@ -139,6 +139,28 @@ def measures_and_winners(
     return out.select(*keys, *MEASURE_BUFFERS, *[F.col(f"_best_{o}._v").alias(o) for _, o in winners])
 
 
+def measures_and_winners_by_entity(
+    detail: DataFrame,
+    keys: Sequence[str],
+    winners: Sequence[tuple[str, str]],
+) -> DataFrame:
+    """The same result as ``measures_and_winners``, for keys with few orders per group.
+
+    Combining rows before a shuffle saves nothing when a group has only a few, and the
+    grouping sets would send each order several times. Here the orders are shuffled once,
+    by ``keys``; the windows that count each value and the aggregation all work on that
+    partitioning. A window over a large group spills to disk.
+    """
+    values = [v for v, _ in winners]
+    used = [*keys, *values, "product_price", "diff_order_date", "order_status"]
+    counted = detail.select(*dict.fromkeys(used)).repartition(*keys)
+    for v in values:
+        counted = counted.withColumn(f"_n_{v}", F.count(F.lit(1)).over(Window.partitionBy(*keys, v)))
+    best = [F.min(F.when(F.col(v).isNotNull(), F.struct((-F.col(f"_n_{v}")).alias("_neg"), F.col(v).alias("_v")))).alias(f"_best_{o}") for v, o in winners]
+    out = counted.groupBy(*keys).agg(*measure_aggregates(), *best)
+    return out.select(*keys, *MEASURE_BUFFERS, *[F.col(f"_best_{o}._v").alias(o) for _, o in winners])
+
+
 def value_counts(detail: DataFrame, keys: Sequence[str], value: str, count_name: str) -> DataFrame:
     """Orders per (group, value); a NULL value forms its own row."""
     return detail.groupBy(*keys, value).agg(order_count().alias(count_name))

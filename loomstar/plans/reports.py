@@ -1,11 +1,10 @@
 """The monthly customer, craftsman and marketplace reports, computed in full from the star.
 
 A report row is one entity (customer or craftsman) and one month of order
-creation. The plan scans the order detail once: a single grouping-sets
-aggregation yields, in one shuffle, the measures per (entity, month) and the
-order counts per (entity, month, product type) and per (entity, month,
-craftsman); a small second aggregation folds them into one row per group
-(measures, most ordered type, most used craftsman).
+creation. The plan scans the order detail once and shuffles it once by entity and
+month; the measures, the most ordered type and the most used craftsman of a group are
+then found where its orders are. The marketplace has few but large groups: there a
+grouping-sets aggregation combines the orders before they are shuffled.
 
 Entity attributes are joined last, from the dimension, onto the much smaller
 aggregated rows; the detail itself only needs the entity's id.
@@ -19,7 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loomstar.operators.aggregates import finish_measures, measure_aggregates, measures_and_winners
+from loomstar.operators.aggregates import (
+    finish_measures,
+    measure_aggregates,
+    measures_and_winners,
+    measures_and_winners_by_entity,
+)
 from loomstar.operators.detail import order_detail
 from loomstar.schemas import CRAFTSMAN_REPORT, CUSTOMER_REPORT, MARKETPLACE_REPORT
 from loomstar.sources.readers import Star
@@ -54,7 +58,7 @@ def report_from_detail(detail: DataFrame, star: Star, spec: ReportSpec) -> DataF
     winners = [("product_type", "top_product_category")]
     if spec.top_craftsman:
         winners.append(("craftsman_id", "top_craftsman_id"))
-    grouped = measures_and_winners(detail, keys, winners)
+    grouped = (measures_and_winners_by_entity if spec.entity else measures_and_winners)(detail, keys, winners)
     out = grouped.select(
         *finish_measures(grouped, keys, spec.money_name, spec.money_type, spec.count_type),
         *[F.col(o) for _, o in winners],

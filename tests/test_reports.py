@@ -1,6 +1,7 @@
 from decimal import Decimal
 
 from loomstar import jobs
+from loomstar.operators import aggregates
 from loomstar.plans import incremental, reports
 from loomstar.reference_sql import statement
 from tests.conftest import assert_same_rows, duck_rows
@@ -54,3 +55,15 @@ def test_an_existing_report_can_be_reset(spark, tmp_path):
         assert (store.current().count(), store.log().count(), store.state().mark) == (0, 0, incremental.FLOOR)
         assert incremental.refresh_report(given, store).inserted == 1
         assert store.log().count() == 1
+
+
+def test_an_entity_report_sends_each_order_once_to_its_group(spark):
+    sold = "customer_id long, report_period string, product_type string, craftsman_id long, product_price decimal(15,2), diff_order_date int, order_status string"
+    # Two orders of clay and one of wood, made up for the test; the untyped ones never win.
+    rows = [(1, "2024-05", kind, 7, None, 2, "done") for kind in ("clay", "clay", "wood", None, None, None)]
+    winners = [("product_type", "top_type"), ("craftsman_id", "top_craftsman")]
+    detail, keys = spark.createDataFrame(rows, sold), ["customer_id", "report_period"]
+    got = aggregates.measures_and_winners_by_entity(detail, keys, winners)
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert got.collect() == aggregates.measures_and_winners(detail, keys, winners).collect()
+    assert (got.first().top_type, got.first().top_craftsman, got.first()._orders) == ("clay", 7, 6)
