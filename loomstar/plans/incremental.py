@@ -285,14 +285,15 @@ REQUIRED_COUNTS = [
 def upsert_groups(prior: DataFrame, fresh: DataFrame, keys: list[str], columns: list[str], start: int | None = None) -> DataFrame:
     """Replace the prior rows of recomputed groups, keep their ids, number new groups above ``start``.
 
-    ``start`` defaults to the greatest prior id.
+    ``start`` defaults to the greatest prior id. Only the keys of new groups are numbered, so
+    that the whole rows are joined to their ids once.
     """
     fresh_keys = fresh.select(*keys)
     kept = prior.join(fresh_keys, keys, "left_anti")
-    updated = fresh.join(prior.select("id", *keys), keys, "inner")
     start = max_id(prior, "id") if start is None else start
-    inserted = assign_ids(fresh.join(prior.select(*keys), keys, "left_anti"), keys, "id", start)
-    return kept.select(*columns).unionByName(updated.select(*columns)).unionByName(inserted.select(*columns))
+    new_ids = assign_ids(fresh_keys.join(prior.select(*keys), keys, "left_anti"), keys, "id", start)
+    ids = prior.select("id", *keys).unionByName(new_ids.select("id", *keys))
+    return kept.select(*columns).unionByName(fresh.join(ids, keys).select(*columns))
 
 
 def prepare_refresh(star: Star, store: ReportStore) -> PendingRefresh:

@@ -39,3 +39,9 @@ def test_one_row_per_key_takes_the_greatest_values_nulls_last(spark):
     df = spark.createDataFrame(rows, "k string, address string, birthday date")
     got = {r.k: (r.address, r.birthday) for r in one_row_per_key(df, ["k"], ["address", "birthday"]).collect()}
     assert got == {"k1": ("b", date(1999, 1, 1)), "k2": (None, date(2001, 1, 1))}
+
+
+def test_numbering_shuffles_each_row_once(spark):
+    df = spark.range(100).select(F.concat(F.lit("k"), "id").alias("k"))
+    plan = assign_ids(df, ["k"], "id", 0)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window") == 1  # that over the bucket sizes
