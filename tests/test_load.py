@@ -10,7 +10,7 @@ from loomstar.plans import warehouse
 from loomstar.session import new_folder
 from loomstar.sources import consolidate
 from loomstar.sources.monthly_table import MonthlyTable
-from loomstar.sources.readers import table_path
+from loomstar.sources.readers import Star, table_path
 from tests.helpers import d, sources, star, ts
 
 RUN1 = ts(2024, 7, 1, 3)
@@ -171,3 +171,14 @@ def test_a_load_that_stops_while_writing_the_fact_loses_nothing(spark, monkeypat
         assert before.items() <= now.items() and len(now) == len(before) + 1
         prior = after
         new = sources(spark, craft_market_wide=[wide_row(8, "2024-03-02", "done", MAKER, BOWL, ANNA_MOVED, "2024-03-09")])
+
+
+def test_shared_fact_keys_are_found_by_ids_and_returned_in_names(spark):
+    rows = [wide_row(n, day, "done", MAKER, BOWL, ANNA) for n, day in ((1, "2024-05-01"), (2, "2024-05-01"), (3, "2024-05-02"))]
+    records = consolidate.union_sources(sources(spark, craft_market_wide=rows))
+    keys = {"customer": consolidate.CUSTOMER_KEY, "craftsman": consolidate.CRAFTSMAN_KEY, "product": consolidate.PRODUCT_KEY}
+    dims = {f"d_{n}": records.select(F.lit(5).alias(f"{n}_id"), *k).distinct() for n, k in keys.items()}
+    batch = warehouse.fact_batch(warehouse.lookup_surrogate_keys(records, **dims, all_known=True))
+    found = warehouse.shared_fact_keys(batch, Star(f_order=batch, **dims)).collect()
+    assert found == warehouse.fact_key_conflicts(records).collect()
+    assert [(r.records, r.orders) for r in found] == [(2, 2)]
