@@ -75,6 +75,13 @@ class PulledOrdersToReport(StreamingWarehouseLoad):
         )
         return whole.distinct().withColumns({f"new_{part}": F.lit(True) for part in PARTS}).select(*STAGED.fieldNames())
 
+    def staged(self, arrival: str, star_folder: str) -> tuple[DataFrame, DataFrame, dict[str, DataFrame] | None]:
+        """This batch's loadable and rejected records, written once with all their columns."""
+        path = table_path(star_folder, "staged_records")
+        self.delta_records(arrival, star_folder).write.mode("errorifexists").parquet(path)
+        records = self.spark.read.schema(STAGED).parquet(path)
+        return loadable_records(records), quarantine_null_business_keys(records), None
+
     def process(self, batch: DataFrame, stream_batch: int) -> None:
         """Load the batch unless it is already loaded, then refresh the report if anything changed."""
         super().process(batch, stream_batch)
