@@ -45,3 +45,11 @@ def test_staged_records_hold_numbers_and_lose_nothing(spark, tmp_path, monkeypat
     assert _same(staged.quarantine(), consolidate.quarantine_null_business_keys(whole))
     assert _same(staged.in_full(staged.loadable()), consolidate.loadable_records(whole))
     assert sorted(r.customer_name for r in staged.loadable_members("customer").collect()) == ["Anna", "Bea", "Carl"]
+
+
+def test_a_member_is_held_once_whatever_id_each_source_gives_it(spark, tmp_path):
+    same_people = [wide_row(n, "2024-05-01", "done", (n, *MAKER[1:]), (n, *BOWL[1:]), (n, *ANNA[1:])) for n in range(3)]
+    given = sources(spark, craft_market_wide=same_people)
+    staged = warehouse.stage_records(spark, given, str(tmp_path))
+    assert {name: members.count() for name, members in staged.members.items()} == {"customer": 1, "craftsman": 1, "product": 1}
+    assert _same(staged.in_full(), consolidate.union_sources(given)), "each record keeps its own ids"
