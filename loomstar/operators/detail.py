@@ -25,7 +25,7 @@ DETAIL_COLUMNS = [
 ]
 
 
-def order_detail(star: Star, facts: DataFrame | None = None) -> DataFrame:
+def order_detail(star: Star, facts: DataFrame | None = None, without_customers: bool = False) -> DataFrame:
     """Each fact row inner-joined to its customer, craftsman and product rows by id.
 
     Besides the report columns it carries the creation date, the craftsman's
@@ -37,6 +37,9 @@ def order_detail(star: Star, facts: DataFrame | None = None) -> DataFrame:
     dimension grows with the data. Adaptive execution broadcasts a side whose
     measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and splits the
     partitions that a heavy customer or workshop makes skewed.
+
+    ``without_customers`` leaves the customers out, for callers that join them to
+    their groups later, which are fewer than the orders.
     """
     f = (facts if facts is not None else star.f_order).select(
         "order_id",
@@ -73,7 +76,7 @@ def order_detail(star: Star, facts: DataFrame | None = None) -> DataFrame:
         F.col("load_dttm").alias("product_load_dttm"),
     )
     return (
-        f.join(customers, "customer_id")
+        (f if without_customers else f.join(customers, "customer_id"))
         .join(craftsmen, "craftsman_id")
         .join(products, "product_id")
         .withColumn("diff_order_date", date_diff_days("order_completion_date", "order_created_date"))

@@ -30,8 +30,9 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomstar.functions import format_period
@@ -41,7 +42,7 @@ from loomstar.operators.keys import assign_ids, max_id
 from loomstar.plans.reports import CUSTOMER, MARKETPLACE, ReportSpec, report_from_detail
 from loomstar.plans.used_months import add_used, months_of_changed_rows
 from loomstar.schemas import LOAD_LOG, MARKETPLACE_REPORT, with_id
-from loomstar.session import new_folder, scratch_folder
+from loomstar.session import COMPRESSION, new_folder, scratch_folder, stored
 from loomstar.sources.monthly_table import MonthlyTable, read_months, write_months
 from loomstar.sources.readers import FACT_MONTH, Star, table_exists, table_path
 
@@ -70,7 +71,8 @@ def changed_facts(star: Star, mark: datetime, used: list[str] | None = None) ->
     """Fact rows that changed since ``mark`` themselves or through a dimension row they use.
 
     New facts are found by their own load time, a filter that reaches the Parquet scan.
-    Older ones are joined to the ids of the changed dimension rows. If ``used`` names the
+    Older ones are joined to the ids of the changed dimension rows. These are stored first:
+    few of them are then known to be few, and the facts are not shuffled. If ``used`` names the
     folders of the months in which dimension rows occur, only the months of the changed
     ones are read for that.
     """
@@ -81,8 +83,8 @@ def changed_facts(star: Star, mark: datetime, used: list[str] | None = None) ->
     through = F.lit(False)
     for dim, key in ((star.d_customer, "customer_id"), (star.d_craftsman, "craftsman_id"), (star.d_product, "product_id")):
         flag = f"_chg_{key}"
-        changed_ids = dim.where(F.col("load_dttm") > m).select(key).distinct().withColumn(flag, F.lit(True))
-        old = old.join(changed_ids, key, "left")
+        changed_ids = stored(dim.where(F.col("load_dttm") > m).select(key).distinct(), "changed_ids")
+        old = old.join(changed_ids.withColumn(flag, F.lit(True)), key, "left")
         through = through | F.col(flag).isNotNull()
     new = star.f_order.where(F.col("load_dttm") > m)
     return new.unionByName(old.where(through).select(*star.f_order.columns))
@@ -98,12 +100,28 @@ def changed_detail(star: Star, mark: datetime, used: list[str] | None = None) ->
     return detail.where(cond)
 
 
+def latest_load(star: Star) -> datetime | None:
+    """The greatest of the four load times over all detail rows; None if there are none.
+
+    Nearly always it is the greatest in the four tables, and looking for one order that has it
+    joins few rows. Only if no complete order has it are all orders joined.
+    """
+    times = [table.agg(F.unix_micros(F.max("load_dttm")).alias("us")) for table in star.tables().values()]
+    greatest = reduce(DataFrame.unionByName, times).agg(F.max("us")).first()[0]
+    if greatest is None:
+        return None
+    if not changed_detail(star, _utc(greatest - 1)).isEmpty():
+        return _utc(greatest)
+    latest = order_detail(star).agg(F.unix_micros(F.max(F.greatest(*[F.col(c) for c in LOAD_TIMES])))).first()[0]
+    return None if latest is None else _utc(latest)
+
+
 def changed_groups(star: Star, mark: datetime, keys: list[str]) -> DataFrame:
     """The distinct report groups holding at least one changed detail row."""
     return changed_detail(star, mark).select(*keys).distinct()
 
 
-def affected_detail(star: Star, groups: DataFrame, keys: list[str]) -> DataFrame:
+def affected_detail(star: Star, groups: DataFrame, keys: list[str], without_customers: bool = False) -> DataFrame:
     """The full detail (changed or not) of the given groups, each order once.
 
     A semi join never multiplies a fact, however many changes its group has.
@@ -120,7 +138,7 @@ def affected_detail(star: Star, groups: DataFrame, keys: list[str]) -> DataFrame
     else:
         f = f.withColumn("report_period", format_period("order_created_date"))
         f = f.join(groups.select(*keys), keys, "left_semi").drop("report_period")
-    return order_detail(star, f)
+    return order_detail(star, f, without_customers)
 
 
 def detect_changed_groups(star: Star, mark: datetime, keys: list[str] | None = None) -> DataFrame:
@@ -226,9 +244,9 @@ class ReportStore:
     def read(self, months: dict[str, str]) -> DataFrame:
         return read_months(self.spark, self.schema, "report_period", months)
 
-    def write(self, rows: DataFrame) -> dict[str, str]:
-        """Write ``rows`` to a new folder; they become current with the log row that names it."""
-        return write_months(rows, self.schema, "report_period", f"{self.folder}/versions/{uuid.uuid4().hex}")
+    def write(self, rows: DataFrame, gathered: bool = False) -> dict[str, str]:
+        """Write ``rows`` (``gathered``: already by month) to a new folder; they become current with the log row that names it."""
+        return write_months(rows, self.schema, "report_period", f"{self.folder}/versions/{uuid.uuid4().hex}", gathered)
 
     def append_log(
         self, mark: datetime, months: dict[str, str], batch: str | None = None, used: list[str] | None = None
@@ -282,18 +300,27 @@ REQUIRED_COUNTS = [
 ]
 
 
-def upsert_groups(prior: DataFrame, fresh: DataFrame, keys: list[str], columns: list[str], start: int | None = None) -> DataFrame:
+MOST_ROWS = 500_000  # of a month in one task while a report is written; larger months are split
+
+
+def upsert_groups(
+    prior: DataFrame, fresh: DataFrame, keys: list[str], columns: list[str], start: int | None = None, parts: int = 1
+) -> DataFrame:
     """Replace the prior rows of recomputed groups, keep their ids, number new groups above ``start``.
 
-    ``start`` defaults to the greatest prior id. Only the keys of new groups are numbered, so
-    that the whole rows are joined to their ids once.
+    ``start`` defaults to the greatest prior id. Only the keys of new groups are numbered.
+    The whole rows are then shuffled once, to where they are written: by month, each in
+    ``parts``. There every group takes its id and its latest row.
     """
-    fresh_keys = fresh.select(*keys)
-    kept = prior.join(fresh_keys, keys, "left_anti")
     start = max_id(prior, "id") if start is None else start
-    new_ids = assign_ids(fresh_keys.join(prior.select(*keys), keys, "left_anti"), keys, "id", start)
-    ids = prior.select("id", *keys).unionByName(new_ids.select("id", *keys))
-    return kept.select(*columns).unionByName(fresh.join(ids, keys).select(*columns))
+    new_ids = assign_ids(fresh.select(*keys).join(prior.select(*keys), keys, "left_anti"), keys, "id", start)
+    id_only, old, new = F.lit(0).alias("_kind"), F.lit(1).alias("_kind"), F.lit(2).alias("_kind")
+    rows = prior.select(*columns, old).unionByName(fresh.select("*", new), allowMissingColumns=True)
+    rows = rows.unionByName(new_ids.select("id", *keys, id_only), allowMissingColumns=True)
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64(*keys), F.lit(parts))).repartition("report_period", "_part")
+    group = Window.partitionBy("report_period", "_part", *[k for k in keys if k != "report_period"])
+    latest = rows.withColumns({"id": F.max("id").over(group), "_latest": F.max("_kind").over(group)})
+    return latest.where("_kind = _latest").select(*columns)
 
 
 def prepare_refresh(star: Star, store: ReportStore) -> PendingRefresh:
@@ -310,8 +337,7 @@ def prepare_refresh(star: Star, store: ReportStore) -> PendingRefresh:
     state = store.state()
     used_path = f"{store.folder}/used_months"
     if not state.months:
-        latest = order_detail(star).agg(F.unix_micros(F.max(F.greatest(*[F.col(c) for c in LOAD_TIMES])))).first()[0]
-        pending = recompute_groups(star, store, None, state.mark if latest is None else _utc(latest), state)
+        pending = recompute_groups(star, store, None, latest_load(star) or state.mark, state)
         return replace(pending, used=add_used(star, state.mark, None, used_path))
     changes_path = table_path(scratch_folder(spark, "changes"), "changed_rows")
     changed_detail(star, state.mark, state.used).select(*keys, F.greatest(*[F.col(c) for c in LOAD_TIMES]).alias("_latest")).write.mode(
@@ -347,19 +373,22 @@ def recompute_groups(
     keys = spec.keys
     state = state or store.state()
     run = scratch_folder(spark, "refresh")
-    detail = order_detail(star)
-    if groups is not None:
+    later = spec.entity == "customer"  # the report joins its customers to the groups
+    if groups is None:
+        detail = order_detail(star, without_customers=later)
+    else:
         groups_path = table_path(run, "changed_groups")
         groups.select(*keys).distinct().write.mode("errorifexists").parquet(groups_path)
-        detail = affected_detail(star, spark.read.parquet(groups_path), keys)
+        detail = affected_detail(star, spark.read.parquet(groups_path), keys, later)
     fresh_path = table_path(run, "recomputed_groups")
-    report_from_detail(detail, star, spec).write.mode("errorifexists").parquet(fresh_path)
+    report_from_detail(detail, star, spec).write.options(**COMPRESSION).mode("errorifexists").parquet(fresh_path)
     fresh = spark.read.schema(spec.schema).parquet(fresh_path)
     refuse_missing_amounts(star, fresh, spec)
     start = max_id(state.report, "id")
     touched = [row[0] for row in fresh.select("report_period").distinct().collect()]  # one string per calendar month
     prior = state.report.where(F.col("report_period").isin(touched))
-    written = store.write(upsert_groups(prior, fresh, keys, store.schema.fieldNames(), start))
+    parts = 1 + (prior.count() + fresh.count()) // (MOST_ROWS * max(1, len(touched)))
+    written = store.write(upsert_groups(prior, fresh, keys, store.schema.fieldNames(), start, parts), gathered=True)
     inserted = checks.validate_report(store.read(written), keys, ["id", *keys, *REQUIRED_COUNTS], new_ids_above=start)
     return PendingRefresh(store, mark, {**state.months, **written}, inserted, fresh.count() - inserted)
 
@@ -390,7 +419,7 @@ def initial_report_store(star: Star, spec: ReportSpec = CUSTOMER) -> ReportStore
 def report_as_of(star: Star, mark: datetime, spec: ReportSpec = CUSTOMER) -> DataFrame:
     """The report a full build at ``mark`` would have produced: facts loaded at or before it, ids 1..n by key."""
     facts = star.f_order.where(F.col("load_dttm") <= _mark(mark))
-    report = report_from_detail(order_detail(star, facts), star, spec)
+    report = report_from_detail(order_detail(star, facts, spec.entity == "customer"), star, spec)
     return assign_ids(report, spec.keys, "id", 0).select(*with_id(spec.schema).fieldNames())
 
 

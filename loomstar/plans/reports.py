@@ -72,7 +72,7 @@ def report_from_detail(detail: DataFrame, star: Star, spec: ReportSpec) -> DataF
 
 def compute_report(star: Star, spec: ReportSpec) -> DataFrame:
     """The full report of ``spec`` over every fact that finds its three dimensions."""
-    return report_from_detail(order_detail(star), star, spec)
+    return report_from_detail(order_detail(star, without_customers=spec.entity == "customer"), star, spec)
 
 
 def customer_report(star: Star) -> DataFrame:
