@@ -300,7 +300,7 @@ REQUIRED_COUNTS = [
 ]
 
 
-MOST_ROWS = 500_000  # of a month in one task while a report is written; larger months are split
+MOST_ROWS = 1_000_000  # in one task while a report is written
 
 
 def upsert_groups(
@@ -309,16 +309,18 @@ def upsert_groups(
     """Replace the prior rows of recomputed groups, keep their ids, number new groups above ``start``.
 
     ``start`` defaults to the greatest prior id. Only the keys of new groups are numbered.
-    The whole rows are then shuffled once, to where they are written: by month, each in
-    ``parts``. There every group takes its id and its latest row.
+    The whole rows are then shuffled once, to where they are written: in ``parts`` that keep
+    the months of a customer or craftsman together. The name and address repeated in each
+    month thus travel in neighbouring rows and compress to little more than one copy. There
+    every group takes its id and its latest row.
     """
     start = max_id(prior, "id") if start is None else start
     new_ids = assign_ids(fresh.select(*keys).join(prior.select(*keys), keys, "left_anti"), keys, "id", start)
     id_only, old, new = F.lit(0).alias("_kind"), F.lit(1).alias("_kind"), F.lit(2).alias("_kind")
-    rows = prior.select(*columns, old).unionByName(fresh.select("*", new), allowMissingColumns=True)
+    rows = prior.select(*columns, old).sortWithinPartitions(*keys).unionByName(fresh.select("*", new), allowMissingColumns=True)
     rows = rows.unionByName(new_ids.select("id", *keys, id_only), allowMissingColumns=True)
-    rows = rows.withColumn("_part", F.pmod(F.xxhash64(*keys), F.lit(parts))).repartition("report_period", "_part")
-    group = Window.partitionBy("report_period", "_part", *[k for k in keys if k != "report_period"])
+    entity = [k for k in keys if k != "report_period"]
+    rows, group = rows.repartition(parts, *entity), Window.partitionBy("report_period", *entity)
     latest = rows.withColumns({"id": F.max("id").over(group), "_latest": F.max("_kind").over(group)})
     return latest.where("_kind = _latest").select(*columns)
 
@@ -381,13 +383,14 @@ def recompute_groups(
         groups.select(*keys).distinct().write.mode("errorifexists").parquet(groups_path)
         detail = affected_detail(star, spark.read.parquet(groups_path), keys, later)
     fresh_path = table_path(run, "recomputed_groups")
-    report_from_detail(detail, star, spec).write.options(**COMPRESSION).mode("errorifexists").parquet(fresh_path)
+    recomputed = report_from_detail(detail, star, spec).sortWithinPartitions(*keys)
+    recomputed.write.options(**COMPRESSION).mode("errorifexists").parquet(fresh_path)
     fresh = spark.read.schema(spec.schema).parquet(fresh_path)
     refuse_missing_amounts(star, fresh, spec)
     start = max_id(state.report, "id")
     touched = [row[0] for row in fresh.select("report_period").distinct().collect()]  # one string per calendar month
     prior = state.report.where(F.col("report_period").isin(touched))
-    parts = 1 + (prior.count() + fresh.count()) // (MOST_ROWS * max(1, len(touched)))
+    parts = 1 + (prior.count() + fresh.count()) // MOST_ROWS
     written = store.write(upsert_groups(prior, fresh, keys, store.schema.fieldNames(), start, parts), gathered=True)
     inserted = checks.validate_report(store.read(written), keys, ["id", *keys, *REQUIRED_COUNTS], new_ids_above=start)
     return PendingRefresh(store, mark, {**state.months, **written}, inserted, fresh.count() - inserted)

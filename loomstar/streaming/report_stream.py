@@ -29,6 +29,7 @@ from loomstar.functions import format_period
 from loomstar.operators.detail import order_detail
 from loomstar.plans import incremental
 from loomstar.schemas import F_ORDER
+from loomstar.session import stored
 from loomstar.sources.readers import Star, table_exists, table_path
 from loomstar.streaming.warehouse_stream import stream_identity
 
@@ -62,10 +63,14 @@ class StreamingReportRefresh:
         """The dimensions with the latest version of every order that arrived.
 
         An order stays in its creation month, so a filter on months still reaches the files.
+        It also stays with its customer and craftsman. The facts are therefore shuffled by the
+        report's groups, where the affected ones are then picked without another shuffle.
         """
-        others = [c for c in F_ORDER.fieldNames() if c not in ("order_id", "load_dttm")]
-        newest = self.landed().groupBy("order_month", "order_id").agg(F.max(F.struct("load_dttm", *others)).alias("_last"))
-        return self.dimensions.replace(f_order=newest.select("order_id", "_last.*", "order_month").select(*F_ORDER.fieldNames(), "order_month"))
+        group = ["order_month" if key == "report_period" else key for key in self.store.spec.keys]
+        others = [c for c in F_ORDER.fieldNames() if c not in ("order_id", "load_dttm", *group)]
+        versions = self.landed().repartition(*group).groupBy(*group, "order_id")
+        newest = versions.agg(F.max(F.struct("load_dttm", *others)).alias("_last")).select(*group, "order_id", "_last.*")
+        return self.dimensions.replace(f_order=newest.select(*F_ORDER.fieldNames(), "order_month"))
 
     def is_committed(self, batch: str) -> bool:
         return self.store.log().where(F.col("batch") == batch).limit(1).count() > 0
@@ -88,14 +93,14 @@ class StreamingReportRefresh:
         new_facts = self.landed().where(F.col("batch") == name)
         detail = order_detail(star, new_facts.select(*F_ORDER.fieldNames()))
         keys = self.store.spec.keys
-        latest = F.max(F.greatest(*[F.col(c) for c in incremental.LOAD_TIMES]))
-        summary = detail.agg(F.count(F.lit(1)).alias("n"), F.unix_micros(latest).alias("us")).first()
-        if summary["n"] == 0:
+        latest = F.greatest(*[F.col(c) for c in incremental.LOAD_TIMES])
+        groups = stored(detail.groupBy(*keys).agg(F.max(latest).alias("_latest")), "changed_groups")
+        last = groups.agg(F.unix_micros(F.max("_latest"))).first()[0]
+        if last is None:
             return
         state = self.store.state()
-        mark = max(state.mark, incremental._utc(summary["us"]))
-        groups = detail.select(*keys)
-        pending = incremental.recompute_groups(star, self.store, groups, mark, state)
+        mark = max(state.mark, incremental._utc(last))
+        pending = incremental.recompute_groups(star, self.store, groups.select(*keys), mark, state)
         incremental.commit_refresh(pending, name)
 
     def start(self, fact_folder: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:

@@ -1,5 +1,7 @@
 """How the rows of a refreshed report get their ids and to their months (customers are made up for the tests)."""
 
+from pyspark.sql import functions as F
+
 from loomstar.plans import incremental
 from tests.helpers import d, star, ts
 from tests.test_golden_refresh import BATCH2, CRAFTSMEN, CUSTOMERS, PRODUCTS, T2
@@ -28,6 +30,15 @@ def test_whole_rows_are_shuffled_once_to_their_month(spark):
         assert "LeftAnti" not in rows._jdf.queryExecution().optimizedPlan().toString(), "old rows are not joined to the new ones"
 
 
+def test_months_of_a_customer_are_written_by_one_task(spark):
+    fresh = spark.createDataFrame([(c, f"2024-{m:02}", f"Name {c}") for m in range(1, 7) for c in range(20)], TYPES)
+    prior = spark.createDataFrame([], f"id bigint, {TYPES}")
+    rows = incremental.upsert_groups(prior, fresh, KEYS, COLUMNS, 0, 3).withColumn("task", F.spark_partition_id())
+    tasks = rows.groupBy("customer_id").agg(F.collect_set("task").alias("tasks")).collect()
+    assert all(len(row["tasks"]) == 1 for row in tasks)
+    assert len({row["tasks"][0] for row in tasks}) == 3
+
+
 def test_latest_load_counts_complete_orders_only(spark):
     unused = (3, "Eva Test", "Street 3", None, "eva@example.test", ts(2023, 1, 1))
     orphan = (9, 99, 1, 1, d("2022-01-03"), None, "created", ts(2023, 2, 1))
