@@ -42,6 +42,13 @@ def latest_values(pulls: DataFrame, keys: Sequence[str], values: Sequence[str])
     return pulls.groupBy(*keys).agg(F.max(F.struct("pulled_at", *values)).alias("_last")).select(*keys, "_last.*")
 
 
+def pulled_records(pulls: DataFrame) -> DataFrame:
+    """The orders in ``pulls`` without the values that change between pulls, so that repeated pulls make one row."""
+    merges = [warehouse.FACT_MERGE, *[spec for _, spec in warehouse.DIMENSIONS.values()]]
+    changing = {value for merge in merges for value in merge.values}
+    return pulls.select(*[c for c in ORDER_RECORD.fieldNames() if c not in changing]).distinct()
+
+
 @dataclass
 class PulledOrdersToReport(StreamingWarehouseLoad):
     """Loads a stream of pulled orders into the star and keeps the report in ``store`` current."""
@@ -56,7 +63,7 @@ class PulledOrdersToReport(StreamingWarehouseLoad):
         landed = self.spark.read.schema(LANDED_PULLS).parquet(self.landed_path)
         batch = landed.where(F.col("arrival") == arrival)
         last = warehouse.live_fact_table(self.spark, self.live_path).current().beside
-        records = loadable_records(batch)
+        records = pulled_records(loadable_records(batch))
         for name, (_, spec) in warehouse.DIMENSIONS.items():
             columns = [*spec.keys, "pulled_at", *spec.values]
             seen = loadable_records(batch).select(*columns)
@@ -65,11 +72,11 @@ class PulledOrdersToReport(StreamingWarehouseLoad):
             path = table_path(star_folder, f"latest_{name}")
             latest_values(seen, spec.keys, spec.values).write.mode("errorifexists").parquet(path)
             latest = self.spark.read.schema(seen.schema).parquet(path).drop("pulled_at")
-            records = records.drop(*spec.values).join(latest, list(spec.keys))
+            records = records.join(latest, list(spec.keys))
         months = [row[0] for row in batch.select("order_month").distinct().collect()]  # bounded by the calendar
         pulls = loadable_records(landed.where(F.col("order_month").isin(months)))
         states = latest_values(pulls, warehouse.FACT_BUSINESS_KEY, warehouse.FACT_MERGE.values).drop("pulled_at")
-        records = records.drop(*warehouse.FACT_MERGE.values).join(states, warehouse.FACT_BUSINESS_KEY)
+        records = records.join(states, warehouse.FACT_BUSINESS_KEY)
         whole = records.select(*ORDER_RECORD.fieldNames()).unionByName(
             quarantine_null_business_keys(batch).select(*ORDER_RECORD.fieldNames())
         )

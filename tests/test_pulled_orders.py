@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from loomstar.plans import incremental, reports, warehouse
-from loomstar.streaming.pulled_orders import PULLED_ORDERS, PulledOrdersToReport
+from loomstar.streaming.pulled_orders import PULLED_ORDERS, PulledOrdersToReport, pulled_records
 from tests.helpers import d, star, ts
 
 MAKER = (10, "Carl Maker", "Lane 1", date(1970, 1, 1), "carl@example.test")
@@ -17,6 +17,12 @@ def pull(order_id, status, street, pulled_at, email="anna@example.test", name="A
     return (order_id, d("2024-05-01"), None, status, *MAKER, *BOWL, 30, name, street, date(1990, 1, 1), email, pulled_at)
 
 
+def test_repeated_pulls_of_an_order_make_one_record(spark):
+    pulls = [pull(7, "created", "Street 1", ts(2024, 5, 2)), pull(7, "done", "Street 2", ts(2024, 5, 9)), pull(8, "done", "Street 2", ts(2024, 5, 9))]
+    records = pulled_records(spark.createDataFrame(pulls, PULLED_ORDERS))
+    assert sorted(row.order_id for row in records.collect()) == [7, 8]
+
+
 def test_the_latest_pull_stands_whatever_arrives_last_and_a_stop_loses_nothing(spark, tmp_path, monkeypatch):
     t0 = ts(2024, 1, 1)
     given = star(
