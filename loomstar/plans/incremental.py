@@ -32,7 +32,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomstar.functions import format_period
@@ -70,24 +70,25 @@ EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 def changed_facts(star: Star, mark: datetime, used: list[str] | None = None) -> DataFrame:
     """Fact rows that changed since ``mark`` themselves or through a dimension row they use.
 
-    New facts are found by their own load time, a filter that reaches the Parquet scan.
-    Older ones are joined to the ids of the changed dimension rows. These are stored first:
-    few of them are then known to be few, and the facts are not shuffled. If ``used`` names the
-    folders of the months in which dimension rows occur, only the months of the changed
-    ones are read for that.
+    One pass over the facts finds both, by their own load time and by a join to the ids of the
+    changed dimension rows. These are stored first: few of them are then known to be few, and
+    the facts are not shuffled. If ``used`` names the folders of the months in which dimension
+    rows occur, only the months of the changed ones are joined. In the others, a filter on the
+    load time that reaches the Parquet scan finds the new facts.
     """
     m = _mark(mark)
-    old = star.f_order.where(F.col("load_dttm") <= m)
+    changed, elsewhere = F.col("load_dttm") > m, None
+    facts = star.f_order.where(F.col("load_dttm").isNotNull())
     if used and FACT_MONTH in star.f_order.columns:
-        old = old.where(F.col(FACT_MONTH).isin(months_of_changed_rows(star, mark, used)))
-    through = F.lit(False)
+        joined = F.coalesce(F.col(FACT_MONTH).isin(months_of_changed_rows(star, mark, used)), F.lit(False))
+        facts, elsewhere = facts.where(joined), star.f_order.where(~joined & changed)
     for dim, key in ((star.d_customer, "customer_id"), (star.d_craftsman, "craftsman_id"), (star.d_product, "product_id")):
         flag = f"_chg_{key}"
         changed_ids = stored(dim.where(F.col("load_dttm") > m).select(key).distinct(), "changed_ids")
-        old = old.join(changed_ids.withColumn(flag, F.lit(True)), key, "left")
-        through = through | F.col(flag).isNotNull()
-    new = star.f_order.where(F.col("load_dttm") > m)
-    return new.unionByName(old.where(through).select(*star.f_order.columns))
+        facts = facts.join(changed_ids.withColumn(flag, F.lit(True)), key, "left")
+        changed = changed | F.col(flag).isNotNull()
+    found = facts.where(changed).select(*star.f_order.columns)
+    return found if elsewhere is None else found.unionByName(elsewhere)
 
 
 def changed_detail(star: Star, mark: datetime, used: list[str] | None = None) -> DataFrame:
@@ -328,9 +329,8 @@ def upsert_groups(
 def prepare_refresh(star: Star, store: ReportStore) -> PendingRefresh:
     """Steps 1-5 of a refresh short of the log append: write and check the changed months.
 
-    The changed detail rows are found in one pass over the fact and written
-    (only their group keys and load times, a small table); the new mark and the
-    changed groups are both read from that copy, so the fact is scanned once to
+    The changed detail rows are found in one pass over the fact and written (only their
+    group keys, a small table), which also gives the new mark. The fact is thus scanned once to
     find changes and once more for the affected groups' history. Of a fact stored by month,
     the months in which each dimension row is used are kept beside the report, so that
     the next refresh looks for changed customers, craftsmen and products only there.
@@ -341,22 +341,24 @@ def prepare_refresh(star: Star, store: ReportStore) -> PendingRefresh:
     if not state.months:
         pending = recompute_groups(star, store, None, latest_load(star) or state.mark, state)
         return replace(pending, used=add_used(star, state.mark, None, used_path))
-    changes_path = table_path(scratch_folder(spark, "changes"), "changed_rows")
-    changed_detail(star, state.mark, state.used).select(*keys, F.greatest(*[F.col(c) for c in LOAD_TIMES]).alias("_latest")).write.mode(
+    changes_path, seen = table_path(scratch_folder(spark, "changes"), "changed_rows"), Observation()
+    latest = F.unix_micros(F.max(F.greatest(*[F.col(c) for c in LOAD_TIMES]))).alias("latest")
+    changed_detail(star, state.mark, state.used).select(*keys, *LOAD_TIMES).observe(seen, latest).select(*keys).write.mode(
         "errorifexists"
     ).parquet(changes_path)
-    changes = spark.read.parquet(changes_path)
-    latest = changes.agg(F.unix_micros(F.max("_latest"))).first()[0]
-    if latest is None:
+    if seen.get["latest"] is None:
         return PendingRefresh(store, state.mark, state.months, 0, 0, state.used)
-    pending = recompute_groups(star, store, changes.select(*keys), _utc(latest), state)
+    pending = recompute_groups(star, store, spark.read.parquet(changes_path), _utc(seen.get["latest"]), state)
     return replace(pending, used=add_used(star, state.mark, state.used, used_path))
 
 
 def refuse_missing_amounts(star: Star, fresh: DataFrame, spec: ReportSpec) -> None:
-    """Stop if a group without a spend, fee or mean has an order with a price."""
+    """Stop if a group without a spend, fee or mean has an order with a price.
+
+    The filter reaches the Parquet scan, which passes over rows stored without such gaps.
+    """
     amounts = [spec.money_name, "platform_money", "avg_price_order"]
-    without = fresh.where(F.greatest(*[F.col(c).isNull() for c in amounts])).select(*spec.keys)
+    without = fresh.where(" OR ".join(f"{c} IS NULL" for c in amounts)).select(*spec.keys)
     if without.isEmpty():
         return
     if not affected_detail(star, without, spec.keys).where(F.col("product_price").isNotNull()).isEmpty():
@@ -369,7 +371,8 @@ def recompute_groups(
     """Recompute the given groups (None: all) from their full history and write their months anew.
 
     ``groups`` is written once to the shared folder because the recomputation
-    reads it more than once.
+    reads it more than once. Rows and months are counted while the tables are written or
+    read for another purpose.
     """
     spark, spec = store.spark, store.spec
     keys = spec.keys
@@ -382,18 +385,20 @@ def recompute_groups(
         groups_path = table_path(run, "changed_groups")
         groups.select(*keys).distinct().write.mode("errorifexists").parquet(groups_path)
         detail = affected_detail(star, spark.read.parquet(groups_path), keys, later)
-    fresh_path = table_path(run, "recomputed_groups")
-    recomputed = report_from_detail(detail, star, spec).sortWithinPartitions(*keys)
-    recomputed.write.options(**COMPRESSION).mode("errorifexists").parquet(fresh_path)
+    fresh_path, recomputed, kept = table_path(run, "recomputed_groups"), Observation(), Observation()
+    months = F.collect_set("report_period").alias("months")  # one short string per calendar month
+    report = report_from_detail(detail, star, spec).sortWithinPartitions(*keys)
+    report = report.observe(recomputed, F.count(F.lit(1)).alias("rows"), months)
+    report.write.options(**COMPRESSION).mode("errorifexists").parquet(fresh_path)
     fresh = spark.read.schema(spec.schema).parquet(fresh_path)
     refuse_missing_amounts(star, fresh, spec)
-    start = max_id(state.report, "id")
-    touched = [row[0] for row in fresh.select("report_period").distinct().collect()]  # one string per calendar month
-    prior = state.report.where(F.col("report_period").isin(touched))
-    parts = 1 + (prior.count() + fresh.count()) // MOST_ROWS
+    touched = F.col("report_period").isin(recomputed.get["months"])
+    start = max_id(state.report.observe(kept, F.count_if(touched).alias("rows")), "id")
+    prior = state.report.where(touched)
+    parts = 1 + (kept.get["rows"] + recomputed.get["rows"]) // MOST_ROWS
     written = store.write(upsert_groups(prior, fresh, keys, store.schema.fieldNames(), start, parts), gathered=True)
     inserted = checks.validate_report(store.read(written), keys, ["id", *keys, *REQUIRED_COUNTS], new_ids_above=start)
-    return PendingRefresh(store, mark, {**state.months, **written}, inserted, fresh.count() - inserted)
+    return PendingRefresh(store, mark, {**state.months, **written}, inserted, recomputed.get["rows"] - inserted)
 
 
 def commit_refresh(pending: PendingRefresh, batch: str | None = None) -> RefreshResult:

@@ -1,8 +1,10 @@
 """How the rows of a refreshed report get their ids and to their months (customers are made up for the tests)."""
 
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
-from loomstar.plans import incremental
+from loomstar.plans import incremental, reports
+from loomstar.schemas import F_ORDER
 from tests.helpers import d, star, ts
 from tests.test_golden_refresh import BATCH2, CRAFTSMEN, CUSTOMERS, PRODUCTS, T2
 
@@ -45,3 +47,29 @@ def test_latest_load_counts_complete_orders_only(spark):
     assert incremental.latest_load(star(spark, CUSTOMERS, CRAFTSMEN, PRODUCTS, BATCH2)) == T2
     assert incremental.latest_load(star(spark, [*CUSTOMERS, unused], CRAFTSMEN, PRODUCTS, [*BATCH2, orphan])) == T2
     assert incremental.latest_load(star(spark, CUSTOMERS, CRAFTSMEN, PRODUCTS, [orphan])) is None
+
+
+def test_changed_facts_are_found_in_one_pass(spark, tmp_path):
+    facts = [
+        (1, 1, 1, 1, d("2024-01-02"), None, "done", ts(2024, 1, 1)),
+        (2, 1, 1, 2, d("2024-01-02"), None, "done", ts(2024, 1, 1)),
+        (3, 1, 1, 1, d("2024-02-02"), None, "done", ts(2024, 3, 1)),
+        (4, 1, 1, 2, d("2024-02-02"), None, "done", None),
+        (5, 1, 1, None, d("2024-02-02"), None, "done", ts(2024, 1, 1)),
+        (6, None, 1, 9, d("2024-02-02"), None, "done", ts(2024, 3, 1)),
+    ]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in F_ORDER.fields)
+    spark.createDataFrame(facts, schema).write.parquet(str(tmp_path / "facts"))
+    people = [(n, f"Name {n}", None, None, f"{n}@example.test", ts(2024, n, 1)) for n in (1, 2)]
+    given = star(spark, people, [], [], []).replace(f_order=spark.read.parquet(str(tmp_path / "facts")))
+    found = incremental.changed_facts(given, ts(2024, 1, 15))
+    assert sorted(row["order_id"] for row in found.collect()) == [2, 3, 6], "a fact without a load time never counts as changed"
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [order_id") == 1
+
+
+def test_a_missing_amount_is_looked_for_in_the_parquet_scan(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(DataFrame, "isEmpty", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or True)
+    plans = []
+    spark.createDataFrame([], reports.CUSTOMER.schema).write.parquet(str(tmp_path / "fresh"))
+    incremental.refuse_missing_amounts(None, spark.read.parquet(str(tmp_path / "fresh")), reports.CUSTOMER)
+    assert "PushedFilters: [Or(" in plans[0]
