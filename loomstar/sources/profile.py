profile_sources: count column values by hash instead of sorting a wide copy of every row

Symptom: Profiling the sources spilled to disk, and its tasks held up to 470 MB.
Evidence: On ten times the tables of scale 0.1, 225.7 MB were spilled. Counting distinct values of all columns beside the least and greatest texts copied each row once per column, with every column in each copy, and sorted the copies.
Fix: Each value is first counted by column and value, in narrow rows and without a sort. All measures then come from these counts, still in one pass over each table.
Effect: at 1 GB of input CPU 2149 -> 479 s, shuffle 0.93 -> 0.98 GB, spill 3.20 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 95 -> 8 s, peak JVM execution memory of a task 906 -> 235 MB; at 6 GB of input CPU 8857 -> 1543 s, shuffle 5.68 -> 6.13 GB, spill 25.45 -> 0.00 GB, read 5.21 -> 5.21 GB, longest task 126 -> 12 s, peak JVM execution memory of a task 1107 -> 537 MB; with hot keys, at 1 GB of input CPU 2104 -> 514 s, shuffle 0.92 -> 0.97 GB, spill 3.19 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 86 -> 9 s, peak JVM execution memory of a task 906 -> 268 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,32 +12,47 @@ from loomstar.sources.readers import Sources
 
 
 def profile_table(df: DataFrame, name: str) -> DataFrame:
-    """One row per column of ``df``, from one aggregation over its rows.
+    """One row per column of ``df``, from one pass over its rows.
 
+    Every column's values are first counted by value, which hashes each value once and sorts
+    none; all measures then come from these counts. Columns of one type share a place in the
+    counted rows, so that these stay narrow however many columns there are.
     ``padded`` counts texts that begin or end with a space. The least and greatest
     values are compared by their own type (text by code point) and returned as text.
     """
-    measures, columns = [F.count(F.lit(1)).alias("rows")], []
-    for i, field in enumerate(df.schema.fields):
-        c = F.col(field.name)
+    fields = df.schema.fields
+    places = {kind: f"value_{k}" for k, kind in enumerate(dict.fromkeys(field.dataType for field in fields))}
+    cells = []
+    for i, field in enumerate(fields):
+        cells.append(F.lit(i))
+        cells += [F.col(field.name) if kind == field.dataType else F.lit(None).cast(kind) for kind in places]
+    values = df.select(F.stack(F.lit(len(fields)), *cells).alias("column", *places.values()))
+    counted = values.groupBy("column", *places.values()).agg(F.count(F.lit(1)).alias("times"))
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("times"))), F.lit(0))
+
+    measures, columns = [], []
+    for i, field in enumerate(fields):
+        own, c = F.col("column") == i, F.col(places[field.dataType])
         padded = c.startswith(" ") | c.endswith(" ") if isinstance(field.dataType, T.StringType) else F.lit(False)
         found = {
-            "nulls": F.count_if(c.isNull()),
-            "distinct_values": F.count_distinct(c),
-            "padded": F.count_if(padded),
-            "lowest": F.min(c).cast("string"),
-            "greatest": F.max(c).cast("string"),
+            "rows": total(own),
+            "nulls": total(own & c.isNull()),
+            "distinct_values": F.count(F.when(own, c)),
+            "padded": total(own & padded),
+            "lowest": F.min(F.when(own, c)).cast("string"),
+            "greatest": F.max(F.when(own, c)).cast("string"),
         }
         measures += [value.alias(f"{measure}_{i}") for measure, value in found.items()]
         columns.append(
             F.struct(
                 F.lit(name).alias("table_name"),
                 F.lit(field.name).alias("column_name"),
-                F.col("rows"),
                 *[F.col(f"{measure}_{i}").alias(measure) for measure in found],
             )
         )
-    return df.agg(*measures).select(F.inline(F.array(*columns)))
+    return counted.agg(*measures).select(F.inline(F.array(*columns)))
 
 
 def profile_sources(sources: Sources) -> DataFrame:

@@ -30,6 +30,17 @@ def test_a_profile_counts_gaps_values_and_padding_and_compares_by_type(spark):
     assert tuple(empty)[2:] == (0, 0, 0, 0, None, None)
 
 
+def test_a_profile_sorts_no_rows(spark):
+    df = spark.createDataFrame([(1, None, " a"), (1, None, " a"), (None, None, "A"), (2, None, None)], "n bigint, gone string, t string")
+    found = profile.profile_table(df, "x")
+    assert [tuple(r)[1:] for r in found.collect()] == [
+        ("n", 4, 1, 2, 0, "1", "2"),
+        ("gone", 4, 4, 0, 0, None, None),
+        ("t", 4, 1, 2, 2, " a", "A"),
+    ]
+    assert "Sort [" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_order_with_two_prices_is_counted_twice(spark):
     rows = [wide_row(1, "2024-05-01", s, MAKER, p, ANNA) for s, p in (("created", BOWL), ("done", BOWL), ("done", CHEAPER))]
     records = consolidate.union_sources(sources(spark, craft_market_wide=[*rows, wide_row(2, "2024-05-01", "done", MAKER, BOWL, ANNA)]))
