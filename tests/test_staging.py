@@ -53,3 +53,11 @@ def test_a_member_is_held_once_whatever_id_each_source_gives_it(spark, tmp_path)
     staged = warehouse.stage_records(spark, given, str(tmp_path))
     assert {name: members.count() for name, members in staged.members.items()} == {"customer": 1, "craftsman": 1, "product": 1}
     assert _same(staged.in_full(), consolidate.union_sources(given)), "each record keeps its own ids"
+
+
+def test_members_of_all_kinds_are_found_in_one_pass_over_the_records(spark, tmp_path, monkeypatch):
+    staged, real, plans = warehouse.stage_records(spark, _given(spark), str(tmp_path)), staging.stored, []
+    monkeypatch.setattr(staging, "stored", lambda df, name: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or real(df, name))
+    found = staged.loadable_members_of(warehouse.DIMENSIONS)
+    assert {name: members.count() for name, members in found.items()} == {"customer": 3, "craftsman": 1, "product": 1}
+    assert sum(plan.count("Relation [order_id") for plan in plans) == 1
