@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loomstar.plans import warehouse
 from loomstar.sources import consolidate, staging
-from tests.helpers import sources
+from tests.helpers import sources, star, ts
 from tests.test_load import BOWL, MAKER, wide_row
 
 DAY = date(2024, 5, 1)
@@ -61,3 +61,17 @@ def test_members_of_all_kinds_are_found_in_one_pass_over_the_records(spark, tmp_
     found = staged.loadable_members_of(warehouse.DIMENSIONS)
     assert {name: members.count() for name, members in found.items()} == {"customer": 3, "craftsman": 1, "product": 1}
     assert sum(plan.count("Relation [order_id") for plan in plans) == 1
+
+
+def test_a_load_merges_only_the_facts_that_changed(spark, tmp_path, monkeypatch):
+    real, merged, live = warehouse.upsert, [], str(tmp_path)
+
+    def load(hour, *status):
+        orders = [wide_row(n, f"2024-05-0{n + 1}", s, MAKER, BOWL, ANNA) for n, s in enumerate(status)]
+        return warehouse.load_warehouse(spark, sources(spark, craft_market_wide=orders), star(spark, [], [], [], []), ts(2024, 7, 1, hour), live=live)
+
+    load(1, "done", None, "created")
+    monkeypatch.setattr(warehouse, "upsert", lambda target, batch, spec, *a, **k: merged.append((spec.id_col, batch.count())) or real(target, batch, spec, *a, **k))
+    facts = load(2, "done", "created", "created", "done").star.f_order.withColumn("hour", F.hour("load_dttm")).orderBy("order_id").collect()
+    assert ("order_id", 2) in merged, "one order has a new status and one is new"
+    assert [(f.order_id, f.order_status, f.hour) for f in facts] == [(1, "done", 1), (2, "created", 2), (3, "created", 1), (4, "done", 2)]
